@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 _TRAILING_CR = r"\r\z"
 
 # Unsigned and signed integer text, and plain decimal text such as 4, 4.0, 3.5.
-DIGITS = r"^[0-9]+$"
-SIGNED_DIGITS = r"^-?[0-9]+$"
-UNSIGNED_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
-SIGNED_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?$"
+DIGITS = r"^[0-9]+\z"
+SIGNED_DIGITS = r"^-?[0-9]+\z"
+UNSIGNED_DECIMAL = r"^[0-9]+(\.[0-9]+)?\z"
+SIGNED_DECIMAL = r"^-?[0-9]+(\.[0-9]+)?\z"
 
 
 def strip_trailing_cr(line: Column) -> Column:

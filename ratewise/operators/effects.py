@@ -143,6 +143,31 @@ class EffectFit:
         return out.withColumn("lambda", lam)
 
 
+def load_model(model: DataFrame, films: DataFrame) -> EffectFit:
+    """Rebuild a fitted model from its stored form (term, key, n, effect,
+    lambda), attaching to each film the effect of its genres."""
+    term = F.col("term")
+    head = model.where(term == "mu").select("n", "effect", "lambda").first()
+    if head is None:
+        raise ValueError("the stored model has no 'mu' row")
+    items = model.where(term == "item").select(
+        F.col("key").cast("bigint").alias("item_id"), "n", F.col("effect").alias("b_item_0")
+    )
+    users = model.where(term == "user").select(
+        F.col("key").cast("bigint").alias("user_id"), "n", F.col("effect").alias("b_user_0")
+    )
+    genres = model.where(term == "genres").select(
+        F.col("key").alias("genres"), "n", F.col("effect").alias("b_genres_0")
+    )
+    items = with_genres(items, films)
+    g = genres.select(F.col("genres").alias("_g"), "b_genres_0")
+    items = items.join(g, items["genres"].eqNullSafe(g["_g"]), "left").drop("_g")
+    return EffectFit(
+        (float(head["lambda"]),), float(head["effect"]), int(head["n"]),
+        materialize(items, "item-scores"), users, genres,
+    )
+
+
 def global_mean(train: DataFrame) -> tuple[float | None, int]:
     """Mean rating and row count of the training rows (one aggregate)."""
     row = train.agg(F.avg("rating").alias("mu"), F.count(F.lit(1)).alias("n")).first()

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ratewise.operators import effects, splits
 from ratewise.operators.history import known_pairs_only, upsert
+from ratewise.plans.common import FILMS_CTE, NEW_RATINGS_CTE, RATED_CTE, effects_cte
 from ratewise.plans.common import films, new_ratings, rated, rating_log
 from ratewise.session import new_folder
 from ratewise.sources import tables
@@ -103,7 +104,7 @@ def lambda_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def best_lambda(spark: SparkSession, base_dir: str) -> DataFrame:
     """The swept lambda with the lowest test error."""
-    return effects.best_setting(lambda_sweep(spark, base_dir))
+    return effects.best_setting(lambda_sweep(spark, base_dir)).select("grid_pos", "lambda", "rmse")
 
 
 LADDER = (
@@ -214,3 +215,145 @@ def nested_split(spark: SparkSession, base_dir: str, p: float = 0.1, seed: int =
     return splits.nested_split(rated(spark, base_dir).select(*RATING_COLUMNS), p, seed).select(
         *RATING_COLUMNS, "split"
     )
+
+
+# Reference SQL (DuckDB) for the jobs above, used by the tests as oracles.
+
+_MODEL5 = f"{FILMS_CTE}, {RATED_CTE}, {effects_cte('5.0')}"
+_MODEL0 = f"{FILMS_CTE}, {RATED_CTE}, {effects_cte('0.0')}"
+
+GLOBAL_MEAN_MODEL_SQL = f"""with {RATED_CTE}
+select avg(rating) as mu, count(*) as n from rated"""
+
+ITEM_EFFECTS_SQL = f"""with {_MODEL0}
+select item_id, n, b_item from eff_item"""
+
+USER_EFFECTS_SQL = f"""with {_MODEL0}
+select user_id, n, b_user from eff_user"""
+
+REGULARIZED_ITEM_EFFECTS_SQL = f"""with {_MODEL5}
+select item_id, n, b_item from eff_item"""
+
+REGULARIZED_USER_EFFECTS_SQL = f"""with {_MODEL5}
+select user_id, n, b_user from eff_user"""
+
+REGULARIZED_GENRE_EFFECTS_SQL = f"""with {_MODEL5}
+select genres, n, b_genres from eff_genres"""
+
+_MODEL_TABLE = """select 'mu' as term, cast(null as varchar) as key, n, mu as effect, 5.0 as lambda from mu
+union all select 'item', cast(item_id as varchar), n, b_item, 5.0 from eff_item
+union all select 'user', cast(user_id as varchar), n, b_user, 5.0 from eff_user
+union all select 'genres', genres, n, b_genres, 5.0 from eff_genres"""
+
+EFFECT_MODEL_FIT_SQL = f"""with {_MODEL5}
+{_MODEL_TABLE}"""
+
+_PREDICT = """select n.line_no, n.rating, m.mu + s.b_item + u.b_user + s.b_genres as prediction
+from new_ratings n cross join mu m
+left join eff_item_scores s on n.item_id = s.item_id
+left join eff_user u on n.user_id = u.user_id"""
+
+PREDICT_EFFECTS_SQL = f"""with {_MODEL5}, {NEW_RATINGS_CTE}
+{_PREDICT}"""
+
+RESIDUALS_SQL = f"""with {_MODEL5}, p as (
+  select r.user_id, r.item_id, r.rating, r.ts, m.mu + s.b_item + u.b_user + s.b_genres as prediction
+  from rated r cross join mu m
+  join eff_item_scores s on r.item_id = s.item_id
+  join eff_user u on r.user_id = u.user_id
+)
+select user_id, item_id, rating, ts, prediction, rating - prediction as residual from p"""
+
+RMSE_SQL = f"""with {_MODEL5}, {NEW_RATINGS_CTE}, p as ({_PREDICT})
+select
+  case when count(*) > 0 and count(prediction) = count(*)
+    then sqrt(avg(power(rating - prediction, 2))) end as rmse,
+  sqrt(avg(power(rating - prediction, 2)) filter (where prediction is not null)) as rmse_scored,
+  count(prediction) as n_scored, count(*) - count(prediction) as n_unscored
+from p"""
+
+_KNOWN_TEST = """known_test as (
+  select n.* from new_ratings n
+  where n.user_id in (select user_id from rated) and n.item_id in (select item_id from rated)
+)"""
+
+LAMBDA_SWEEP_SQL = f"""with {FILMS_CTE}, {RATED_CTE}, {NEW_RATINGS_CTE}, {_KNOWN_TEST},
+grid as (select cast(i + 1 as integer) as grid_pos, i * 0.25 as lam from range(41) t(i)),
+mu as (select avg(rating) as mu from rated),
+train_g as (
+  select r.user_id, r.item_id, r.rating, f.genres from rated r left join films f on r.item_id = f.item_id
+), ei as (
+  select g.grid_pos, g.lam, t.item_id, sum(t.rating - m.mu) / (count(*) + g.lam) as b_item
+  from train_g t, mu m, grid g group by g.grid_pos, g.lam, t.item_id
+), eu as (
+  select i.grid_pos, i.lam, t.user_id, sum(t.rating - m.mu - i.b_item) / (count(*) + i.lam) as b_user
+  from train_g t join ei i on t.item_id = i.item_id, mu m group by i.grid_pos, i.lam, t.user_id
+), eg as (
+  select i.grid_pos, i.lam, t.genres, sum(t.rating - m.mu - i.b_item - u.b_user) / (count(*) + i.lam) as b_genres
+  from train_g t join ei i on t.item_id = i.item_id
+  join eu u on t.user_id = u.user_id and u.grid_pos = i.grid_pos, mu m
+  group by i.grid_pos, i.lam, t.genres
+), scored as (
+  select g.grid_pos, g.lam, k.rating, m.mu + i.b_item + u.b_user + e.b_genres as prediction
+  from known_test k cross join grid g cross join mu m
+  join ei i on i.item_id = k.item_id and i.grid_pos = g.grid_pos
+  join eu u on u.user_id = k.user_id and u.grid_pos = g.grid_pos
+  left join films f on f.item_id = k.item_id
+  join eg e on e.grid_pos = g.grid_pos and e.genres is not distinct from f.genres
+), n_test as (select count(*) as n from known_test)
+select g.grid_pos, g.lam as lambda, sqrt(avg(power(s.rating - s.prediction, 2))) as rmse,
+  (select n from n_test) as n_test
+from grid g left join scored s on s.grid_pos = g.grid_pos
+group by g.grid_pos, g.lam"""
+
+BEST_LAMBDA_SQL = f"""with sweep as ({LAMBDA_SWEEP_SQL})
+select grid_pos, "lambda", rmse from sweep where rmse is not null order by rmse, grid_pos limit 1"""
+
+EFFECT_LADDER_SQL = f"""with {FILMS_CTE}, {RATED_CTE}, {NEW_RATINGS_CTE}, {_KNOWN_TEST},
+{effects_cte('5.0')},
+i0 as (
+  select t.item_id, sum(t.rating - m.mu) / count(*) as b_item from train_g t, mu m group by t.item_id
+), u0 as (
+  select t.user_id, sum(t.rating - m.mu - i.b_item) / count(*) as b_user
+  from train_g t join i0 i on t.item_id = i.item_id, mu m group by t.user_id
+), p as (
+  select k.rating, m.mu as p1, m.mu + i0.b_item as p2, m.mu + i0.b_item + u0.b_user as p3,
+    m.mu + s.b_item + u.b_user + s.b_genres as p4
+  from known_test k cross join mu m
+  left join i0 on i0.item_id = k.item_id left join u0 on u0.user_id = k.user_id
+  left join eff_item_scores s on s.item_id = k.item_id left join eff_user u on u.user_id = k.user_id
+), agg as (
+  select count(*) as n, sum(power(rating - p1, 2)) as s1, sum(power(rating - p2, 2)) as s2,
+    sum(power(rating - p3, 2)) as s3, sum(power(rating - p4, 2)) as s4 from p
+)
+select * from (
+  select 1 as model, 'mean' as name, case when n > 0 then sqrt(s1 / n) end as rmse, n as n_test from agg
+  union all select 2, 'item', case when n > 0 then sqrt(s2 / n) end, n from agg
+  union all select 3, 'item_user', case when n > 0 then sqrt(s3 / n) end, n from agg
+  union all select 4, 'regularized', case when n > 0 then sqrt(s4 / n) end, n from agg
+)"""
+
+REFRESH_EFFECT_MODEL_SQL = f"""with {FILMS_CTE}, {NEW_RATINGS_CTE}, allrows as (
+  select user_id, item_id, rating, ts from rating_log
+  union all select user_id, item_id, rating, ts from new_ratings
+), rated as (
+  select user_id, item_id, arg_max(rating, (ts, rating)) as rating, max(ts) as ts
+  from allrows where rating is not null and ts is not null group by user_id, item_id
+), {effects_cte('5.0')}
+{_MODEL_TABLE}"""
+
+SCORE_REQUEST_BATCH_SQL = f"""with {_MODEL5}
+select q.request_id, q.user_id, q.item_id,
+  m.mu + s.b_item + u.b_user + s.b_genres as prediction,
+  (m.mu + s.b_item + u.b_user + s.b_genres) is not null as scored
+from score_requests q cross join mu m
+left join eff_item_scores s on q.item_id = s.item_id
+left join eff_user u on q.user_id = u.user_id"""
+
+REQUEST_COVERAGE_SQL = f"""with {RATED_CTE}
+select count(*) as n_requests,
+  count(*) filter (where user_id is null or item_id is null) as n_null_key,
+  count(*) filter (where user_id is not null and user_id not in (select user_id from rated)) as n_unseen_user,
+  count(*) filter (where item_id is not null and item_id not in (select item_id from rated)) as n_unseen_item,
+  count(*) filter (where user_id in (select user_id from rated) and item_id in (select item_id from rated)) as n_scorable
+from score_requests"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from ratewise.functions.time import review_month, review_year
 from ratewise.operators import effects, profile
+from ratewise.plans.common import RATED_CTE, RATED_ENRICHED_CTE
 from ratewise.plans.common import enrich, films, rated, rating_log
 from ratewise.session import materialize, new_folder
 
@@ -177,3 +178,138 @@ def rating_profile_report(spark: SparkSession, base_dir: str) -> DataFrame:
     path = new_folder(spark, "profile-report")
     report.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
+
+
+# Reference SQL (DuckDB) for the jobs above, used by the tests as oracles.
+
+ROW_COUNT_SQL = """select count(*) as n_rows, count(rating) as n_rated from rating_log"""
+
+DISTINCT_COUNTS_SQL = f"""with {RATED_ENRICHED_CTE}
+select
+  count(distinct user_id) + max(case when user_id is null then 1 else 0 end) as n_users,
+  count(distinct item_id) + max(case when item_id is null then 1 else 0 end) as n_items,
+  count(distinct genres) + max(case when genres is null then 1 else 0 end) as n_genres,
+  count(distinct release_year) + max(case when release_year is null then 1 else 0 end) as n_years,
+  count(distinct ts) + max(case when ts is null then 1 else 0 end) as n_times
+from rated_enriched"""
+
+RATING_MOMENTS_SQL = f"""with {RATED_CTE}
+select count(*) as n, avg(rating) as mean_rating,
+  case when count(*) > 1 then stddev_samp(rating) end as sd_rating from rated"""
+
+GROUP_COUNTS_SQL = f"""with {RATED_CTE}
+select item_id, count(*) as n from rated group by item_id"""
+
+FIVE_NUMBER_SUMMARY_SQL = f"""with {RATED_CTE}
+select min(rating) as min, quantile_cont(rating, 0.25) as q1, quantile_cont(rating, 0.5) as median,
+  quantile_cont(rating, 0.75) as q3, max(rating) as max from rated"""
+
+ACTIVITY_SUMMARY_SQL = f"""with {RATED_CTE}, c as (
+  select 'item' as what, count(*) as n from rated group by item_id
+  union all select 'user' as what, count(*) as n from rated group by user_id
+)
+select what, count(*) as n_groups, cast(min(n) as double) as min,
+  quantile_cont(n, 0.25) as q1, quantile_cont(n, 0.5) as median, quantile_cont(n, 0.75) as q3,
+  cast(max(n) as double) as max
+from c group by what"""
+
+RATING_DISTRIBUTION_SQL = f"""with {RATED_CTE}
+select rating, count(*) as n, count(*) / sum(count(*)) over () as share from rated group by rating"""
+
+
+def _histogram_sql(values: str, bins: int) -> str:
+    """Equal-width, right-closed bins of (what, v) rows; empty bins kept."""
+    return f"""vals as ({values}
+), rng as (
+  select what, min(v) as lo, max(v) as hi from vals group by what
+), lay as (
+  select what, case when hi = lo then 0.1 else (hi - lo) / {bins - 1} end as width, lo from rng
+), lay2 as (
+  select what, width, width / 2 + floor((lo - width / 2) / width) * width as origin from lay
+), binned as (
+  select v.what, least(greatest(cast(ceil((v.v - l.origin) / l.width) as bigint) - 1, 0), {bins - 1}) as bin
+  from vals v join lay2 l on v.what = l.what
+), counts as (
+  select what, bin, count(*) as n from binned group by what, bin
+)
+select l.what, cast(b.bin as integer) as bin, l.origin + b.bin * l.width as bin_left,
+  l.origin + (b.bin + 1) * l.width as bin_right, coalesce(c.n, 0) as n_groups
+from lay2 l cross join range({bins}) b(bin)
+left join counts c on c.what = l.what and c.bin = b.bin"""
+
+
+ACTIVITY_HISTOGRAM_SQL = f"""with {RATED_CTE}, {_histogram_sql(
+    "select 'item' as what, cast(count(*) as double) as v from rated group by item_id "
+    "union all select 'user' as what, cast(count(*) as double) as v from rated group by user_id", 50)}"""
+
+MARGINAL_DEVIATION_SQL = f"""with {RATED_CTE}, mu as (select avg(rating) as mu from rated)
+select user_id, count(*) as n, avg(rating - mu) as b_user_raw from rated, mu group by user_id"""
+
+EFFECT_HISTOGRAM_SQL = f"""with {RATED_CTE}, mu as (select avg(rating) as mu from rated), {_histogram_sql(
+    "select 'item' as what, avg(rating - mu) as v from rated, mu group by item_id "
+    "union all select 'user' as what, avg(rating - mu) as v from rated, mu group by user_id", 15)}"""
+
+MEAN_BY_SUPPORT_SQL = f"""with {RATED_ENRICHED_CTE}
+select 'item' as what, cast(item_id as varchar) as key, count(*) as n, avg(rating) as mean_rating
+from rated_enriched group by item_id
+union all
+select 'user', cast(user_id as varchar), count(*), avg(rating) from rated_enriched group by user_id
+union all
+select 'genres', genres, count(*), avg(rating) from rated_enriched group by genres"""
+
+CUMULATIVE_SHARE_SQL = f"""with {RATED_ENRICHED_CTE}, g as (
+  select genres, count(*) as n from rated_enriched group by genres
+)
+select genres, n,
+  cast(row_number() over (order by n, genres asc nulls last) as integer) as group_rank,
+  100.0 * sum(n) over (order by n, genres asc nulls last rows between unbounded preceding and current row)
+    / sum(n) over () as cum_share
+from g"""
+
+CONCENTRATION_COUNT_SQL = f"""with s as ({CUMULATIVE_SHARE_SQL})
+select count(*) filter (where cum_share > 50) as n_half, count(*) as n_groups from s"""
+
+RATING_BY_RELEASE_YEAR_SQL = f"""with {RATED_ENRICHED_CTE}
+select release_year, count(*) as n, avg(rating) as mean_rating,
+  case when count(*) > 1 then stddev_samp(rating) end as sd_rating
+from rated_enriched group by release_year"""
+
+RATING_BY_REVIEW_MONTH_SQL = f"""with {RATED_CTE}, d as (
+  select rating, cast(make_timestamp(ts * 1000000) as date) as day from rated
+)
+select cast(year(day) as integer) as review_year, cast(month(day) as integer) as review_month,
+  count(*) as n, avg(rating) as mean_rating
+from d group by 1, 2"""
+
+TOP_ITEMS_SQL = f"""with {RATED_ENRICHED_CTE}, per_item as (
+  select item_id, count(*) as n, avg(rating) as mean_rating, any_value(title) as title
+  from rated_enriched group by item_id
+)
+select cast(row_number() over (order by n desc, item_id) as integer) as position,
+  item_id, n, mean_rating, title
+from per_item order by n desc, item_id limit 10"""
+
+RATING_PROFILE_REPORT_SQL = f"""with {RATED_ENRICHED_CTE},
+ic as (select count(*) as n from rated_enriched group by item_id),
+uc as (select count(*) as n from rated_enriched group by user_id),
+g as (select genres, count(*) as n from rated_enriched group by genres),
+share as (
+  select 100.0 * sum(n) over (order by n, genres asc nulls last
+    rows between unbounded preceding and current row) / sum(n) over () as cum_share from g
+),
+dist as (select rating, count(*) as n from rated_enriched group by rating)
+select * from (values
+  ('n_rows', (select cast(count(*) as double) from rated_enriched)),
+  ('n_users', (select cast(count(distinct user_id) as double) from rated_enriched)),
+  ('n_items', (select cast(count(distinct item_id) as double) from rated_enriched)),
+  ('n_genres', (select cast(count(distinct genres) + max(case when genres is null then 1 else 0 end) as double) from rated_enriched)),
+  ('mean_rating', (select avg(rating) from rated_enriched)),
+  ('sd_rating', (select stddev_samp(rating) from rated_enriched)),
+  ('mode_rating', (select rating from dist order by n desc, rating limit 1)),
+  ('item_n_min', (select cast(min(n) as double) from ic)),
+  ('item_n_q1', (select quantile_cont(n, 0.25) from ic)),
+  ('item_n_max', (select cast(max(n) as double) from ic)),
+  ('user_n_min', (select cast(min(n) as double) from uc)),
+  ('user_n_max', (select cast(max(n) as double) from uc)),
+  ('genres_half', (select cast(count(*) as double) from share where cum_share > 50))
+) t(stat, value)"""
