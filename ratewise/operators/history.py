@@ -84,7 +84,9 @@ def known_pairs_only(rows: DataFrame, history: DataFrame) -> DataFrame:
 def not_in_history(rows: DataFrame, history: DataFrame) -> DataFrame:
     """Rows with no identical history row on all four columns (null equals
     only null). Repeated rows each stay, unlike a set difference."""
-    h = history.select(*[F.col(c).alias(f"_h_{c}") for c in RATING_COLUMNS]).distinct()
+    # No distinct on the history side: an anti join only asks whether a match
+    # exists, so repeated history rows cost nothing but an extra shuffle.
+    h = history.select(*[F.col(c).alias(f"_h_{c}") for c in RATING_COLUMNS])
     cond = None
     for c in RATING_COLUMNS:
         term = F.col(c).eqNullSafe(F.col(f"_h_{c}"))

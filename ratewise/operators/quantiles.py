@@ -17,6 +17,7 @@ from __future__ import annotations
 import math
 from collections.abc import Sequence
 
+from pyspark import StorageLevel
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -69,25 +70,44 @@ def _values_at_ranks(vc: DataFrame, ranks: list[int], offset: int, n_distinct: i
     probs = [i / RANGES_PER_STEP for i in range(1, RANGES_PER_STEP)]
     cuts = vc.approxQuantile("v", probs, 1.0 / (4 * RANGES_PER_STEP))
     splits = [-math.inf] + sorted(set(float(c) for c in cuts)) + [math.inf]
-    bucketed = Bucketizer(splits=splits, inputCol="_vd", outputCol="_b").transform(
-        vc.withColumn("_vd", F.col("v").cast("double"))
+    bucketed = (
+        Bucketizer(splits=splits, inputCol="_vd", outputCol="_b")
+        .transform(vc.withColumn("_vd", F.col("v").cast("double")))
+        .select("v", "w", F.col("_b").cast("int").alias("_b"))
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
-    per_range = (
-        bucketed.groupBy("_b")
-        .agg(F.sum("w").alias("w"), F.count(F.lit(1)).alias("d"))
-        .orderBy("_b")
-        .collect()
-    )
-    out: dict[int, float] = {}
-    pos = offset
-    for row in per_range:
-        lo, hi = pos, pos + row["w"]
-        inside = [r for r in ranks if lo <= r < hi]
-        if inside:
-            sub = bucketed.where(F.col("_b") == row["_b"]).select("v", "w")
-            out.update(_values_at_ranks(sub, inside, lo, row["d"]))
-        pos = hi
-    return out
+    try:
+        per_range = (
+            bucketed.groupBy("_b")
+            .agg(F.sum("w").alias("w"), F.count(F.lit(1)).alias("d"))
+            .orderBy("_b")
+            .collect()
+        )
+        wanted = []
+        pos = offset
+        for row in per_range:
+            lo, hi = pos, pos + row["w"]
+            inside = [r for r in ranks if lo <= r < hi]
+            if inside:
+                wanted.append((row["_b"], lo, inside, row["d"]))
+            pos = hi
+        out: dict[int, float] = {}
+        small = [w for w in wanted if w[3] <= MAX_DISTINCT_IN_ONE_PLACE]
+        if small:
+            # One pass fetches every small range holding a wanted rank; their
+            # total size is bounded by (number of ranks) x the range limit.
+            got: dict[int, list] = {b: [] for b, _, _, _ in small}
+            for r in bucketed.where(F.col("_b").isin([b for b, _, _, _ in small])).collect():
+                got[r["_b"]].append((r["v"], r["w"]))
+            for b, lo, inside, _ in small:
+                out.update(_local_lookup(got[b], inside, lo))
+        for b, lo, inside, d in wanted:
+            if d > MAX_DISTINCT_IN_ONE_PLACE:
+                sub = bucketed.where(F.col("_b") == b).select("v", "w")
+                out.update(_values_at_ranks(sub, inside, lo, d))
+        return out
+    finally:
+        bucketed.unpersist()
 
 
 def exact_quantiles(
@@ -98,18 +118,21 @@ def exact_quantiles(
     ``weight`` names an optional integer multiplicity column. Returns one value
     per probability, or ``None`` for each when there are no values.
     """
-    vc = value_counts(df, column, weight)
-    stats = vc.agg(F.sum("w").alias("n"), F.count(F.lit(1)).alias("d")).first()
-    n, d = stats["n"], stats["d"]
-    if not n:
-        return [None for _ in probs]
-    if d <= MAX_DISTINCT_IN_ONE_PLACE:
-        got = vc.agg(
-            F.percentile(F.col("v").cast("double"), F.array(*[F.lit(float(q)) for q in probs]), F.col("w"))
-        ).first()[0]
-        return [float(x) for x in got]
-    ranks = _ranks_needed(n, probs)
-    at = _values_at_ranks(vc, ranks, 0, d)
+    vc = value_counts(df, column, weight).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        stats = vc.agg(F.sum("w").alias("n"), F.count(F.lit(1)).alias("d")).first()
+        n, d = stats["n"], stats["d"]
+        if not n:
+            return [None for _ in probs]
+        if d <= MAX_DISTINCT_IN_ONE_PLACE:
+            got = vc.agg(
+                F.percentile(F.col("v").cast("double"), F.array(*[F.lit(float(q)) for q in probs]), F.col("w"))
+            ).first()[0]
+            return [float(x) for x in got]
+        ranks = _ranks_needed(n, probs)
+        at = _values_at_ranks(vc, ranks, 0, d)
+    finally:
+        vc.unpersist()
     out: list[float | None] = []
     for q in probs:
         h = q * (n - 1)

@@ -173,18 +173,23 @@ def knots_for_counts(df: DataFrame, column: str, counts: Sequence[int]) -> dict[
     return {k: sorted(set(float(at[i / (k - 1)]) for i in range(k))) for k in counts}
 
 
-# Names of the 30 power sums, for (u, v) and the response y.
-def _sum_names(two_terms: bool) -> list[tuple[str, Column]]:
-    u, v, y = F.col("_u"), F.col("_v"), F.col("_y")
-    out = [("n", F.count(F.lit(1)))]
-    out += [(f"u{a}", F.sum(F.pow(u, a))) for a in range(1, 7)]
-    out += [("y", F.sum(y)), ("yy", F.sum(y * y))]
-    out += [(f"yu{a}", F.sum(y * F.pow(u, a))) for a in range(1, 4)]
+def _power_columns(two_terms: bool) -> list[Column]:
+    """Powers and products of the positions u, v and the response y, built by
+    repeated multiplication."""
+    u = [F.lit(1.0), F.col("_u")]
+    v = [F.lit(1.0), F.col("_v")]
+    for a in range(2, 7):
+        u.append(u[-1] * F.col("_u"))
+        v.append(v[-1] * F.col("_v"))
+    y = F.col("_y")
+    cols = [u[a].alias(f"u{a}") for a in range(1, 7)]
+    cols += [y.alias("y"), (y * y).alias("yy")]
+    cols += [(y * u[a]).alias(f"yu{a}") for a in range(1, 4)]
     if two_terms:
-        out += [(f"v{b}", F.sum(F.pow(v, b))) for b in range(1, 7)]
-        out += [(f"yv{b}", F.sum(y * F.pow(v, b))) for b in range(1, 4)]
-        out += [(f"u{a}v{b}", F.sum(F.pow(u, a) * F.pow(v, b))) for a in range(1, 4) for b in range(1, 4)]
-    return out
+        cols += [v[b].alias(f"v{b}") for b in range(1, 7)]
+        cols += [(y * v[b]).alias(f"yv{b}") for b in range(1, 4)]
+        cols += [(u[a] * v[b]).alias(f"u{a}v{b}") for a in range(1, 4) for b in range(1, 4)]
+    return cols
 
 
 @dataclass
@@ -249,7 +254,11 @@ def power_sums(
         .where(F.col("r").isNotNull())
         .select("_y", "r.*")
     )
-    sums = exploded.groupBy("setting", "s1", "s2").agg(*[e.alias(n) for n, e in _sum_names(two)])
+    powers = exploded.select("setting", "s1", "s2", *_power_columns(two))
+    value_cols = [c for c in powers.columns if c not in ("setting", "s1", "s2")]
+    sums = powers.groupBy("setting", "s1", "s2").agg(
+        F.count(F.lit(1)).alias("n"), *[F.sum(c).alias(c) for c in value_cols]
+    )
     return [r.asDict() for r in sums.collect()]
 
 
