@@ -111,14 +111,28 @@ def _values_at_ranks(vc: DataFrame, ranks: list[int], offset: int, n_distinct: i
 
 
 def exact_quantiles(
-    df: DataFrame, column: str, probs: Sequence[float], weight: str | None = None
+    df: DataFrame,
+    column: str,
+    probs: Sequence[float],
+    weight: str | None = None,
+    distinct_values: bool = False,
 ) -> list[float | None]:
     """Exact interpolated quantiles of ``column`` (nulls ignored).
 
-    ``weight`` names an optional integer multiplicity column. Returns one value
-    per probability, or ``None`` for each when there are no values.
+    ``weight`` names an optional integer multiplicity column; with
+    ``distinct_values`` each distinct value counts once. Returns one value per
+    probability, or ``None`` for each when there are no values.
     """
-    vc = value_counts(df, column, weight).persist(StorageLevel.MEMORY_AND_DISK)
+    if distinct_values:
+        vc = (
+            df.where(F.col(column).isNotNull())
+            .select(F.col(column).alias("v"))
+            .distinct()
+            .withColumn("w", F.lit(1).cast("bigint"))
+        )
+    else:
+        vc = value_counts(df, column, weight)
+    vc = vc.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         stats = vc.agg(F.sum("w").alias("n"), F.count(F.lit(1)).alias("d")).first()
         n, d = stats["n"], stats["d"]

@@ -164,9 +164,8 @@ def knots_for(df: DataFrame, column: str, k: int) -> list[float]:
 
 def knots_for_counts(df: DataFrame, column: str, counts: Sequence[int]) -> dict[int, list[float]]:
     """Knots for several knot counts from one exact quantile computation."""
-    distinct = df.where(F.col(column).isNotNull()).select(column).distinct()
     probs = sorted({i / (k - 1) for k in counts for i in range(k)})
-    qs = exact_quantiles(distinct, column, probs)
+    qs = exact_quantiles(df, column, probs, distinct_values=True)
     if qs[0] is None:
         raise ValueError(f"no values of {column} to place knots on")
     at = dict(zip(probs, qs))

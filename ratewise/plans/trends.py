@@ -14,7 +14,7 @@ from ratewise.operators import effects, splines
 from ratewise.operators.splines import TermSpec
 from ratewise.operators.splits import coverage_split, nested_split
 from ratewise.plans.common import films, new_ratings, rated
-from ratewise.plans.modeling import effect_ladder_of, known_test_rows
+from ratewise.plans.modeling import LADDER, known_test_rows
 from ratewise.session import materialize
 
 LAMBDA = effects.DEFAULT_LAMBDA
@@ -30,11 +30,15 @@ TREND_POINTS = 80
 RATING_COLUMNS = ["user_id", "item_id", "rating", "ts"]
 
 
-def residual_rows(train: DataFrame, film_rows: DataFrame, lam: float = LAMBDA) -> tuple[effects.EffectFit, DataFrame]:
-    """Fit the effects model and return it with the training rows carrying
-    release_year, prediction and residual (written out once)."""
-    fit = effects.fit_effects(train, film_rows, (lam,))
-    scored = fit.predict(train.select(*RATING_COLUMNS)).join(
+def residual_rows(
+    train: DataFrame, film_rows: DataFrame, lam: float = LAMBDA, fit: effects.EffectFit | None = None, k: int = 0
+) -> tuple[effects.EffectFit, DataFrame]:
+    """Fit the effects model (or take ``fit`` and its lambda ``k``) and return
+    it with the training rows carrying release_year, prediction and residual
+    (written out once)."""
+    if fit is None:
+        fit = effects.fit_effects(train, film_rows, (lam,))
+    scored = fit.predict(train.select(*RATING_COLUMNS), k).join(
         film_rows.select("item_id", "release_year"), "item_id", "left"
     )
     rows = scored.select(
@@ -151,11 +155,20 @@ def _score_settings(test: DataFrame, fits: list[splines.SplineFit]) -> list[tupl
     return out
 
 
-def search_knots(res: DataFrame, test: DataFrame, pairs: list[tuple[int, int]], basis: str = "cr") -> list[tuple[int, int, float | None]]:
+def search_knots(
+    res: DataFrame,
+    test: DataFrame,
+    pairs: list[tuple[int, int]],
+    basis: str = "cr",
+    year_knots: dict[int, list[float]] | None = None,
+    time_knots: dict[int, list[float]] | None = None,
+) -> list[tuple[int, int, float | None]]:
     """Test RMSE of each (year knots, time knots) pair: one pass over the
     residuals for the sums of every pair, one pass over the test rows."""
-    year_knots = splines.knots_for_counts(res, "release_year", sorted({a for a, _ in pairs}))
-    time_knots = splines.knots_for_counts(res, "ts", sorted({b for _, b in pairs}))
+    if year_knots is None:
+        year_knots = splines.knots_for_counts(res, "release_year", sorted({a for a, _ in pairs}))
+    if time_knots is None:
+        time_knots = splines.knots_for_counts(res, "ts", sorted({b for _, b in pairs}))
     settings = [
         [TermSpec("release_year", year_knots[a], basis), TermSpec("ts", time_knots[b], basis)]
         for a, b in pairs
@@ -176,12 +189,22 @@ def knot_search(spark: SparkSession, base_dir: str) -> DataFrame:
     fit, res = residual_rows(rated(spark, base_dir), film_rows)
     test = materialize(_with_year(fit.predict(known_test_rows(spark, base_dir)), film_rows), "knot-test")
     coarse = [(a, b) for b in COARSE_TIME_KNOTS for a in COARSE_YEAR_KNOTS]
-    rows = [("coarse", i + 1, a, b, r) for i, (a, b, r) in enumerate(search_knots(res, test, coarse))]
+    # Knots for every count the coarse and fine grids can use, from one exact
+    # quantile computation per predictor.
+    year_knots = splines.knots_for_counts(
+        res, "release_year", range(min(COARSE_YEAR_KNOTS) - 1, max(COARSE_YEAR_KNOTS) + 2)
+    )
+    time_knots = splines.knots_for_counts(
+        res, "ts", range(min(COARSE_TIME_KNOTS) - 1, max(COARSE_TIME_KNOTS) + 2)
+    )
+    found = search_knots(res, test, coarse, "cr", year_knots, time_knots)
+    rows = [("coarse", i + 1, a, b, r) for i, (a, b, r) in enumerate(found)]
     scored = [r for r in rows if r[4] is not None]
     if scored:
         best = min(scored, key=lambda r: (r[4], r[1]))
         fine = [(best[2] + da, best[3] + db) for db in (-1, 0, 1) for da in (-1, 0, 1)]
-        rows += [("fine", i + 1, a, b, r) for i, (a, b, r) in enumerate(search_knots(res, test, fine))]
+        found = search_knots(res, test, fine, "cr", year_knots, time_knots)
+        rows += [("fine", i + 1, a, b, r) for i, (a, b, r) in enumerate(found)]
     candidates = [r for r in rows if r[4] is not None]
     winner = min(candidates, key=lambda r: (r[4], r[0] != "coarse", r[1])) if candidates else None
     out = [(*r, r is winner) for r in rows]
@@ -234,20 +257,25 @@ def smooth_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     return out
 
 
-def _model5_rmse(train: DataFrame, test: DataFrame, film_rows: DataFrame, knots=FINAL_KNOTS) -> tuple[float | None, float | None, int]:
-    fit, res = residual_rows(train, film_rows)
+def ladder_rmse(
+    train: DataFrame, test: DataFrame, film_rows: DataFrame, knots=FINAL_KNOTS
+) -> tuple[list[float | None], int]:
+    """Test RMSE of the five models from one effects fit (lambda 0 and 5),
+    one spline fit on the lambda-5 residuals and one scoring pass."""
+    fit = effects.fit_effects(train, film_rows, (0.0, LAMBDA))
+    _, res = residual_rows(train, film_rows, fit=fit, k=1)
     sfit = splines.fit_splines(res, "residual", time_terms(res, *knots, "cs"))
-    scored = _with_year(fit.predict(test.select(*RATING_COLUMNS)), film_rows)
-    (r4, n), (r5, _) = _score_settings(scored, [_zero_fit(sfit), sfit])
-    return r4, r5, n
-
-
-def _zero_fit(template: splines.SplineFit) -> splines.SplineFit:
-    zero = [v * 0.0 for v in template.values]
-    return splines.SplineFit(
-        template.terms, 0.0, zero, template.smoothing, template.edf, template.gcv,
-        template.rss, template.n, template.covariance, template.transform,
-    )
+    attached = _with_year(fit.attach(test.select(*RATING_COLUMNS)), film_rows)
+    scored = splines.with_predictions(attached, [sfit])
+    preds = [fit.prediction(k, terms) for _, _, k, terms in LADDER]
+    preds.append(fit.prediction(1) + F.col("spline_0"))
+    agg = scored.agg(*effects.rmse_aggregates(F.col("rating"), preds)).first()
+    n_rows = int(agg["n_rows"])
+    out = []
+    for i in range(len(preds)):
+        n_scored, sse = agg[f"n_scored_{i}"], agg[f"sse_{i}"]
+        out.append((sse / n_scored) ** 0.5 if n_rows and n_scored == n_rows else None)
+    return out, n_rows
 
 
 def model_ladder(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -258,10 +286,12 @@ def model_ladder(spark: SparkSession, base_dir: str) -> DataFrame:
     parts = materialize(nested_split(rated(spark, base_dir).select(*RATING_COLUMNS)), "nested-split")
     train = parts.where(F.col("split") == "train").drop("split")
     test = parts.where(F.col("split") == "test").drop("split")
-    ladder = effect_ladder_of(train, test, film_rows)
-    _, r5, n = _model5_rmse(train, test, film_rows)
-    five = spark.createDataFrame([(5, "regularized_splines", r5, n)], "model int, name string, rmse double, n_test bigint")
-    return ladder.unionByName(five)
+    errors, n = ladder_rmse(train, test, film_rows)
+    names = [(m, name) for m, name, _, _ in LADDER] + [(5, "regularized_splines")]
+    return spark.createDataFrame(
+        [(m, name, r, n) for (m, name), r in zip(names, errors)],
+        "model int, name string, rmse double, n_test bigint",
+    )
 
 
 def final_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -273,7 +303,8 @@ def final_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     )
     train = parts.where(F.col("split") == "train").drop("split")
     validation = parts.where(F.col("split") == "validation").drop("split")
-    r4, r5, n = _model5_rmse(train, validation, film_rows)
+    errors, n = ladder_rmse(train, validation, film_rows)
+    r4, r5 = errors[3], errors[4]
     rows = [
         (4, "regularized", r4, n, LAMBDA, None, None),
         (5, "regularized_splines", r5, n, LAMBDA, FINAL_KNOTS[0], FINAL_KNOTS[1]),
