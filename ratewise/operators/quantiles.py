@@ -93,13 +93,23 @@ def _values_at_ranks(vc: DataFrame, ranks: list[int], offset: int, n_distinct: i
             pos = hi
         out: dict[int, float] = {}
         small = [w for w in wanted if w[3] <= MAX_DISTINCT_IN_ONE_PLACE]
-        if small:
-            # One pass fetches every small range holding a wanted rank; their
-            # total size is bounded by (number of ranks) x the range limit.
-            got: dict[int, list] = {b: [] for b, _, _, _ in small}
-            for r in bucketed.where(F.col("_b").isin([b for b, _, _, _ in small])).collect():
+        # Small ranges holding wanted ranks are fetched together, in batches
+        # of at most MAX_DISTINCT_IN_ONE_PLACE values per pass.
+        batches: list[list] = [[]]
+        size = 0
+        for w in small:
+            if batches[-1] and size + w[3] > MAX_DISTINCT_IN_ONE_PLACE:
+                batches.append([])
+                size = 0
+            batches[-1].append(w)
+            size += w[3]
+        for batch in batches:
+            if not batch:
+                continue
+            got: dict[int, list] = {b: [] for b, _, _, _ in batch}
+            for r in bucketed.where(F.col("_b").isin([b for b, _, _, _ in batch])).collect():
                 got[r["_b"]].append((r["v"], r["w"]))
-            for b, lo, inside, _ in small:
+            for b, lo, inside, _ in batch:
                 out.update(_local_lookup(got[b], inside, lo))
         for b, lo, inside, d in wanted:
             if d > MAX_DISTINCT_IN_ONE_PLACE:
