@@ -174,6 +174,19 @@ def global_mean(train: DataFrame) -> tuple[float | None, int]:
     return row["mu"], int(row["n"])
 
 
+def item_effect_table(train: DataFrame, lam: float = DEFAULT_LAMBDA, mu: float | None = None) -> DataFrame:
+    """First step only: per film ``n`` and ``b_item = sum(rating - mu) / (n + lam)``.
+
+    One aggregate over the training rows, for jobs that need no later step.
+    """
+    if mu is None:
+        mu, _ = global_mean(train)
+    return train.groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("n"),
+        (F.sum(F.col("rating") - F.lit(float(mu))) / (F.count(F.lit(1)) + F.lit(float(lam)))).alias("b_item"),
+    )
+
+
 def fit_effects(
     train: DataFrame,
     films: DataFrame,

@@ -30,7 +30,7 @@ def global_mean_model(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def item_effects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Model 2: unshrunk per-film mean deviation from the overall mean."""
-    return _fit(spark, base_dir, (0.0,)).item_table()
+    return effects.item_effect_table(rated(spark, base_dir), 0.0)
 
 
 def user_effects(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def user_effects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def regularized_item_effects(spark: SparkSession, base_dir: str, lam: float = LAMBDA) -> DataFrame:
     """Model 4, step 1: shrunken per-film effects."""
-    return _fit(spark, base_dir, (lam,)).item_table()
+    return effects.item_effect_table(rated(spark, base_dir), lam)
 
 
 def regularized_user_effects(spark: SparkSession, base_dir: str, lam: float = LAMBDA) -> DataFrame:

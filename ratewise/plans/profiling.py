@@ -87,9 +87,9 @@ def marginal_deviation(spark: SparkSession, base_dir: str) -> DataFrame:
 def effect_histogram(spark: SparkSession, base_dir: str, bins: int = 15) -> DataFrame:
     """Fifteen-bin histograms of unshrunk film effects and raw user deviations."""
     rows = rated(spark, base_dir)
-    fit = effects.fit_effects(rows, films(spark, base_dir), (0.0,))
+    items = materialize(effects.item_effect_table(rows, 0.0), "item-effects")
     users = materialize(marginal_deviation(spark, base_dir), "user-deviation")
-    return profile.histogram(fit.item_table(), "b_item", bins, "item").unionByName(
+    return profile.histogram(items, "b_item", bins, "item").unionByName(
         profile.histogram(users, "b_user_raw", bins, "user")
     )
 
