@@ -206,9 +206,16 @@ def fit_effects(
         raise ValueError("lambda must be at least 0")
     ks = range(len(lambdas))
     train = train.select("user_id", "item_id", "rating")
-    m, n = global_mean(train)
+    head = train.agg(
+        F.avg("rating").alias("mu"),
+        F.count(F.lit(1)).alias("n"),
+        F.count_if(F.col("rating").isNull()).alias("n_null"),
+    ).first()
+    m, n = head["mu"], int(head["n"])
     if n == 0:
         raise ValueError("no training rows")
+    if head["n_null"]:
+        raise ValueError("training rows must not have a null rating")
     if mu is None:
         mu = m
     mu_lit = F.lit(float(mu))
@@ -216,19 +223,14 @@ def fit_effects(
     item_sums = train.groupBy("item_id").agg(
         F.count(F.lit(1)).alias("n"),
         F.sum(F.col("rating") - mu_lit).alias("s"),
-        F.count_if(F.col("rating").isNull()).alias("n_null"),
     )
     items = with_genres(item_sums, films).select(
         "item_id",
         "n",
         "genres",
-        "n_null",
         *[(F.col("s") / (F.col("n") + lam)).alias(_b("b_item", k)) for k, lam in enumerate(lambdas)],
     )
     items = materialize(items, "item-effects")
-    if items.agg(F.sum("n_null")).first()[0]:
-        raise ValueError("training rows must not have a null rating")
-    items = items.drop("n_null")
 
     rows = train.join(
         items.select("item_id", "genres", *[_b("b_item", k) for k in ks]), "item_id"

@@ -30,6 +30,7 @@ scoring stays inside Spark's generated code.
 from __future__ import annotations
 
 import itertools
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
@@ -46,6 +47,28 @@ SHRINK_FACTORS = (0.1, 0.01)
 LOG_LAMBDA_RANGE = (-9.0, 9.0)
 
 
+def _sql_double(v: float) -> str:
+    """Exact SQL text of a double (``repr`` round-trips)."""
+    v = float(v)
+    if math.isfinite(v):
+        return f"{v!r}D"
+    return f"CAST('{v}' AS DOUBLE)"
+
+
+def _sql_array(values: Sequence[float]) -> str:
+    return "array(" + ", ".join(_sql_double(v) for v in values) + ")"
+
+
+def _sql_name(column: str) -> str:
+    return "`" + column.replace("`", "``") + "`"
+
+
+def double_array(values: Sequence[float]) -> Column:
+    """A literal array of doubles, built as one expression rather than one
+    literal column per element (each of which is a call into the JVM)."""
+    return F.expr(_sql_array(values))
+
+
 class CubicSplineBasis:
     """Segment polynomials and penalty of a cubic regression spline."""
 
@@ -105,7 +128,7 @@ class CubicSplineBasis:
 
     def _lookup(self, values: Sequence[float], index: Column) -> Column:
         """``values[index]`` (0-based) from a literal array."""
-        return F.element_at(F.array(*[F.lit(float(v)) for v in values]), index + 1)
+        return F.element_at(double_array(values), index + 1)
 
     def local_u(self, x: Column, seg: Column | None = None) -> Column:
         """Position within the segment's interval, (x - t_j) / h_j."""
@@ -113,6 +136,26 @@ class CubicSplineBasis:
         base = F.greatest(F.least(seg - 1, F.lit(self.k - 2)), F.lit(0))
         return (x - self._lookup(self.knots[:-1], base)) / self._lookup(self.h, base)
 
+    def segment_sql(self, x: str) -> str:
+        """:meth:`segment_of` as SQL text over the expression ``x``."""
+        t = self.knots
+        parts = [f"WHEN {x} < {_sql_double(t[0])} THEN 0"]
+        parts += [f"WHEN {x} <= {_sql_double(t[j + 1])} THEN {j + 1}" for j in range(self.k - 1)]
+        return "CASE " + " ".join(parts) + f" ELSE {self.k} END"
+
+    def local_u_sql(self, x: str, seg: str) -> str:
+        """:meth:`local_u` as SQL text, from the segment expression ``seg``."""
+        index = f"greatest(least({seg} - 1, {self.k - 2}), 0) + 1"
+        start = f"element_at({_sql_array(self.knots[:-1])}, {index})"
+        width = f"element_at({_sql_array(self.h)}, {index})"
+        return f"(({x} - {start}) / {width})"
+
+    def evaluate_at_sql(self, seg: str, u: str, beta: Sequence[float]) -> str:
+        """:meth:`evaluate_at` as SQL text."""
+        coef = self.polynomials(np.asarray(beta, dtype=float))
+        c = [f"element_at({_sql_array(coef[:, m])}, {seg} + 1)" for m in range(4)]
+        return f"({c[0]} + {u} * ({c[1]} + {u} * ({c[2]} + {u} * {c[3]})))"
+
     def polynomials(self, beta: np.ndarray) -> np.ndarray:
         """(k + 1, 4) coefficients of u^0..u^3 per segment for values ``beta``."""
         return self.segments @ beta
@@ -207,30 +250,63 @@ class TermSpec:
 
 def with_positions(df: DataFrame, terms: Sequence[TermSpec]) -> tuple[DataFrame, dict]:
     """Add segment and position columns once per distinct (column, knots);
-    returns the frame and a map from (column, knots) to the column names."""
+    returns the frame and a map from (column, knots) to the column names.
+
+    The expressions are written as SQL text and added in two selections, so
+    building the frame costs a few calls into the JVM however many knots
+    and terms there are."""
     names: dict[tuple, tuple[str, str]] = {}
-    cols = []
+    segs, positions = [], []
     for term in terms:
         key = (term.column, tuple(term.knots))
         if key in names:
             continue
         i = len(names)
-        x = F.col(term.column).cast("double")
-        seg = term.spline.segment_of(x)
+        x = f"CAST({_sql_name(term.column)} AS DOUBLE)"
         names[key] = (f"_seg{i}", f"_pos{i}")
-        cols += [seg.alias(f"_seg{i}"), term.spline.local_u(x, seg).alias(f"_pos{i}")]
-    return df.select("*", *cols), names
+        segs.append(f"{term.spline.segment_sql(x)} AS _seg{i}")
+        positions.append(f"{term.spline.local_u_sql(x, f'_seg{i}')} AS _pos{i}")
+    if not names:
+        return df, names
+    return df.selectExpr("*", *segs).selectExpr("*", *positions), names
 
 
 def power_sums(
     df: DataFrame, response: str, settings: Sequence[Sequence[TermSpec]]
 ) -> list[dict]:
-    """Power sums per setting and segment pair, from one pass over ``df``.
+    """Power sums per setting and segment pair.
+
+    Settings on the same predictor columns share one pass over ``df``: the
+    rows are grouped by the segments of the union of all their knots, and
+    every setting's sums follow from those on the driver (see
+    :func:`_coarsen`). The grouped table has at most (union knots + 1) rows
+    per term and pair of segments, whatever the number of rows or settings.
+    Rows with a null response or predictor are left out of a setting.
+    """
+    settings = [list(terms) for terms in settings]
+    if len(settings) == 1:
+        return _direct_sums(df, response, settings)
+    by_columns: dict[tuple[str, ...], list[int]] = {}
+    for i, terms in enumerate(settings):
+        by_columns.setdefault(tuple(t.column for t in terms), []).append(i)
+    out: list[dict] = []
+    for columns, members in by_columns.items():
+        union = [
+            TermSpec(column, sorted({float(x) for i in members for x in settings[i][j].knots}))
+            for j, column in enumerate(columns)
+        ]
+        fine = _direct_sums(df, response, [union])
+        for i in members:
+            out += _coarsen(fine, union, settings[i], i)
+    return out
+
+
+def _direct_sums(df: DataFrame, response: str, settings: Sequence[Sequence[TermSpec]]) -> list[dict]:
+    """Power sums from one pass over ``df``, one record per row and setting.
 
     Each row is expanded, inside its task, into one (setting, segments,
     positions) record per setting; the grouped aggregate combines them
     map-side, so only a few rows per setting and segment pair are shuffled.
-    Rows with a null response or predictor are left out of a setting.
     """
     two = max(len(s) for s in settings) == 2
     cols = sorted({t.column for s in settings for t in s} | {response})
@@ -261,20 +337,122 @@ def power_sums(
     return [r.asDict() for r in sums.collect()]
 
 
+def _segment_numpy(t: np.ndarray, x: float) -> int:
+    """Segment of ``x`` under the rule of :meth:`CubicSplineBasis.segment_of`."""
+    if x < t[0]:
+        return 0
+    if x > t[-1]:
+        return int(t.size)
+    return max(int(np.searchsorted(t, x, side="left")), 1)
+
+
+def _segment_maps(fine: CubicSplineBasis, coarse: CubicSplineBasis) -> tuple[np.ndarray, np.ndarray]:
+    """For each segment of the ``fine`` knots (a superset of the ``coarse``
+    ones): the coarse segment holding it and the (7, 7) matrix taking power
+    sums of the fine position ``w`` to those of the coarse position
+    ``u = alpha + beta w``, i.e. ``sum u^a = sum_i C(a, i) alpha^(a-i) beta^i sum w^i``."""
+    t, k = fine.knots, fine.k
+    segs, mats = [], []
+    for b in range(k + 1):
+        if b == 0:
+            x = t[0] - 1.0
+        elif b == k:
+            x = t[-1] + 1.0
+        else:
+            x = 0.5 * (t[b - 1] + t[b])
+        sc = _segment_numpy(coarse.knots, x)
+        fb = min(max(b - 1, 0), k - 2)
+        cb = min(max(sc - 1, 0), coarse.k - 2)
+        alpha = (t[fb] - coarse.knots[cb]) / coarse.h[cb]
+        beta = fine.h[fb] / coarse.h[cb]
+        a = np.zeros((7, 7))
+        for p in range(7):
+            for i in range(p + 1):
+                a[p, i] = math.comb(p, i) * alpha ** (p - i) * beta**i
+        segs.append(sc)
+        mats.append(a)
+    return np.asarray(segs), np.stack(mats)
+
+
+def _coarsen(fine: list[dict], union: list[TermSpec], terms: list[TermSpec], setting: int) -> list[dict]:
+    """Sums of one setting from the sums grouped by segments of the union
+    knots. Each union segment lies inside one segment of the setting (the
+    setting's knots are among the union's), where the setting's position is
+    an affine function of the union's; the spline basis is continuous, so a
+    row on a shared knot gives the same sums from either side."""
+    if not fine:
+        return []
+    two = len(terms) == 2
+    g = len(fine)
+
+    def get(name: str) -> np.ndarray:
+        return np.array([float(r.get(name) or 0.0) for r in fine])
+
+    n = get("n")
+    m1 = np.stack([n] + [get(f"u{a}") for a in range(1, 7)], axis=1)
+    y1 = np.stack([get("y")] + [get(f"yu{a}") for a in range(1, 4)], axis=1)
+    seg1, map1 = _segment_maps(union[0].spline, terms[0].spline)
+    f1 = np.array([int(r["s1"]) for r in fine])
+    a1 = map1[f1]
+    c1 = seg1[f1]
+    p1 = np.einsum("gai,gi->ga", a1, m1)
+    q1 = np.einsum("gai,gi->ga", a1[:, :4, :4], y1)
+    if two:
+        m2 = np.stack([n] + [get(f"v{b}") for b in range(1, 7)], axis=1)
+        y2 = np.stack([get("y")] + [get(f"yv{b}") for b in range(1, 4)], axis=1)
+        m12 = np.zeros((g, 4, 4))
+        m12[:, :, 0] = m1[:, :4]
+        m12[:, 0, :] = m2[:, :4]
+        for a in range(1, 4):
+            for b in range(1, 4):
+                m12[:, a, b] = get(f"u{a}v{b}")
+        seg2, map2 = _segment_maps(union[1].spline, terms[1].spline)
+        f2 = np.array([int(r["s2"]) for r in fine])
+        a2 = map2[f2]
+        c2 = seg2[f2]
+        p2 = np.einsum("gai,gi->ga", a2, m2)
+        q2 = np.einsum("gai,gi->ga", a2[:, :4, :4], y2)
+        p12 = np.einsum("gai,gij,gbj->gab", a1[:, :4, :4], m12, a2[:, :4, :4])
+    else:
+        c2 = np.zeros(g, dtype=int)
+    pairs, inverse = np.unique(np.stack([c1, c2], axis=1), axis=0, return_inverse=True)
+    inverse = inverse.reshape(-1)
+
+    def total(values: np.ndarray) -> np.ndarray:
+        acc = np.zeros((len(pairs),) + values.shape[1:])
+        np.add.at(acc, inverse, values)
+        return acc
+
+    t_n, t_yy, t_p1, t_q1 = total(n), total(get("yy")), total(p1), total(q1)
+    if two:
+        t_p2, t_q2, t_p12 = total(p2), total(q2), total(p12)
+    out = []
+    for j, (s1, s2) in enumerate(pairs):
+        rec = {"setting": setting, "s1": int(s1), "s2": int(s2), "n": int(round(t_n[j])), "yy": t_yy[j], "y": t_q1[j, 0]}
+        rec.update({f"u{a}": t_p1[j, a] for a in range(1, 7)})
+        rec.update({f"yu{a}": t_q1[j, a] for a in range(1, 4)})
+        if two:
+            rec.update({f"v{b}": t_p2[j, b] for b in range(1, 7)})
+            rec.update({f"yv{b}": t_q2[j, b] for b in range(1, 4)})
+            rec.update({f"u{a}v{b}": t_p12[j, a, b] for a in range(1, 4) for b in range(1, 4)})
+        out.append(rec)
+    return out
+
+
 def with_predictions(df: DataFrame, fits: Sequence["SplineFit"], prefix: str = "spline_", null_as_zero: bool = True) -> DataFrame:
     """Add one column per fit with its prediction, locating each distinct
     set of knots once per row."""
     placed, names = with_positions(df, [t for f in fits for t in f.terms])
     out = []
     for i, fit in enumerate(fits):
-        total: Column = F.lit(fit.intercept)
+        total = _sql_double(fit.intercept)
         for term, values in zip(fit.terms, fit.values):
             seg, pos = names[(term.column, tuple(term.knots))]
-            f = F.when(F.col(term.column).isNotNull(), term.spline.evaluate_at(F.col(seg), F.col(pos), values))
-            total = total + (F.coalesce(f, F.lit(0.0)) if null_as_zero else f)
-        out.append(total.alias(f"{prefix}{i}"))
+            f = f"CASE WHEN {_sql_name(term.column)} IS NOT NULL THEN {term.spline.evaluate_at_sql(seg, pos, values)} END"
+            total += f" + coalesce({f}, 0.0D)" if null_as_zero else f" + {f}"
+        out.append(f"{total} AS {_sql_name(prefix + str(i))}")
     helper = [c for pair in names.values() for c in pair]
-    return placed.select("*", *out).drop(*helper)
+    return placed.selectExpr("*", *out).drop(*helper)
 
 
 @dataclass

@@ -73,4 +73,5 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     spark = df.sparkSession
     path = new_folder(spark, name)
     df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)
+    # The schema is known, so reading back needs no job to infer it.
+    return spark.read.schema(df.schema).parquet(path)

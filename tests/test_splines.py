@@ -165,3 +165,37 @@ def test_band_matches_dense_covariance(sample, spark):
     se = np.sqrt(np.einsum("ij,jk,ik->i", rows, fit.covariance, rows))
     assert [r.h for r in got] == pytest.approx(list(1.959963984540054 * se), rel=1e-6)
     assert [r.f for r in got] == pytest.approx(list(rows @ np.linalg.pinv(fit.transform) @ np.concatenate([[fit.intercept], fit.values[0]])), abs=1e-8)
+
+
+def _gram_of(stats, terms):
+    g, xy, yy, n = splines._gram(stats, terms)
+    return g, xy, yy, n
+
+
+def test_shared_pass_sums_equal_separate_passes(spark):
+    """Sums of several settings from one pass over union-knot segments equal
+    those of a separate pass per setting, including rows outside the knots,
+    rows on knots, null predictors and a one-term setting."""
+    rng = np.random.default_rng(11)
+    x1 = rng.uniform(-5, 105, 600)
+    x2 = rng.uniform(10, 90, 600)
+    x1[:20] = 30.0
+    x2[20:40] = 50.0
+    y = np.sin(x1 / 15) + 0.01 * x2 + rng.normal(0, 0.1, 600)
+    rows = [(float(a), float(b), float(c)) for a, b, c in zip(x1, x2, y)]
+    rows += [(None, 40.0, 1.0), (20.0, None, 2.0), (25.0, 35.0, None)]
+    df = spark.createDataFrame(rows, "a double, b double, y double")
+    settings = [
+        [TermSpec("a", [0.0, 30.0, 60.0, 100.0]), TermSpec("b", [20.0, 50.0, 80.0])],
+        [TermSpec("a", [10.0, 30.0, 45.0, 70.0, 90.0]), TermSpec("b", [15.0, 40.0, 50.0, 85.0])],
+        [TermSpec("a", [5.0, 50.0, 95.0])],
+    ]
+    shared = splines.power_sums(df, "y", settings)
+    for i, terms in enumerate(settings):
+        alone = splines.power_sums(df, "y", [terms])
+        g1, xy1, yy1, n1 = _gram_of([s for s in shared if s["setting"] == i], terms)
+        g2, xy2, yy2, n2 = _gram_of(alone, terms)
+        assert n1 == n2
+        assert yy1 == pytest.approx(yy2)
+        assert np.allclose(g1, g2, rtol=1e-9, atol=1e-7)
+        assert np.allclose(xy1, xy2, rtol=1e-9, atol=1e-7)
