@@ -6,6 +6,7 @@ import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import DoubleType
 
 # Settings every job relies on: adaptive execution re-plans joins from the
 # sizes seen at run time (a small effect table becomes a broadcast, a hot film
@@ -72,6 +73,13 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = new_folder(spark, name)
-    df.write.mode("errorifexists").parquet(path)
+    # Doubles here are sums and effects, nearly all distinct: a dictionary
+    # page would cost time and be dropped. Keys keep their dictionaries.
+    options = {
+        f"parquet.enable.dictionary#{f.name}": "false"
+        for f in df.schema.fields
+        if isinstance(f.dataType, DoubleType)
+    }
+    df.write.mode("errorifexists").options(**options).parquet(path)
     # The schema is known, so reading back needs no job to infer it.
     return spark.read.schema(df.schema).parquet(path)
