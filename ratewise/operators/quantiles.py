@@ -24,8 +24,18 @@ from pyspark.sql import functions as F
 
 # Distinct values that one aggregate buffer, or the driver, may hold.
 MAX_DISTINCT_IN_ONE_PLACE = 200_000
-# Ranges per refinement step.
+# Ranges per refinement step: at least this many, and enough that a range
+# is expected to hold a quarter of MAX_DISTINCT_IN_ONE_PLACE values, so one
+# step normally suffices; at most MAX_RANGES_PER_STEP (the approximate
+# quantile summary grows with the number of ranges).
 RANGES_PER_STEP = 1024
+MAX_RANGES_PER_STEP = 16384
+
+
+def ranges_for(n_distinct: int) -> int:
+    """Number of ranges to cut ``n_distinct`` values into in one step."""
+    wanted = math.ceil(4 * n_distinct / MAX_DISTINCT_IN_ONE_PLACE)
+    return min(max(RANGES_PER_STEP, wanted), MAX_RANGES_PER_STEP)
 
 
 def value_counts(df: DataFrame, column: str, weight: str | None = None) -> DataFrame:
@@ -67,8 +77,9 @@ def _values_at_ranks(vc: DataFrame, ranks: list[int], offset: int, n_distinct: i
     if n_distinct <= MAX_DISTINCT_IN_ONE_PLACE:
         rows = [(r["v"], r["w"]) for r in vc.collect()]
         return _local_lookup(rows, ranks, offset)
-    probs = [i / RANGES_PER_STEP for i in range(1, RANGES_PER_STEP)]
-    cuts = vc.approxQuantile("v", probs, 1.0 / (4 * RANGES_PER_STEP))
+    ranges = ranges_for(n_distinct)
+    probs = [i / ranges for i in range(1, ranges)]
+    cuts = vc.approxQuantile("v", probs, 1.0 / (4 * ranges))
     splits = [-math.inf] + sorted(set(float(c) for c in cuts)) + [math.inf]
     bucketed = (
         Bucketizer(splits=splits, inputCol="_vd", outputCol="_b")

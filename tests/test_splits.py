@@ -104,11 +104,13 @@ def test_quota_with_hot_band(spark):
     assert sum(got.values()) == math.ceil(3000 * 0.1) + math.ceil(30 * 0.1)
 
 
-def test_exact_quantiles_large_distinct_path(spark, monkeypatch):
+@pytest.mark.parametrize("max_ranges", [8, 16384], ids=["nested-steps", "one-step"])
+def test_exact_quantiles_large_distinct_path(spark, monkeypatch, max_ranges):
     from ratewise.operators import quantiles
 
     monkeypatch.setattr(quantiles, "MAX_DISTINCT_IN_ONE_PLACE", 50)
     monkeypatch.setattr(quantiles, "RANGES_PER_STEP", 8)
+    monkeypatch.setattr(quantiles, "MAX_RANGES_PER_STEP", max_ranges)
     values = [float((i * 7919) % 1000) for i in range(1000)] + [5.0] * 300
     df = spark.createDataFrame([(v,) for v in values], "x double")
     probs = [0.0, 0.1, 0.25, 0.5, 0.77, 1.0]
