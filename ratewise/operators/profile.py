@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.operators.quantiles import exact_quantiles, quantile_expr
+from ratewise.session import materialize
 
 QUARTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
 HALF_STARS = [x / 2 for x in range(1, 11)]
@@ -155,17 +156,38 @@ def cumulative_share(rows: DataFrame, key: str = "genres") -> DataFrame:
     """Groups ranked by size ascending (ties by key, null last) with the
     running percentage of all rows held up to each one.
 
-    The window runs over one row per group, not over the rows.
+    A distributed prefix sum over one row per group: the groups are
+    range-partitioned in rank order and written once (so every consumer sees
+    the same partitions); the per-partition counts and sums, one row per
+    partition, give each partition its offset; ranks and running sums are
+    then taken inside each partition. No task holds more than one range.
     """
     counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    order = Window.orderBy(F.col("n").asc(), F.col(key).asc_nulls_last())
-    running = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    total = Window.partitionBy()
-    return counts.select(
+    order = [F.col("n").asc(), F.col(key).asc_nulls_last()]
+    ranged = materialize(
+        counts.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()),
+        "ranked-groups",
+    )
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        ranged.groupBy("_part")
+        .agg(F.count(F.lit(1)).alias("_c"), F.sum("n").alias("_s"))
+        .select(
+            "_part",
+            F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_c0"),
+            F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_s0"),
+            F.sum("_s").over(Window.partitionBy()).alias("_total"),
+        )
+    )
+    within = Window.partitionBy("_part").orderBy(*order)
+    running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # One row per partition: a size bound set by the partition count.
+    placed = ranged.join(F.broadcast(offsets), "_part")
+    return placed.select(
         key,
         "n",
-        F.row_number().over(order).cast("int").alias("group_rank"),
-        (F.lit(100.0) * F.sum("n").over(running) / F.sum("n").over(total)).alias("cum_share"),
+        (F.col("_c0") + F.row_number().over(within)).cast("int").alias("group_rank"),
+        (F.lit(100.0) * (F.col("_s0") + F.sum("n").over(running)) / F.col("_total")).alias("cum_share"),
     )
 
 

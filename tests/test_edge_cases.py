@@ -162,6 +162,31 @@ def test_cumulative_share_and_concentration(spark):
     assert profile.concentration_count(profile.cumulative_share(df, "genres")).first()["n_half"] == 1
 
 
+def test_cumulative_share_over_many_partitions_matches_brute_force(spark):
+    """Many groups with tied sizes and a null key, ranked across several
+    range partitions, against a plain sort and running sum."""
+    rows = []
+    for g in range(300):
+        rows += [(f"k{g:03d}",)] * (1 + (g * 37) % 11)
+    rows += [(None,)] * 4
+    df = spark.createDataFrame(rows, "genres string")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        got = profile.cumulative_share(df, "genres").orderBy("group_rank").collect()
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
+    counts = {}
+    for (k,) in rows:
+        counts[k] = counts.get(k, 0) + 1
+    order = sorted(counts.items(), key=lambda kv: (kv[1], kv[0] is None, kv[0] or ""))
+    total, running, want = len(rows), 0, []
+    for rank, (k, n) in enumerate(order, start=1):
+        running += n
+        want.append((k, n, rank, 100.0 * running / total))
+    assert [(r.genres, r.n, r.group_rank) for r in got] == [w[:3] for w in want]
+    assert [r.cum_share for r in got] == pytest.approx([w[3] for w in want], rel=1e-12)
+
+
 def test_upsert_latest_wins_and_is_idempotent(spark):
     schema = "user_id bigint, item_id bigint, rating double, ts bigint"
     hist = spark.createDataFrame([(1, 1, 3.0, 10), (1, 1, 4.0, 20), (1, 2, None, 5)], schema)
