@@ -43,6 +43,9 @@ from ratewise.operators.quantiles import exact_quantiles
 # Factors applied to the smallest positive penalty eigenvalue to penalise the
 # two straight-line directions of a "cs" term.
 SHRINK_FACTORS = (0.1, 0.01)
+# Most segment pairs of the union of several settings' knots whose sums are
+# fetched to the driver; beyond it each setting is summed on its own.
+MAX_UNION_CELLS = 100_000
 # Search range of log10 smoothing weights (after penalty normalisation).
 LOG_LAMBDA_RANGE = (-9.0, 9.0)
 
@@ -295,6 +298,15 @@ def power_sums(
             TermSpec(column, sorted({float(x) for i in members for x in settings[i][j].knots}))
             for j, column in enumerate(columns)
         ]
+        cells = math.prod(t.spline.k + 1 for t in union)
+        if cells > MAX_UNION_CELLS:
+            # Too many unrelated knots to fetch the union grid: one record
+            # per row and setting instead, still a single pass.
+            sums = _direct_sums(df, response, [settings[i] for i in members])
+            for rec in sums:
+                rec["setting"] = members[rec["setting"]]
+            out += sums
+            continue
         fine = _direct_sums(df, response, [union])
         for i in members:
             out += _coarsen(fine, union, settings[i], i)

@@ -172,10 +172,12 @@ def _gram_of(stats, terms):
     return g, xy, yy, n
 
 
-def test_shared_pass_sums_equal_separate_passes(spark):
+@pytest.mark.parametrize("max_cells", [100_000, 10], ids=["union-grid", "per-setting"])
+def test_shared_pass_sums_equal_separate_passes(spark, monkeypatch, max_cells):
     """Sums of several settings from one pass over union-knot segments equal
     those of a separate pass per setting, including rows outside the knots,
     rows on knots, null predictors and a one-term setting."""
+    monkeypatch.setattr(splines, "MAX_UNION_CELLS", max_cells)
     rng = np.random.default_rng(11)
     x1 = rng.uniform(-5, 105, 600)
     x2 = rng.uniform(10, 90, 600)
