@@ -334,10 +334,12 @@ def lambda_sweep(train: DataFrame, test: DataFrame, films: DataFrame, lambdas: S
     spark = train.sparkSession
     rows = []
     lambdas = list(lambdas)
-    mu, _ = global_mean(train)
+    mu = None
     for start in range(0, len(lambdas), MAX_LAMBDAS_PER_PASS):
         batch = lambdas[start : start + MAX_LAMBDAS_PER_PASS]
+        # Later batches reuse the mean of the first fit.
         fit = fit_effects(train, films, batch, mu=mu)
+        mu = fit.mu
         attached = fit.attach(test.select("user_id", "item_id", "rating"))
         agg = attached.agg(
             *rmse_aggregates(F.col("rating"), [fit.prediction(k) for k in range(len(batch))])
