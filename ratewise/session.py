@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import atexit
 import tempfile
 import uuid
 
@@ -71,8 +72,12 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     This cuts the lineage: later jobs read the written rows instead of
     recomputing the plan, and a lost executor costs only a file re-read.
     """
+    return write_table(df, new_folder(df.sparkSession, name))
+
+
+def write_table(df: DataFrame, path: str) -> DataFrame:
+    """Write ``df`` as Parquet to the new folder ``path`` and read it back."""
     spark = df.sparkSession
-    path = new_folder(spark, name)
     # Doubles here are sums and effects, nearly all distinct: a dictionary
     # page would cost time and be dropped. Keys keep their dictionaries.
     options = {
@@ -83,3 +88,53 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     df.write.mode("errorifexists").options(**options).parquet(path)
     # The schema is known, so reading back needs no job to infer it.
     return spark.read.schema(df.schema).parquet(path)
+
+
+def remove_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder through the file system that holds it."""
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
+
+
+class JobTables:
+    """The intermediate tables of one job, in a folder of their own.
+
+    Used as a context manager: the folder goes when the block ends, also after
+    an error. What the job returns must not read it any more, so a job ends
+    with ``result``, which writes the (small) result to a folder that stays
+    readable until the process ends.
+    """
+
+    def __init__(self, spark: SparkSession, job: str):
+        self.spark = spark
+        self.job = job
+        self.folder = new_folder(spark, job)
+
+    def __enter__(self) -> JobTables:
+        return self
+
+    def __exit__(self, *error) -> None:
+        remove_folder(self.spark, self.folder)
+
+    def path(self, name: str) -> str:
+        return f"{self.folder}/{name}"
+
+    def write(self, df: DataFrame, name: str) -> DataFrame:
+        """Write ``df`` as the job's table ``name`` and read it back."""
+        return write_table(df, self.path(name))
+
+    def drop(self, name: str) -> None:
+        """Remove a table that no later step reads, to free its disk early."""
+        remove_folder(self.spark, self.path(name))
+
+    def result(self, df: DataFrame) -> DataFrame:
+        """Write the job's result where it outlives the intermediate tables."""
+        path = new_folder(self.spark, f"{self.job}-result")
+        out = write_table(df, path)
+        atexit.register(_remove_at_exit, self.spark, path)
+        return out
+
+
+def _remove_at_exit(spark: SparkSession, path: str) -> None:
+    if spark.sparkContext._jsc is not None:
+        remove_folder(spark, path)
