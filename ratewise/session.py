@@ -90,6 +90,13 @@ def write_table(df: DataFrame, path: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def lasting_folder(spark: SparkSession, name: str) -> str:
+    """A new folder path that stays until the process ends, and goes then."""
+    path = new_folder(spark, name)
+    atexit.register(_remove_at_exit, spark, path)
+    return path
+
+
 def remove_folder(spark: SparkSession, path: str) -> None:
     """Delete a folder through the file system that holds it."""
     target = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -129,10 +136,7 @@ class JobTables:
 
     def result(self, df: DataFrame) -> DataFrame:
         """Write the job's result where it outlives the intermediate tables."""
-        path = new_folder(self.spark, f"{self.job}-result")
-        out = write_table(df, path)
-        atexit.register(_remove_at_exit, self.spark, path)
-        return out
+        return write_table(df, lasting_folder(self.spark, f"{self.job}-result"))
 
 
 def _remove_at_exit(spark: SparkSession, path: str) -> None:
