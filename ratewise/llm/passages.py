@@ -46,6 +46,7 @@ SHARD_BYTES = 1_500_000
 BYTES_AT_ONCE = 2_000_000
 # Keys with more different segments than this are decided window by window.
 SEGMENTS_PER_KEY = 200
+PART_WINDOWS = 16
 
 SPAN = "doc_id LONG, start INT, stop INT"
 
@@ -61,8 +62,8 @@ def sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(from_here[:count], to_here[width - 1 : width - 1 + count])
 
 
-def segments_of(texts: list[bytes], width: int) -> list[tuple[int, int, int, int, int]]:
-    """Segments of all texts: text number, first and last window start, key, content.
+def segments_of(texts: list[bytes], width: int) -> list[tuple[int, int, int, int, int, int]]:
+    """Segments of all texts: text number, first and last window start, anchor, key, content.
 
     Key and content are 64-bit hashes; both equal means equal segments.
     """
@@ -100,12 +101,12 @@ def segments_of(texts: list[bytes], width: int) -> list[tuple[int, int, int, int
             near = max(low, x - half + 1)
             key = xxhash.xxh3_64_intdigest(view[x : x + half], 1)
             content = xxhash.xxh3_64_intdigest(view[near : high + width], x - near)
-            found.append((text, near - start, high - start, key, content))
+            found.append((text, near - start, high - start, x - start, key, content))
         if low <= x - half:
             far = min(high, x - half)
             key = xxhash.xxh3_64_intdigest(view[x - half : x + GRAM], 2)
             content = xxhash.xxh3_64_intdigest(view[low : far + width], x - low)
-            found.append((text, low - start, far - start, key, content))
+            found.append((text, low - start, far - start, x - start, key, content))
     return found
 
 
@@ -114,7 +115,7 @@ def _signed(values: list[int]) -> pa.Array:
 
 
 def find_segments(documents: DataFrame, width: int) -> DataFrame:
-    """doc_id, low, high (window starts), key and content of all segments."""
+    """doc_id, low and high (window starts), anchor, key and content of all segments."""
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -126,21 +127,22 @@ def find_segments(documents: DataFrame, width: int) -> DataFrame:
                 if held < BYTES_AT_ONCE and i < batch.num_rows:
                     continue
                 if found := segments_of(texts, width):
-                    text_of, low, high, key, content = zip(*found, strict=True)
+                    text_of, low, high, anchor, key, content = zip(*found, strict=True)
                     yield pa.RecordBatch.from_arrays(
                         [
                             pa.array([ids[t] for t in text_of], pa.int64()),
                             pa.array(low, pa.int32()),
                             pa.array(high, pa.int32()),
+                            pa.array(anchor, pa.int32()),
                             _signed(key),
                             _signed(content),
                         ],
-                        ["doc_id", "low", "high", "key", "content"],
+                        ["doc_id", "low", "high", "anchor", "key", "content"],
                     )
                 ids, texts, held = [], [], 0
 
     return documents.select("doc_id", "text").mapInArrow(
-        find, "doc_id LONG, low INT, high INT, key LONG, content LONG"
+        find, "doc_id LONG, low INT, high INT, anchor INT, key LONG, content LONG"
     )
 
 
@@ -203,64 +205,106 @@ def _compare_in_shards(segments: DataFrame, width: int) -> DataFrame:
     return segments.repartition("key").sortWithinPartitions("key").mapInArrow(compare, SPAN)
 
 
+def _decide_by_content(segments: DataFrame, tables: JobTables, name: str, width: int) -> tuple[DataFrame, DataFrame]:
+    """Decide segments by their keys and contents alone, as far as that goes.
+
+    ``segments`` has doc_id, low, high, anchor, key, content and n, how often it
+    occurs; those with n above 1 are known to repeat and only serve to compare.
+    Returns repeated spans, and the open segments: of every key with different
+    segments one of each, with the number of ``different`` ones.
+    """
+    again = segments.groupBy("key").agg(F.sum("n").alias("total")).where("total > 1").select("key")
+    shared = tables.write(segments.join(again, "key"), f"{name}-shared")
+    contents = tables.write(
+        shared.groupBy("key", "content").agg(
+            F.sum("n").alias("n"), F.min(F.struct("doc_id", "low", "high", "anchor")).alias("one")
+        ),
+        f"{name}-contents",
+    )
+    repeated = (
+        shared.where("n = 1")
+        .join(contents.where("n > 1").select("key", "content"), ["key", "content"])
+        .select("doc_id", F.col("low").alias("start"), (F.col("high") + width).alias("stop"))
+    )
+    repeated = tables.write(repeated, f"{name}-repeated")
+    tables.drop(f"{name}-shared")
+    open_keys = contents.groupBy("key").agg(F.count("*").alias("different"), F.min("n").alias("least"))
+    return repeated, contents.join(open_keys.where("least = 1 and different > 1"), "key").select("key", "n", "one.*", "different")
+
+
 def _count_windows(segments: DataFrame, tables: JobTables, width: int) -> DataFrame:
-    """Repeated spans of ``segments`` by counting the hashes of all their windows."""
+    """Repeated spans of ``segments`` (doc_id, low, anchor, n, bytes) of crowded keys."""
+
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            out = []
+            for row in batch.to_pylist():
+                view, anchor = memoryview(row["bytes"]), row["anchor"] - row["low"]
+                last = len(view) - width
+                # Parts end where the distance to the anchor is a multiple of their size.
+                for stop in range(anchor % PART_WINDOWS, last + PART_WINDOWS, PART_WINDOWS):
+                    start, low, high = stop - PART_WINDOWS + 1, max(0, stop - PART_WINDOWS + 1), min(last, stop)
+                    if low <= high:
+                        key = xxhash.xxh3_64_intdigest(view[stop : start + width], anchor - stop)
+                        content = xxhash.xxh3_64_intdigest(view[low : high + width], anchor - low)
+                        out.append((row["doc_id"], row["low"] + low, row["low"] + high, row["low"], key, content, row["n"]))
+            if out:
+                doc_id, low, high, segment, key, content, n = zip(*out, strict=True)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(doc_id, pa.int64()), *(pa.array(x, pa.int32()) for x in (low, high, segment)), _signed(key), _signed(content), pa.array(n, pa.int64())],
+                    ["doc_id", "low", "high", "anchor", "key", "content", "n"],
+                )
 
     def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for row in batch.to_pylist():
-                view = memoryview(row["bytes"])
-                count = len(view) - width + 1
-                hashes = np.frombuffer(
-                    b"".join(xxhash.xxh3_128_digest(view[i : i + width]) for i in range(count)), dtype=np.int64
-                ).reshape(-1, 2)
+                view, starts = memoryview(row["bytes"]), range(row["first"], row["last"] + 1)
+                digests = b"".join(xxhash.xxh3_128_digest(view[i - row["low"] : i - row["low"] + width]) for i in starts)
+                hashes = np.frombuffer(digests, dtype=np.int64).reshape(-1, 2)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.array(hashes[:, 0]),
                         pa.array(hashes[:, 1]),
-                        pa.array([row["doc_id"]] * count, pa.int64()),
-                        pa.array(np.arange(row["low"], row["low"] + count), pa.int32()),
-                        pa.array([row["n"]] * count, pa.int64()),
+                        pa.array([row["doc_id"]] * len(starts), pa.int64()),
+                        pa.array(starts, pa.int32()),
+                        pa.array([row["n"]] * len(starts), pa.int64()),
                     ],
                     ["hash", "hash2", "doc_id", "start", "n"],
                 )
 
-    found = tables.write(
-        segments.mapInArrow(windows, "hash LONG, hash2 LONG, doc_id LONG, start INT, n LONG"), "windows"
+    # A part's "anchor" is the start of its segment, where its bytes are found again.
+    parts = tables.write(
+        segments.mapInArrow(cut, "doc_id LONG, low INT, high INT, anchor INT, key LONG, content LONG, n LONG"), "parts"
     )
-    repeated = found.groupBy("hash", "hash2").agg(F.sum("n").alias("total")).where("total > 1").drop("total")
-    return (
-        found.where("n = 1")
-        .join(repeated, ["hash", "hash2"])
-        .select("doc_id", "start", (F.col("start") + width).alias("stop"))
+    repeated, undecided = _decide_by_content(parts, tables, "parts", width)
+    undecided = undecided.select(
+        "doc_id", F.col("anchor").alias("low"), F.col("low").alias("first"), F.col("high").alias("last"), "n"
+    )
+    found = tables.write(
+        undecided.join(segments.select("doc_id", "low", "bytes"), ["doc_id", "low"]).mapInArrow(
+            windows, "hash LONG, hash2 LONG, doc_id LONG, start INT, n LONG"
+        ),
+        "windows",
     )
+    again = found.groupBy("hash", "hash2").agg(F.sum("n").alias("total")).where("total > 1").drop("total")
+    single = found.where("n = 1").join(again, ["hash", "hash2"])
+    return repeated.union(single.select("doc_id", "start", (F.col("start") + width).alias("stop")))
 
 
 def find_repeats(documents: DataFrame, tables: JobTables, width: int = WIDTH) -> DataFrame:
     """Spans (doc_id, start, stop) of bytes that repeated windows cover; they may overlap."""
     texts = documents.select("doc_id", text_or_empty().alias("text"))
-    segments = tables.write(find_segments(texts, width), "segments")
-    again = segments.groupBy("key").count().where("count > 1").select("key")
-    shared = tables.write(segments.join(again, "key"), "shared")
+    segments = tables.write(find_segments(texts, width), "segments").withColumn("n", F.lit(1).cast("long"))
+    repeated, undecided = _decide_by_content(segments, tables, "segments", width)
     tables.drop("segments")
-    whole = tables.write(
-        shared.groupBy("key", "content").agg(
-            F.count("*").alias("n"), F.min(F.struct("doc_id", "low", "high")).alias("one")
-        ),
-        "contents",
-    )
-    repeated = shared.join(whole.where("n > 1").select("key", "content"), ["key", "content"]).select(
-        "doc_id", F.col("low").alias("start"), (F.col("high") + width).alias("stop")
+    wanted = undecided.groupBy("doc_id").agg(
+        F.collect_list(
+            F.struct("key", "n", "low", "high", "anchor", (F.col("different") > SEGMENTS_PER_KEY).alias("crowded"))
+        ).alias("wanted")
     )
-    repeated = tables.write(repeated, "repeated-whole")
-    tables.drop("shared")
-    # Keys with a segment that is still open, and all different segments of theirs.
-    open_keys = whole.groupBy("key").agg(F.count("*").alias("different"), F.min("n").alias("least")).where("least = 1")
-    wanted = (
-        whole.join(open_keys, "key")
-        .select("key", "n", "one.*", (F.col("different") > SEGMENTS_PER_KEY).alias("crowded"))
-        .groupBy("doc_id")
-        .agg(F.collect_list(F.struct("key", "n", "low", "high", "crowded")).alias("wanted"))
+    schema = pa.schema(
+        [("key", pa.int64()), ("doc_id", pa.int64()), ("low", pa.int32()), ("anchor", pa.int32())]
+        + [("n", pa.int64()), ("crowded", pa.bool_()), ("bytes", pa.binary())]
     )
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -269,19 +313,12 @@ def find_repeats(documents: DataFrame, tables: JobTables, width: int = WIDTH) ->
                 batch["doc_id"].to_pylist(), batch["text"].cast(pa.binary()), batch["wanted"], strict=True
             ):
                 data = text.as_py()
-                rows = [
-                    {"doc_id": doc_id, "key": w["key"], "n": w["n"], "low": w["low"], "crowded": w["crowded"]}
-                    | {"bytes": data[w["low"] : w["high"] + width]}
-                    for w in wanted.as_py()
-                ]
+                rows = [w | {"doc_id": doc_id, "bytes": data[w["low"] : w["high"] + width]} for w in wanted.as_py()]
                 yield pa.RecordBatch.from_pylist(rows, schema=schema)
 
-    schema = pa.schema(
-        [("key", pa.int64()), ("doc_id", pa.int64()), ("low", pa.int32()), ("n", pa.int64()), ("crowded", pa.bool_()), ("bytes", pa.binary())]
-    )
     opened = tables.write(
         texts.join(wanted, "doc_id").mapInArrow(
-            cut, "key LONG, doc_id LONG, low INT, n LONG, crowded BOOLEAN, bytes BINARY"
+            cut, "key LONG, doc_id LONG, low INT, anchor INT, n LONG, crowded BOOLEAN, bytes BINARY"
         ),
         "opened",
     )
