@@ -8,7 +8,10 @@ Blocks. Documents of similar size cut the range of shingle hashes into the same
 m slices. Linked documents differ in at most D shingles, so with m > D slices at
 least m - D of them are equal. Every document emits a key per slice; documents
 that share a key may be linked, those that share none cannot be. The connected
-groups of that relation are the blocks, and no link leaves a block.
+groups of that relation are the blocks, and no link leaves a block. Shingles that
+one document in a thousand has, such as those of licence lines, are left out of
+the slices: that takes nothing from the guarantee, since two sets without them
+differ in no more shingles than before, and keeps blocks small.
 
 Trees. Within a block, documents are sorted by size and packed into nodes. A
 node holds the range of its documents' sizes and a bitmap, the OR of their
@@ -46,6 +49,9 @@ NODE_DOCUMENTS = 64
 BITMAP_BITS = 2048
 BYTES_AT_ONCE = 2_000_000
 CLASS_STEP = 1.5
+COMMON_SHARE = 0.001
+COMMON_LEAST = 50
+SHINGLES_AT_ONCE = 4_000_000
 
 WORD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 BYTE_FACTOR = 0xD6E8FEB86659FD93
@@ -123,15 +129,19 @@ def size_classes(size: int, percent: int) -> list[tuple[int, int, int]]:
     return found
 
 
-def slice_keys(shingles: np.ndarray, percent: int = PERCENT) -> np.ndarray:
-    """Keys of a set's slices in all its classes."""
-    keys = []
+def slice_keys(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
+    """Keys of a set's slices in all its classes, without the ``common`` shingles."""
+    keys, size = [], len(shingles)
+    if len(common):
+        at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
+        shingles = shingles[common[at] != shingles]
     values = mixed(shingles + np.uint64(1))
-    for number, slices, spare in size_classes(len(shingles), percent):
+    for number, slices, spare in size_classes(size, percent):
         part = ((shingles >> np.uint64(32)) * np.uint64(slices)) >> np.uint64(32)
-        starts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1])))
+        starts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1]))[: len(part)])
         place = part[starts] + np.uint64(number << 40)
-        keys.append(mixed(np.add.reduceat(values, starts) ^ mixed(place)))
+        if len(starts):
+            keys.append(mixed(np.add.reduceat(values, starts) ^ mixed(place)))
         if slices - len(starts) > spare:
             missing = np.setdiff1d(np.arange(slices, dtype=np.uint64), part) + np.uint64(number << 40)
             keys.append(mixed(~mixed(missing)))
@@ -151,15 +161,63 @@ def _in_portions(batch: pa.RecordBatch, column: str) -> Iterator[tuple[int, list
         yield first, texts
 
 
+def common_shingles(documents: DataFrame, words: int) -> np.ndarray:
+    """Shingles that at least one document in a thousand has, and fifty in all.
+
+    Every document is counted. Each task reports what is that common among its
+    own documents, so no common shingle is missed, and there are at most a
+    thousand times as many as an average document has.
+    """
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[np.ndarray] = []
+        size = 0
+
+        def report() -> pa.RecordBatch:
+            shingle, times = np.unique(np.concatenate(held), return_counts=True)
+            often = times >= max(2, COMMON_SHARE * len(held))
+            n = np.zeros(often.sum() + 1, dtype=np.int64)
+            n[0] = len(held)
+            n[1:] = times[often]
+            # The first row, without a shingle, has the number of documents.
+            names = pa.array([None, *shingle[often].view(np.int64).tolist()], pa.int64())
+            return pa.RecordBatch.from_arrays([names, pa.array(n)], ["shingle", "n"])
+
+        for batch in batches:
+            for _, texts in _in_portions(batch, "text"):
+                sets = shingle_sets(texts, words)
+                held += sets
+                size += sum(map(len, sets))
+                if size >= SHINGLES_AT_ONCE:
+                    yield report()
+                    held, size = [], 0
+        if held:
+            yield report()
+
+    counts = (
+        documents.select(text_or_empty().alias("text"))
+        .mapInArrow(count, "shingle LONG, n LONG")
+        .groupBy("shingle")
+        .agg(F.sum("n").alias("n"))
+    )
+    counts = counts.persist()
+    total = counts.where("shingle is null").select("n").first()
+    found = counts.where(F.col("n") >= max(COMMON_LEAST, COMMON_SHARE * total.n)).where("shingle is not null") if total else counts
+    common = np.array([r.shingle for r in found.select("shingle").collect()], dtype=np.int64)
+    counts.unpersist()
+    return np.sort(common.view(np.uint64))
+
+
 def describe_sets(documents: DataFrame, words: int, percent: int) -> DataFrame:
     """doc_id, n_shingles, two digests of the set, and its slice keys."""
+    common = documents.sparkSession.sparkContext.broadcast(common_shingles(documents, words))
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in _in_portions(batch, "text"):
                 sets = shingle_sets(texts, words)
                 digests = np.array([[s.sum(dtype=np.uint64), mixed(s).sum(dtype=np.uint64)] for s in sets]).view(np.int64)
-                keys = [slice_keys(s, percent).view(np.int64) for s in sets]
+                keys = [slice_keys(s, percent, common.value).view(np.int64) for s in sets]
                 offsets = np.concatenate(([0], np.cumsum([len(k) for k in keys]))).astype(np.int32)
                 yield pa.RecordBatch.from_arrays(
                     [

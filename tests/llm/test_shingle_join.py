@@ -69,9 +69,10 @@ def test_set_sizes(texts):
 
 
 @settings(max_examples=200, deadline=None)
-@given(st.integers(1, 300), st.integers(0, 40), st.integers(0, 40), st.integers(0, 10**6))
-def test_linked_sets_share_a_key(common, more_a, more_b, seed):
+@given(st.integers(1, 300), st.integers(0, 40), st.integers(0, 40), st.integers(0, 10**6), st.integers(0, 300))
+def test_linked_sets_share_a_key(common, more_a, more_b, seed, frequent):
     values = np.random.default_rng(seed).integers(0, 2**64, common + more_a + more_b, dtype=np.uint64)
     a, b = np.unique(values[: common + more_a]), np.unique(np.concatenate((values[:common], values[common + more_a :])))
     if _linked(set(a.tolist()), set(b.tolist())) and len(a) + len(b) > 2 * common:
-        assert len(np.intersect1d(slice_keys(a), slice_keys(b)))
+        left_out = np.sort(values[:frequent])
+        assert len(np.intersect1d(slice_keys(a, 85, left_out), slice_keys(b, 85, left_out)))
