@@ -70,18 +70,18 @@ class TextEncoder(dict):
     def __missing__(self, word: str) -> tuple[int, ...]:
         if not word or word[-1].isspace():
             raise _SpaceBehind
-        spaced = f" {word}".encode()
-        ids = self.lexicon.find(spaced) if self.lexicon else None
-        if ids is None:
-            plain = PLAIN_WORD.fullmatch(word)
-            if not plain:
-                ids = self.merge(f" {word}")
-            elif plain[2]:
-                if plain[2] not in self.marks:
-                    self.marks[plain[2]] = self.merge(plain[2])
-                ids = self[plain[1]] + self.marks[plain[2]]
-            else:
+        plain = PLAIN_WORD.fullmatch(word)
+        if plain and plain[2]:
+            if plain[2] not in self.marks:
+                self.marks[plain[2]] = self.merge(plain[2])
+            ids = self[plain[1]] + self.marks[plain[2]]
+        else:
+            spaced = f" {word}".encode()
+            ids = self.lexicon.find(spaced) if self.lexicon else None
+            if ids is None and plain:
                 ids = tuple(t.id for t in self.merge_pairs(spaced.decode("latin-1").translate(self.characters)))
+            elif ids is None:
+                ids = self.merge(f" {word}")
         self[word] = ids
         return ids
 

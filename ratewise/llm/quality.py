@@ -30,9 +30,9 @@ from ratewise.llm.tables import read_documents, read_table
 from ratewise.session import JobTables
 
 GRAM = 5
-PASSAGE = 4
+PASSAGE = 8
 BUCKET_BITS = 18
-PRIOR_COUNT = 10.0
+PRIOR_COUNT = 3.0
 LABELLED = 20_000
 GOOD_COUNTS_FOR = 5.0
 # How strongly weights outweigh chance in the draw.
