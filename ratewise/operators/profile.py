@@ -30,9 +30,8 @@ def row_count(rating_log: DataFrame) -> DataFrame:
 
 def distinct_count(column: str) -> Column:
     """Exact distinct count in which null counts as one value of its own."""
-    return (
-        F.count_distinct(F.col(column)) + F.max(F.col(column).isNull().cast("int"))
-    ).cast("bigint")
+    has_null = F.coalesce(F.max(F.col(column).isNull().cast("int")), F.lit(0))
+    return (F.count_distinct(F.col(column)) + has_null).cast("bigint")
 
 
 def distinct_counts(enriched: DataFrame, columns: dict[str, str]) -> DataFrame:
@@ -120,7 +119,8 @@ def histogram(values: DataFrame, column: str, bins: int, what: str) -> DataFrame
         return spark.createDataFrame([], schema)
     width, origin = histogram_layout(float(stats["lo"]), float(stats["hi"]), bins)
     x = F.col(column).cast("double")
-    raw = F.ceil((x - F.lit(origin)) / F.lit(width)) - 1
+    # Rounding must not move a value on an edge into the bin to its right.
+    raw = F.ceil((x - F.lit(origin)) / F.lit(width) - F.lit(1e-8)) - 1
     binned = F.least(F.greatest(raw, F.lit(0)), F.lit(bins - 1)).cast("int")
     counts = values.where(F.col(column).isNotNull()).groupBy(binned.alias("bin")).agg(
         F.count(F.lit(1)).alias("n_groups")

@@ -227,7 +227,7 @@ def _histogram_sql(values: str, bins: int) -> str:
 ), lay2 as (
   select what, width, width / 2 + floor((lo - width / 2) / width) * width as origin from lay
 ), binned as (
-  select v.what, least(greatest(cast(ceil((v.v - l.origin) / l.width) as bigint) - 1, 0), {bins - 1}) as bin
+  select v.what, least(greatest(cast(ceil((v.v - l.origin) / l.width - 1e-8) as bigint) - 1, 0), {bins - 1}) as bin
   from vals v join lay2 l on v.what = l.what
 ), counts as (
   select what, bin, count(*) as n from binned group by what, bin
