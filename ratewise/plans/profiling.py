@@ -3,13 +3,13 @@ and trend tables an analyst reads before modelling."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratewise.functions.time import review_month, review_year
 from ratewise.operators import effects, profile
 from ratewise.plans.common import RATED_CTE, RATED_ENRICHED_CTE
-from ratewise.plans.common import enrich, films, rated, rating_log
+from ratewise.plans.common import enrich, films, rated, rating_log, with_review_time
 from ratewise.session import materialize, new_folder
 
 ACTIVITY_KEYS = {"item": "item_id", "user": "user_id"}
@@ -125,6 +125,29 @@ def rating_by_review_month(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+def user_activity_trend(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ratings and mean rating per user and calendar month, beside the user's totals.
+
+    The totals are summed from the monthly rows, so ratings are shuffled once.
+    """
+    months = (
+        with_review_time(rated(spark, base_dir))
+        .groupBy("user_id", "review_year", "review_month")
+        .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
+    )
+    user = Window.partitionBy("user_id")
+    n_user = F.sum("n").over(user)
+    return months.select(
+        "user_id",
+        "review_year",
+        "review_month",
+        "n",
+        (F.col("total") / F.col("n")).alias("mean_rating"),
+        n_user.alias("n_user"),
+        (F.sum("total").over(user) / n_user).alias("mean_user"),
+    )
+
+
 def top_items(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
     """The k most rated films with title and mean rating."""
     return profile.top_items(rated(spark, base_dir), films(spark, base_dir), k)
@@ -281,6 +304,15 @@ select cast(year(day) as integer) as review_year, cast(month(day) as integer) as
   count(*) as n, avg(rating) as mean_rating
 from d group by 1, 2"""
 
+USER_ACTIVITY_TREND_SQL = f"""with {RATED_CTE}, d as (
+  select user_id, rating, cast(make_timestamp(ts * 1000000) as date) as day from rated
+), per_user as (
+  select user_id, count(*) as n_user, avg(rating) as mean_user from rated group by user_id
+)
+select user_id, cast(year(day) as integer) as review_year, cast(month(day) as integer) as review_month,
+  count(*) as n, avg(rating) as mean_rating, any_value(n_user) as n_user, any_value(mean_user) as mean_user
+from d join per_user using (user_id) group by 1, 2, 3"""
+
 TOP_ITEMS_SQL = f"""with {RATED_ENRICHED_CTE}, per_item as (
   select item_id, count(*) as n, avg(rating) as mean_rating, any_value(title) as title
   from rated_enriched group by item_id
