@@ -21,6 +21,10 @@ DEFAULT_CONF = {
 }
 
 
+# Rows of a few numbers each that one file of an intermediate table should hold.
+ROWS_PER_FILE = 200_000
+
+
 def build_session(
     master: str | None = None,
     app_name: str = "ratewise",
@@ -103,6 +107,15 @@ def remove_folder(spark: SparkSession, path: str) -> None:
     target.getFileSystem(spark._jsc.hadoopConfiguration()).delete(target, True)
 
 
+def in_files_of(df: DataFrame, rows: int) -> DataFrame:
+    """``df``, which has about ``rows`` rows, in as many partitions as they fill.
+
+    A small table written from a large shuffle would otherwise be hundreds of
+    nearly empty files, each with its own task to write and to read.
+    """
+    return df.coalesce(max(1, -(-rows // ROWS_PER_FILE)))
+
+
 class JobTables:
     """The intermediate tables of one job, in a folder of their own.
 
@@ -126,9 +139,13 @@ class JobTables:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}"
 
-    def write(self, df: DataFrame, name: str) -> DataFrame:
-        """Write ``df`` as the job's table ``name`` and read it back."""
-        return write_table(df, self.path(name))
+    def write(self, df: DataFrame, name: str, rows: int | None = None) -> DataFrame:
+        """Write ``df`` as the job's table ``name`` and read it back.
+
+        ``rows``, where known, is about how many narrow rows it has, and sets
+        the number of files.
+        """
+        return write_table(df if rows is None else in_files_of(df, rows), self.path(name))
 
     def drop(self, name: str) -> None:
         """Remove a table that no later step reads, to free its disk early."""
