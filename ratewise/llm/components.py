@@ -18,8 +18,9 @@ def connected_components(links: DataFrame, tables: JobTables, name: str) -> Data
     """
     both = links.select("a", "b").union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
     both = tables.write(both.where("a != b").distinct(), f"{name}-links")
+    size = both.count()
     labels = tables.write(
-        both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component")), f"{name}-0"
+        both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("b"), F.first("a")).alias("component")), f"{name}-0", size
     )
     step = 0
     while True:
@@ -33,10 +34,13 @@ def connected_components(links: DataFrame, tables: JobTables, name: str) -> Data
                 "node", F.least("component", "near").alias("component"), F.col("component").alias("before")
             ),
             f"{name}-hooked-{step}",
+            size,
         )
         further = hooked.select(F.col("node").alias("component"), F.col("component").alias("next"))
         labels = tables.write(
-            hooked.join(further, "component").select("node", F.col("next").alias("component"), "before"), f"{name}-{step + 1}"
+            hooked.join(further, "component").select("node", F.col("next").alias("component"), "before"),
+            f"{name}-{step + 1}",
+            size,
         )
         tables.drop(f"{name}-{step}")
         tables.drop(f"{name}-hooked-{step}")

@@ -23,6 +23,7 @@ row each time; an empty table gives an empty result; other columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import partial
 from itertools import groupby
 
 import numpy as np
@@ -38,6 +39,8 @@ THRESHOLD = 0.95
 NEIGHBOURS = 8
 GROUP = 48
 BLOCK = 128
+# Vectors that one task compares, group by group.
+TASK_VECTORS = 20_000
 PLANE_SETS = 4
 # A round that changes fewer than this share of all list entries is the last.
 FEW_CHANGES = 0.02
@@ -74,8 +77,11 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.where("vec_id is not null").select("vec_id", "embedding").mapInArrow(convert, "vec_id LONG, vector BINARY")
 
 
-def _by_group(rows: DataFrame, work: Callable[[list[dict]], Iterator[tuple]], schema: str) -> DataFrame:
-    """Apply ``work`` to the rows of each value of the column ``meeting``."""
+def _by_group(rows: DataFrame, work: Callable[[list[dict]], Iterator[tuple]], schema: str, size: int) -> DataFrame:
+    """Apply ``work`` to the rows of each value of the column ``meeting``.
+
+    ``size`` is about how many rows there are; it sets the number of tasks.
+    """
     arrow = {"LONG": pa.int64(), "DOUBLE": pa.float64(), "BOOLEAN": pa.bool_()}
     fields = [field.split() for field in schema.split(", ")]
 
@@ -96,11 +102,12 @@ def _by_group(rows: DataFrame, work: Callable[[list[dict]], Iterator[tuple]], sc
             [pa.array(c, arrow[kind]) for c, (_, kind) in zip(columns, fields, strict=True)], [name for name, _ in fields]
         )
 
-    return rows.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(run, schema)
+    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-size // TASK_VECTORS))
+    return rows.repartition("meeting").coalesce(tasks).sortWithinPartitions("meeting").mapInArrow(run, schema)
 
 
-def _compare(members: list[dict]) -> Iterator[tuple]:
-    """Pairs nearer than the lists hold, and who is linked in the group.
+def _compare(members: list[dict], neighbours: int) -> Iterator[tuple]:
+    """The nearest pairs, if nearer than the lists hold, and who is linked in the group.
 
     A link row joins a vector to the first one that it reaches by links.
     """
@@ -109,6 +116,9 @@ def _compare(members: list[dict]) -> Iterator[tuple]:
     cosine = unit @ unit.T
     np.fill_diagonal(cosine, -2)
     nearer = cosine > np.array([m["farthest"] for m in members])[:, None]
+    if len(ids) > neighbours:
+        # A list has room for so many, whatever else the group holds.
+        nearer &= cosine >= np.partition(cosine, -neighbours, axis=1)[:, -neighbours, None]
     for i, j in zip(*map(np.ndarray.tolist, np.nonzero(nearer)), strict=True):
         if ids[i] != ids[j]:
             yield ids[i], ids[j], float(cosine[i, j]), False
@@ -154,18 +164,22 @@ def _same_sides(vectors: DataFrame, seed: int) -> DataFrame:
 
 def search_links(vectors: DataFrame, tables: JobTables, neighbours: int, seed: int) -> DataFrame:
     """Links (a, b) between vectors of one connected group, found by neighbour descent."""
-    name = f"search-{seed}"
+    name, count = f"search-{seed}", vectors.count()
+    compare = partial(_compare, neighbours=neighbours)
     nothing = F.lit(-1.0).alias("farthest")
     groups = _in_parts(_same_sides(vectors, seed), "side").join(vectors, "vec_id").select("*", nothing)
-    found = tables.write(_by_group(groups, _compare, PAIRS), f"{name}-0")
+    found = tables.write(_by_group(groups, compare, PAIRS, count * PLANE_SETS), f"{name}-0")
     links = found.where("linked").select(F.col("vec_id").alias("a"), F.col("other").alias("b"))
     nearest = Window.partitionBy("vec_id").orderBy(F.desc("cosine"), "other")
 
     def best(pairs: DataFrame) -> DataFrame:
-        ranked = pairs.select("vec_id", "other", "cosine").distinct().withColumn("place", F.row_number().over(nearest))
+        # One shuffle by vector serves both the distinct pairs and their order.
+        ranked = pairs.select("vec_id", "other", "cosine").repartition("vec_id").distinct()
+        ranked = ranked.withColumn("place", F.row_number().over(nearest))
         return ranked.where(F.col("place") <= neighbours).drop("place")
 
-    lists = tables.write(best(found.where("not linked").withColumn("cosine", F.round("cosine", 12))), f"{name}-lists-0")
+    first = best(found.where("not linked").withColumn("cosine", F.round("cosine", 12)))
+    lists = tables.write(first, f"{name}-lists-0", count * neighbours)
     entries = lists.count()
     for step in range(1, MOST_ROUNDS + 1):
         farthest = lists.groupBy("vec_id").agg(
@@ -175,10 +189,11 @@ def search_links(vectors: DataFrame, tables: JobTables, neighbours: int, seed: i
         around = around.union(lists.select(F.col("other").alias("centre"), "vec_id"))
         around = around.union(lists.select(F.col("vec_id").alias("centre"), "vec_id")).distinct()
         members = _in_parts(around, "centre").join(vectors.join(farthest, "vec_id"), "vec_id")
-        found = tables.write(_by_group(members, _compare, PAIRS), f"{name}-{step}")
+        found = tables.write(_by_group(members, compare, PAIRS, 2 * entries + count), f"{name}-{step}")
         links = links.union(found.where("linked").select(F.col("vec_id").alias("a"), F.col("other").alias("b")))
         newer = found.where("not linked").withColumn("cosine", F.round("cosine", 12))
-        updated = tables.write(best(lists.union(newer.select(*lists.columns))), f"{name}-lists-{step}")
+        updated = best(lists.union(newer.select(*lists.columns)))
+        updated = tables.write(updated, f"{name}-lists-{step}", count * neighbours)
         changed = updated.join(lists, ["vec_id", "other"], "left_anti").count()
         lists = updated
         if changed <= FEW_CHANGES * entries:
@@ -234,14 +249,15 @@ def _count_links(grouped: DataFrame, tables: JobTables) -> DataFrame:
             linked &= block[:, None] != block
         yield from zip([m["vec_id"] for m in members], (linked @ np.array([m["copies"] for m in members])).tolist(), strict=True)
 
-    return _by_group(met, count, "vec_id LONG, n LONG").groupBy("vec_id").agg(F.sum("n").alias("n_links"))
+    rows = sizes.where("size > 1").agg(F.coalesce(F.sum(F.col("size") * F.col("blocks")), F.lit(0))).first()[0]
+    return _by_group(met, count, "vec_id LONG, n LONG", rows).groupBy("vec_id").agg(F.sum("n").alias("n_links"))
 
 
 def link_vectors(vectors: DataFrame, tables: JobTables) -> DataFrame:
     """vec_id, n_links, component_id and kept of every row of ``vectors`` (vec_id, embedding)."""
     usable = tables.write(usable_vectors(vectors), "usable")
     copies = tables.write(
-        usable.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "copies"
+        usable.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "copies", usable.count()
     )
     distinct = copies.select("vec_id", "vector")
     links = None
