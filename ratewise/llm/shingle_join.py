@@ -39,7 +39,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratewise.llm.components import connected_components
+from ratewise.llm.components import connected_components, fewer_links
 from ratewise.llm.tables import read_documents, text_or_empty
 from ratewise.session import JobTables
 
@@ -416,14 +416,12 @@ def link_documents(
         "rows",
     )
     by_key = Window.partitionBy("key").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    shared = (
-        known.select("doc_id", F.explode("keys").alias("key"))
-        .select("doc_id", F.first("doc_id").over(by_key).alias("head"))
-        .where("head != doc_id")
-        .distinct()
+    shared = known.select("doc_id", F.explode("keys").alias("key")).select(
+        F.col("doc_id").alias("a"), F.first("doc_id").over(by_key).alias("b")
     )
     may_link = (
-        tables.write(shared, "shared")
+        tables.write(fewer_links(shared), "shared")
+        .select(F.col("a").alias("doc_id"), F.col("b").alias("head"))
         .join(rows.select("doc_id", F.col("first_id").alias("a")), "doc_id")
         .join(rows.select(F.col("doc_id").alias("head"), F.col("first_id").alias("b")), "head")
     )

@@ -263,7 +263,8 @@ def link_vectors(vectors: DataFrame, tables: JobTables) -> DataFrame:
     links = None
     for audit in range(MOST_AUDITS):
         more = search_links(distinct, tables, NEIGHBOURS << audit, audit)
-        links = more if links is None else links.union(more)
+        # The groups found so far stand for all links that made them.
+        links = more if links is None else more.union(groups.select("vec_id", "component"))
         groups = connected_components(links, tables, f"groups-{audit}").withColumnRenamed("node", "vec_id")
         grouped = tables.write(
             copies.join(groups, "vec_id", "left").withColumn("component", F.coalesce("component", "vec_id")), f"grouped-{audit}"
