@@ -133,10 +133,13 @@ def _compare(members: list[dict], neighbours: int) -> Iterator[tuple]:
                 yield ids[i], ids[first], 1.0, True
 
 
-def _in_parts(members: DataFrame, key: str) -> DataFrame:
-    """``members`` with the column meeting: groups of one key, large ones dealt by hash."""
+def _in_parts(members: DataFrame, key: str, deal: str) -> DataFrame:
+    """``members`` with the column meeting: groups of one key, large ones dealt by hash.
+
+    Each key and each ``deal`` splits anew, so vectors kept apart once can meet elsewhere.
+    """
     sizes = members.groupBy(key).agg(F.ceil(F.count("*") / GROUP).alias("parts"))
-    part = F.pmod(F.xxhash64("vec_id"), "parts")
+    part = F.pmod(F.xxhash64(F.lit(deal), key, "vec_id"), "parts")
     return members.join(sizes, key).select("vec_id", F.xxhash64(key, part).alias("meeting"))
 
 
@@ -167,7 +170,7 @@ def search_links(vectors: DataFrame, tables: JobTables, neighbours: int, seed: i
     name, count = f"search-{seed}", vectors.count()
     compare = partial(_compare, neighbours=neighbours)
     nothing = F.lit(-1.0).alias("farthest")
-    groups = _in_parts(_same_sides(vectors, seed), "side").join(vectors, "vec_id").select("*", nothing)
+    groups = _in_parts(_same_sides(vectors, seed), "side", name).join(vectors, "vec_id").select("*", nothing)
     found = tables.write(_by_group(groups, compare, PAIRS, count * PLANE_SETS), f"{name}-0")
     links = found.where("linked").select(F.col("vec_id").alias("a"), F.col("other").alias("b"))
     nearest = Window.partitionBy("vec_id").orderBy(F.desc("cosine"), "other")
@@ -188,7 +191,7 @@ def search_links(vectors: DataFrame, tables: JobTables, neighbours: int, seed: i
         around = lists.select(F.col("vec_id").alias("centre"), F.col("other").alias("vec_id"))
         around = around.union(lists.select(F.col("other").alias("centre"), "vec_id"))
         around = around.union(lists.select(F.col("vec_id").alias("centre"), "vec_id")).distinct()
-        members = _in_parts(around, "centre").join(vectors.join(farthest, "vec_id"), "vec_id")
+        members = _in_parts(around, "centre", f"{name}-{step}").join(vectors.join(farthest, "vec_id"), "vec_id")
         found = tables.write(_by_group(members, compare, PAIRS, 2 * entries + count), f"{name}-{step}")
         links = links.union(found.where("linked").select(F.col("vec_id").alias("a"), F.col("other").alias("b")))
         newer = found.where("not linked").withColumn("cosine", F.round("cosine", 12))

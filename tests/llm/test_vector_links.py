@@ -3,6 +3,7 @@
 import numpy as np
 import pytest
 
+from ratewise.llm import vector_links
 from ratewise.llm.vector_links import vector_components
 
 
@@ -49,3 +50,13 @@ def test_tiny_tables(spark, tmp_path, rows):
     spark.createDataFrame(rows, "vec_id long, embedding array<float>").write.parquet(str(tmp_path / "embeddings.parquet"))
     got = sorted(tuple(r) for r in vector_components(spark, str(tmp_path)).collect())
     assert got == ([(1, 1, 1, True), (2, 1, 1, False)] if len(rows) == 2 else [(i, 0, i, True) for i, _ in rows])
+
+
+def test_vectors_kept_apart_once_meet_elsewhere(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "GROUP", 10)
+    members = spark.range(20).selectExpr("id as vec_id", "explode(sequence(1, 16)) as side")
+    parts = {}
+    for row in vector_links._in_parts(members, "side", "first").collect():
+        parts.setdefault(row.meeting, set()).add(row.vec_id)
+    assert len(parts) == 32
+    assert {(a, b) for part in parts.values() for a in part for b in part} == {(a, b) for a in range(20) for b in range(20)}
