@@ -11,8 +11,10 @@ has room for them. A list that only holds links is saturated: there may be more.
 It is enlarged to its whole neighbourhood, the connected group of links, within
 which all vectors are compared in blocks that give counts, not pairs.
 
-A sample of vectors is compared with all others to audit the groups. Where links
-are missing, the search goes on with longer lists and new planes.
+Vectors drawn by hash are compared with all others to audit the groups, until enough
+are seen that have a few links. Missing links found so are added. Where there are too
+many of them, the search goes on with longer lists and new planes, and the last audit
+compares all vectors. So the links of a table that has hardly any are complete.
 
 Defined results: null, empty and zero vectors and those with null or non-finite
 components link with nothing; shorter vectors count as padded with zeros; equal
@@ -31,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratewise.llm.components import connected_components
+from ratewise.llm.components import connected_components, stars
 from ratewise.llm.tables import read_table
 from ratewise.session import JobTables
 
@@ -45,7 +47,11 @@ PLANE_SETS = 4
 # A round that changes fewer than this share of all list entries is the last.
 FEW_CHANGES = 0.02
 MOST_ROUNDS = 4
+# An audit goes on until it has seen so many vectors with at most ``GROUP`` links.
 AUDITED = 256
+# Bytes of the vectors that are compared with all others in one pass.
+DRAWN_BYTES = 16_000_000
+COSINES_AT_ONCE = 4_000_000
 RECALL = 0.999
 MOST_AUDITS = 4
 
@@ -204,28 +210,65 @@ def search_links(vectors: DataFrame, tables: JobTables, neighbours: int, seed: i
     return links
 
 
-def recall_of(grouped: DataFrame, seed: int) -> float:
-    """Share of the links of up to ``AUDITED`` vectors that lie within one group.
+def _compare_drawn(grouped: DataFrame, drawn: list) -> DataFrame:
+    """How many links each drawn vector has, and those that leave its group.
 
-    The sample is compared with all vectors of ``grouped`` (vec_id, vector, component).
+    Rows (a, links, held) count links of the drawn vector at place a, and how many of
+    them lie within its group; rows (a, b) connect what missing links connect.
     """
-    sample = grouped.orderBy(F.xxhash64(F.lit(seed), "vec_id")).limit(AUDITED).collect()
-    if not sample:
-        return 1.0
-    asked, groups = _unit([r.vector for r in sample]), np.array([r.component for r in sample])
+    unit = _unit([r.vector for r in drawn])
+    ids, groups = np.array([r.vec_id for r in drawn]), np.array([r.component for r in drawn])
+    step = max(1, COSINES_AT_ONCE // len(drawn))
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        all_links = held = 0
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        links, held = np.zeros((2, len(ids)), dtype=np.int64)
         for batch in batches:
-            if batch.num_rows:
-                linked = _unit(batch["vector"].to_pylist()) @ asked.T >= THRESHOLD
-                all_links += int(linked.sum())
-                held += int((linked & (batch["component"].to_numpy()[:, None] == groups)).sum())
-        yield pa.RecordBatch.from_pydict({"links": [all_links], "held": [held]})
-
-    links, held = grouped.mapInArrow(count, "links LONG, held LONG").agg(F.sum("links"), F.sum("held")).first()
-    # Every vector is linked to itself; only the other links can be missed.
-    return (held - len(sample)) / (links - len(sample)) if links > len(sample) else 1.0
+            for rows in (batch.slice(first, step) for first in range(0, batch.num_rows, step)):
+                one, other = np.nonzero(_unit(rows["vector"].to_pylist()) @ unit.T >= THRESHOLD)
+                vec_id, component = rows["vec_id"].to_numpy()[one], rows["component"].to_numpy()[one]
+                within, apart = component == groups[other], vec_id != ids[other]
+                links += np.bincount(other[apart], minlength=len(ids))
+                held += np.bincount(other[apart & within], minlength=len(ids))
+                if not within.all():
+                    yield pack(*stars(vec_id[~within], ids[other[~within]]))
+        seen = np.flatnonzero(links)
+        yield pack(seen, None, links[seen], held[seen])
+
+    def pack(*columns: np.ndarray | None) -> pa.RecordBatch:
+        size = len(columns[0])
+        filled = [pa.nulls(size, pa.int64()) if c is None else pa.array(c, pa.int64()) for c in (*columns, None, None)[:4]]
+        return pa.RecordBatch.from_arrays(filled, ["a", "b", "links", "held"])
+
+    return grouped.mapInArrow(compare, "a LONG, b LONG, links LONG, held LONG")
+
+
+def audit_groups(grouped: DataFrame, tables: JobTables, seed: int, complete: bool = False) -> tuple[bool, DataFrame | None]:
+    """Whether the groups of ``grouped`` (vec_id, vector, component) hold, and missing links.
+
+    The recall is the mean over vectors of the share of their links that lie within
+    their group. Vectors with few links and those with many are judged apart, so
+    that large groups do not hide what small ones lack. When all vectors have been
+    drawn, as ``complete`` asks, the groups hold once the missing links are added.
+    """
+    count = grouped.count()
+    if not count:
+        return True, None
+    most = max(AUDITED, DRAWN_BYTES // len(grouped.first().vector))
+    place = F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.lit(1 << 30)) / (1 << 30)
+    few: list[float] = []
+    many: list[float] = []
+    missing, start, size = None, 0.0, most if complete else AUDITED
+    while start < 1 and (complete or len(few) < AUDITED):
+        end = start + size / count
+        drawn = grouped.where((place >= start) & (place < end)).collect()
+        if drawn:
+            found = tables.write(_compare_drawn(grouped, drawn), f"audit-{seed}-{start}")
+            for row in found.where("b is null").groupBy("a").agg(F.sum("links").alias("links"), F.sum("held").alias("held")).collect():
+                (few if row.links <= GROUP else many).append(row.held / row.links)
+            more = found.where("b is not null").select("a", "b")
+            missing = more if missing is None else missing.union(more)
+        start, size = end, min(8 * size, most)
+    return start >= 1 or all(np.mean(shares) >= RECALL for shares in (few, many) if shares), missing
 
 
 def _count_links(grouped: DataFrame, tables: JobTables) -> DataFrame:
@@ -263,16 +306,25 @@ def link_vectors(vectors: DataFrame, tables: JobTables) -> DataFrame:
         usable.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "copies", usable.count()
     )
     distinct = copies.select("vec_id", "vector")
+
+    def group(links: DataFrame, name: str) -> DataFrame:
+        groups = connected_components(links, tables, f"groups-{name}").withColumnRenamed("node", "vec_id")
+        return tables.write(
+            copies.join(groups, "vec_id", "left").withColumn("component", F.coalesce("component", "vec_id")), f"grouped-{name}"
+        )
+
     links = None
     for audit in range(MOST_AUDITS):
         more = search_links(distinct, tables, NEIGHBOURS << audit, audit)
         links = more if links is None else links.union(more)
-        groups = connected_components(links, tables, f"groups-{audit}").withColumnRenamed("node", "vec_id")
-        grouped = tables.write(
-            copies.join(groups, "vec_id", "left").withColumn("component", F.coalesce("component", "vec_id")), f"grouped-{audit}"
-        )
-        if recall_of(grouped.select("vec_id", "vector", "component"), audit) >= RECALL:
+        grouped = group(links, str(audit))
+        hold, missing = audit_groups(grouped.select("vec_id", "vector", "component"), tables, audit, audit == MOST_AUDITS - 1)
+        if missing is not None:
+            links = links.union(missing)
+        if hold:
             break
+    if missing is not None and missing.limit(1).count():
+        grouped = group(links, "all")
     counted = _count_links(grouped, tables)
     firsts = tables.write(
         grouped.join(counted, "vec_id", "left").select(

@@ -60,3 +60,15 @@ def test_vectors_kept_apart_once_meet_elsewhere(spark, monkeypatch):
         parts.setdefault(row.meeting, set()).add(row.vec_id)
     assert len(parts) == 32
     assert {(a, b) for part in parts.values() for a in part for b in part} == {(a, b) for a in range(20) for b in range(20)}
+
+
+def test_large_group_does_not_hide_missing_pairs(spark, tmp_path, monkeypatch):
+    draw = np.random.default_rng(5)
+    centres = np.repeat(draw.normal(size=(61, 24)), [400] + [2] * 60, axis=0)
+    rows = [(i, v.tolist()) for i, v in enumerate(centres + draw.normal(size=centres.shape) * 0.02)]
+    spark.createDataFrame(rows, "vec_id long, embedding array<double>").write.parquet(str(tmp_path / "embeddings.parquet"))
+    # A search that finds the large group and none of the pairs.
+    chain = spark.range(1, 400).selectExpr("id as a", "id - 1 as b")
+    monkeypatch.setattr(vector_links, "search_links", lambda *_: chain)
+    got = vector_components(spark, str(tmp_path)).collect()
+    assert {r.vec_id: (r.n_links, r.component_id) for r in got} == _expected(rows)
