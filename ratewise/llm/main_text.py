@@ -3,8 +3,10 @@
 Each paragraph earns points for its length and its commas. It passes them to
 the element around it and, halved at each step, to the two elements above. An
 element's points are discounted by its link density, the share of its text that
-is linked. The best element is the article; neighbours of it that score nearly
-as well, or are long paragraphs almost without links, belong to it.
+is linked. The best element is the article, or the whole article or main element
+that it lies in. Neighbours of it that score nearly as well, or are long paragraphs
+almost without links, belong to it. Outside article and main elements, so do the
+headings before and between these, and other blocks there with few links.
 
 Left out wherever they stand: scripts, styles, forms and other elements that
 hold no prose, and menus, headers, footers, sidebars, notices, adverts and
@@ -199,6 +201,32 @@ def _text(element: Element) -> str:
     return "".join(out)
 
 
+def _article(best: Element) -> list[Element]:
+    """The elements that make up the article around its best element."""
+    around = [best]
+    while around[-1].parent is not None:
+        around.append(around[-1].parent)
+    # The outermost article; a main element may hold several, so it counts only without one.
+    marked = [e for tag in ("main", "article") for e in around if e.tag == tag]
+    if marked:
+        best = marked[-1]
+    if best.parent is None:
+        return [best]
+    chosen: list[Element] = []
+    between: list[Element] = []
+    for part in best.parent.parts:
+        if isinstance(part, str) or part.skipped:
+            continue
+        links = part.size_linked / part.size if part.size else 1.0
+        long_paragraph = part.tag in ("p", "pre", "blockquote") and part.size > 80 and links < 0.25
+        if part is best or part.points >= max(5, best.points / 4) or long_paragraph:
+            chosen += [*between, part]
+            between = []
+        elif not marked and (part.tag in HEADINGS or links < 0.25):
+            between.append(part)
+    return chosen
+
+
 def main_text(page: str | None) -> str:
     """The article of a page as one line: blocks in page order, joined by a space."""
     if not page:
@@ -209,17 +237,7 @@ def main_text(page: str | None) -> str:
     if not candidates:
         return ""
     best = max(candidates, key=lambda e: (e.points, -e.order))
-    chosen = [best]
-    if best.parent is not None:
-        chosen = []
-        for part in best.parent.parts:
-            if isinstance(part, str) or part.skipped:
-                continue
-            links = part.size_linked / part.size if part.size else 1.0
-            long_paragraph = part.tag in ("p", "pre", "blockquote") and part.size > 80 and links < 0.25
-            if part is best or part.points >= max(5, best.points / 4) or long_paragraph:
-                chosen.append(part)
-    text = " ".join(map(_text, chosen))
+    text = " ".join(map(_text, _article(best)))
     return " ".join((html.unescape(text) if "&" in text else text).split())
 
 

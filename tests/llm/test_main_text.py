@@ -23,6 +23,18 @@ def test_page_without_semantic_elements():
     assert main_text(page) == f"{PROSE}{PROSE}".strip()
 
 
+def test_long_article_keeps_headline_and_short_blocks():
+    long = f"<p>{PROSE * 2}</p>" * 30
+    text = " ".join([PROSE.strip()] * 60)
+    inner = f"<h1>Headline</h1><p>By us</p><div>{long}</div><section><h2>Note</h2><p>Short.</p></section>"
+    whole = f"Headline By us {text} Note Short."
+    assert main_text(f"<body><p>Beside</p><article>{inner}</article>") == whole
+    assert main_text(f"<main>{inner}</main>") == whole
+    shorter = f"<p>{PROSE * 2}</p>" * 10
+    parts = f"<div><h1>Headline</h1><p>By us</p><div>{long}</div><h2>More</h2><div>{shorter}</div><div><a href=x>Next</a></div></div>"
+    assert main_text(parts) == f"Headline By us {text} More " + " ".join([PROSE.strip()] * 20)
+
+
 def test_odd_pages():
     assert main_text(None) == main_text("") == main_text("<html><body></body></html>") == ""
     assert main_text("only text, no markup") == "only text, no markup"
