@@ -9,6 +9,8 @@ logarithm of the sample's length, and the language with the smallest count wins.
 Many texts are parsed at once: texts are laid out in columns of ``COLUMN``
 symbols, and one array operation moves all columns one symbol on. A phrase
 therefore ends where a column ends, which is the same for every language.
+Every letter of the samples has its own symbol. Moves by the most frequent ones
+are looked up in a dense table, those by the others in a sorted list.
 
 Defined results: a null text, or one without a letter, is ``und`` with score 0;
 languages that need equally many phrases tie, and the first name wins with
@@ -20,6 +22,7 @@ language every text with a letter gets it with score 1, with none all are
 from __future__ import annotations
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -37,6 +40,8 @@ EXCERPTS = 64
 EXCERPT_CHARS = 400
 
 SPACE, OTHER_LETTER, FIRST_LETTER = 0, 1, 2
+# Letters with a column in the dense tables.
+DENSE_LETTERS = 250
 
 
 def learn_samples(
@@ -102,17 +107,20 @@ class CrossParser:
 
     def __init__(self, samples: tuple[tuple[str, str], ...]):
         self.languages = [language for language, _ in samples]
-        letters = sorted({c for _, text in samples for c in text.lower() if c.isalpha() and len(c) == 1})
-        number = {c: FIRST_LETTER + i for i, c in enumerate(letters[:250])}
-        self.symbols = np.full(0x110000, SPACE, dtype=np.uint8)
+        seen = Counter(c.lower()[0] for _, text in samples for c in text if c.isalpha())
+        number = {c: FIRST_LETTER + i for i, c in enumerate(sorted(seen, key=lambda c: (-seen[c], c)))}
+        self.count = FIRST_LETTER + len(number)
+        self.width = min(self.count, FIRST_LETTER + DENSE_LETTERS)
+        self.symbols = np.full(0x110000, SPACE, dtype=np.min_scalar_type(self.count))
         for code in range(0x110000):
             if (c := chr(code)).isalpha():
-                self.symbols[code] = number.get(c.lower(), OTHER_LETTER)
-        self.width = FIRST_LETTER + len(number)
-        self.tables, self.cost = [], []
+                self.symbols[code] = number.get(c.lower()[0], OTHER_LETTER)
+        self.tables, self.rare_moves, self.cost = [], [], []
         for _, text in samples:
             parsed = self.symbols_of([text])[0].tolist()
-            self.tables.append(self._table(suffix_automaton([x for x in parsed if x != OTHER_LETTER])))
+            moves = suffix_automaton(parsed)
+            self.tables.append(self._table(moves))
+            self.rare_moves.append(self._rare_moves(moves))
             self.cost.append(math.log2(len(parsed) + 2))
 
     def _table(self, moves: list[dict[int, int]]) -> np.ndarray:
@@ -122,12 +130,31 @@ class CrossParser:
         width = self.width
         table = np.ones((len(moves), width), dtype=np.int64)
         for symbol, state in moves[0].items():
-            table[:, symbol] = 2 * state * width + 1
+            if symbol < width:
+                table[:, symbol] = 2 * state * width + 1
         for row, known in enumerate(moves[1:], 1):
             for symbol, state in known.items():
-                table[row, symbol] = 2 * state * width
+                if symbol < width:
+                    table[row, symbol] = 2 * state * width
         return table.astype(np.int32).ravel()
 
+    def _rare_moves(self, moves: list[dict[int, int]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """What the table would hold for symbols without a column: sorted keys of
+        state and symbol, their entries, and the entry of each symbol elsewhere."""
+        width, count = self.width, self.count
+        starts = np.ones(count, dtype=np.int32)
+        for symbol, state in moves[0].items():
+            starts[symbol] = 2 * state * width + 1
+        rare = sorted(
+            (row * width * count + symbol, 2 * state * width)
+            for row, known in enumerate(moves[1:], 1)
+            for symbol, state in known.items()
+            if symbol >= width
+        )
+        # The last key is above all others, so that every search ends at a key.
+        keys, entries = zip(*rare, (np.iinfo(np.int64).max, 1), strict=True)
+        return np.array(keys, dtype=np.int64), np.array(entries, dtype=np.int32), starts
+
     def symbols_of(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Symbols of all texts in a row, runs of non-letters as one space, and
         how many each text has."""
@@ -152,12 +179,23 @@ class CrossParser:
         start, length, text_of = start[order], length[order], text_of[order]
         active = np.searchsorted(-length, -np.arange(COLUMN), side="left")
         result = np.zeros((len(texts), len(self.languages)))
-        laid = [symbols[start[:n] + step] for step, n in enumerate(active) if n]
-        for i, table in enumerate(self.tables):
+        laid = []
+        for step, n in enumerate(active):
+            if n:
+                row = symbols[start[:n] + step]
+                places = np.flatnonzero(row >= self.width) if self.count > self.width else np.empty(0, dtype=np.int64)
+                rare = row[places]
+                row[places] = OTHER_LETTER
+                laid.append((row.astype(np.uint8, copy=False), places, rare))
+        for i, (table, (keys, entries, starts)) in enumerate(zip(self.tables, self.rare_moves, strict=True)):
             state = np.zeros(len(start), dtype=np.int32)
             count = np.zeros(len(start), dtype=np.int32)
-            for row in laid:
+            for row, places, rare in laid:
                 found = table.take(state[: len(row)] + row)
+                if len(places):
+                    wanted = state[places].astype(np.int64) * self.count + rare
+                    at = np.searchsorted(keys, wanted)
+                    found[places] = np.where(keys[at] == wanted, entries[at], starts[rare])
                 count[: len(row)] += found & 1
                 state[: len(row)] = found >> 1
             result[:, i] = np.bincount(text_of, weights=count, minlength=len(texts)) * self.cost[i]

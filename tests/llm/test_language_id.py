@@ -38,6 +38,26 @@ def test_phrases_against_plain_parser():
             assert round(need[i, j] / parser.cost[j]) == _plain_count(sample, plain)
 
 
+def test_languages_with_thousands_of_letters():
+    # Made-up texts: words of two or three letters from 1,500 that both languages share.
+    letters = [chr(0x4E00 + i) for i in range(1500)]
+    words = {}
+    for k in ("xx", "yy"):
+        draw = random.Random(k)
+        words[k] = ["".join(draw.choices(letters, k=draw.randint(2, 3))) for _ in range(800)]
+    texts = {k: ["".join(random.Random(s).choices(words[k], k=n)) for s, n in ((1, 4000), (2, 40), (3, 300))] for k in words}
+    # The samples differ in length, which must not decide.
+    samples = (("aa", _text("aa", 1)), ("xx", texts["xx"][0]), ("yy", texts["yy"][0][:6000]))
+    parser = CrossParser(samples)
+    asked = [*texts["xx"][1:], *texts["yy"][1:], _text("aa", 2)]
+    need = parser.phrases(asked)
+    for i, text in enumerate(asked):
+        plain = text.lower().replace(".", " ")
+        for j, (_, sample) in enumerate(samples):
+            assert round(need[i, j] / parser.cost[j]) == _plain_count(sample.lower().replace(".", " "), plain)
+    assert parser.predict(asked)[0] == ["xx", "xx", "yy", "yy", "aa"]
+
+
 def test_held_out_accuracy_and_odd_rows(spark, tmp_path):
     rows = [(i, _text(k, i), k if i % 7 else None) for i, k in enumerate(list(SYLLABLES) * 60)]
     odd = [(1000, None, "aa"), (1001, "123 ...", "aa"), (1002, "", None), (1003, "漢字", None)]
