@@ -400,6 +400,19 @@ def _top_nodes(blocks: DataFrame, sizes: DataFrame) -> DataFrame:
     return sized.join(placed, ["block", "n_shingles"]).select("block", node.cast("long").alias("node"), "doc_id", "n_shingles")
 
 
+def _sharing_keys(known: DataFrame, firsts: DataFrame, tables: JobTables) -> DataFrame:
+    """Links (a, b) from the first document of each equal set to the first one with the same key.
+
+    Copies have the keys of their first document, so only that one is looked at.
+    """
+    same_set = [c for c in firsts.columns if c != "first_id"]
+    one_each = known.join(firsts.withColumnRenamed("first_id", "doc_id"), ["doc_id", *same_set], "left_semi")
+    keys = tables.write(one_each.select(F.col("doc_id").alias("a"), F.explode("keys").alias("key")), "keys")
+    # Counted in each task before the shuffle, so a very common key is no load.
+    heads = keys.groupBy("key").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b < last")
+    return keys.join(heads, "key").where("a != b").select("a", "b")
+
+
 def link_documents(
     documents: DataFrame, tables: JobTables, words: int = WORDS, percent: int = PERCENT
 ) -> DataFrame:
@@ -415,20 +428,12 @@ def link_documents(
         .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("first_id")).alias("first_id")),
         "rows",
     )
-    by_key = Window.partitionBy("key").orderBy("doc_id").rowsBetween(Window.unboundedPreceding, 0)
-    shared = known.select("doc_id", F.explode("keys").alias("key")).select(
-        F.col("doc_id").alias("a"), F.first("doc_id").over(by_key).alias("b")
-    )
-    may_link = (
-        tables.write(fewer_links(shared), "shared")
-        .select(F.col("a").alias("doc_id"), F.col("b").alias("head"))
-        .join(rows.select("doc_id", F.col("first_id").alias("a")), "doc_id")
-        .join(rows.select(F.col("doc_id").alias("head"), F.col("first_id").alias("b")), "head")
-    )
+    may_link = tables.write(fewer_links(_sharing_keys(known, firsts, tables)), "shared")
     blocks = connected_components(may_link, tables, "blocks").select(
         F.col("component").alias("block"), F.col("node").alias("doc_id")
     )
     tables.drop("sets")
+    tables.drop("keys")
     sizes = rows.where("doc_id = first_id").groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     placed = tables.write(_top_nodes(blocks, sizes), "placed")
     texts = documents.select("doc_id", text_or_empty().alias("text"))

@@ -8,7 +8,10 @@ import numpy as np
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from ratewise.llm.shingle_join import document_components, shingle_sets, slice_keys
+from ratewise.llm import shingle_join
+from ratewise.llm.components import fewer_links
+from ratewise.llm.shingle_join import document_components, link_documents, shingle_sets, slice_keys
+from ratewise.session import JobTables
 
 A_TO_Z = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
@@ -76,3 +79,19 @@ def test_linked_sets_share_a_key(common, more_a, more_b, seed, frequent):
     if _linked(set(a.tolist()), set(b.tolist())) and len(a) + len(b) > 2 * common:
         left_out = np.sort(values[:frequent])
         assert len(np.intersect1d(slice_keys(a, 85, left_out), slice_keys(b, 85, left_out)))
+
+
+def test_copies_bring_their_keys_once(spark, monkeypatch):
+    words = [f"word{i}" for i in range(60)]
+    rows = [(i, " ".join(words)) for i in range(200)] + [(i, " ".join([*words, "more"])) for i in range(200, 400)]
+    compared = []
+
+    def counted(links):
+        compared.append(links.count())
+        return fewer_links(links)
+
+    monkeypatch.setattr(shingle_join, "fewer_links", counted)
+    with JobTables(spark, "copies") as tables:
+        got = link_documents(spark.createDataFrame(rows, "doc_id long, text string"), tables).collect()
+    assert {r.component_id for r in got} == {0} and len(got) == 400
+    assert compared[0] < 200
