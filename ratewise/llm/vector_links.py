@@ -302,9 +302,8 @@ def _count_links(grouped: DataFrame, tables: JobTables) -> DataFrame:
 def link_vectors(vectors: DataFrame, tables: JobTables) -> DataFrame:
     """vec_id, n_links, component_id and kept of every row of ``vectors`` (vec_id, embedding)."""
     usable = tables.write(usable_vectors(vectors), "usable")
-    copies = tables.write(
-        usable.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "copies", usable.count()
-    )
+    # Whole vectors are wide, so this table keeps the partitions of its shuffle.
+    copies = tables.write(usable.groupBy("vector").agg(F.min("vec_id").alias("vec_id"), F.count("*").alias("copies")), "copies")
     distinct = copies.select("vec_id", "vector")
 
     def group(links: DataFrame, name: str) -> DataFrame:

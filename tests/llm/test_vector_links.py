@@ -5,6 +5,7 @@ import pytest
 
 from ratewise.llm import vector_links
 from ratewise.llm.vector_links import vector_components
+from ratewise.session import JobTables
 
 
 def _rows():
@@ -72,3 +73,17 @@ def test_large_group_does_not_hide_missing_pairs(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(vector_links, "search_links", lambda *_: chain)
     got = vector_components(spark, str(tmp_path)).collect()
     assert {r.vec_id: (r.n_links, r.component_id) for r in got} == _expected(rows)
+
+
+def test_tables_of_whole_vectors_are_not_sized_by_rows(spark, monkeypatch):
+    sized, write = {}, JobTables.write
+
+    def noted(self, df, name, rows=None):
+        if "vector" in df.columns:
+            sized[name] = rows
+        return write(self, df, name, rows)
+
+    monkeypatch.setattr(JobTables, "write", noted)
+    with JobTables(spark, "sizes") as tables:
+        vector_links.link_vectors(spark.createDataFrame([(1, [1.0, 0.0])], "vec_id long, embedding array<double>"), tables)
+    assert "copies" in sized and set(sized.values()) == {None}
