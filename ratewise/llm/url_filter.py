@@ -33,6 +33,7 @@ from ratewise.session import JobTables
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 LABELLED = 20_000
+SAMPLE_FILES = 4
 TREES = 10
 TREE_DEPTH = 3
 # Endings share this many counters, so their table never grows with the data.
@@ -143,9 +144,9 @@ def judge_addresses(pages: DataFrame, tables: JobTables, rules: Sequence[Rule] =
     sample = tables.write(
         described.where(F.col("rule").isNotNull() & (draw < LABELLED / sum(kinds.values())))
         .withColumn("blocked", (F.col("rule_verdict") == "block").cast("double"))
-        .withColumn("grows", F.pmod(F.xxhash64("url", "page_id"), F.lit(2)) == 1),
+        .withColumn("grows", F.pmod(F.xxhash64("url", "page_id"), F.lit(2)) == 1)
+        .repartition(SAMPLE_FILES),
         "labelled",
-        rows=LABELLED,
     )
     counted, grown = sample.where("not grows"), sample.where("grows")
     overall = kinds.get("block", 0) / sum(kinds.values())
