@@ -11,16 +11,15 @@ earlier ones leave::
 It is not a joint ridge regression and is not iterated. With lambda = 0 the
 first two steps are plain means of the deviations.
 
-Several lambdas are fitted at once: every aggregate carries one sum per
-lambda, so the fact table is scanned and shuffled the same number of times
-for 41 values as for one. The plan per fit is:
+Several lambdas are fitted at once, and the sums are factorised so that no table
+of (user, genres) pairs holds a value per lambda:
 
-1. one global aggregate for ``mu`` (a scalar);
-2. per film, the count and the sum of ``rating - mu`` (closed form in lambda);
-3. the fact rows joined to the film table, pre-aggregated per
-   (user, genres) with one residual sum per lambda — the only shuffle of
-   fact rows, and it combines map-side;
-4. users and genre combinations from that much smaller table.
+* a film's effect follows from its row count and its sum of ``rating - mu`` for
+  any lambda, so only these two travel with the fact rows;
+* a user's residual sum applies each lambda to the narrow rows of that user;
+* the residual sum of a genre combination is that of its films, in closed form,
+  less the users' effects weighted with how many of their rows fall in it, which
+  is one count per (user, genres).
 
 Each table is written to the shared folder, which cuts the lineage and lets
 Spark choose broadcast or sort-merge joins from the real sizes.
@@ -37,8 +36,8 @@ from pyspark.sql import functions as F
 from ratewise.session import materialize
 
 DEFAULT_LAMBDA = 5.0
-# Columns past this many lambdas fall out of whole-stage code generation.
-MAX_LAMBDAS_PER_PASS = 48
+# Up to this many lambdas, one partial sum for each is less to shuffle than the rows.
+FEW_LAMBDAS = 4
 
 
 def training_rows(rating_log: DataFrame) -> DataFrame:
@@ -187,101 +186,98 @@ def item_effect_table(train: DataFrame, lam: float = DEFAULT_LAMBDA, mu: float |
     )
 
 
-def fit_effects(
-    train: DataFrame,
-    films: DataFrame,
-    lambdas: Sequence[float] = (DEFAULT_LAMBDA,),
-    mu: float | None = None,
-) -> EffectFit:
-    """Fit item, user and genre effects for every lambda in one set of passes.
+def item_sums(train: DataFrame, mu: float) -> DataFrame:
+    """Per film the number of rows ``n`` and the sum ``s`` of ``rating - mu``."""
+    return train.groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum(F.col("rating") - F.lit(float(mu))).alias("s")
+    )
 
-    ``train`` needs user_id, item_id and a non-null rating; ``films`` maps
-    item_id to genres. A null rating is rejected, since it would silently
-    drop out of the sums.
+
+def user_effect_table(train: DataFrame, items: DataFrame, mu: float, lambdas: Sequence[float]) -> DataFrame:
+    """Second step only: per user ``n`` and ``b_user_k`` for every lambda ``k``,
+    given the :func:`item_sums` of ``train``."""
+    films = items.select("item_id", F.col("n").alias("n_item"), F.col("s").alias("s_item"))
+    rows = train.join(films, "item_id").select(
+        "user_id", (F.col("rating") - F.lit(float(mu))).alias("d"), "n_item", "s_item"
+    )
+    if len(lambdas) > FEW_LAMBDAS:
+        # The rows travel, three numbers each, and the sums are taken where they arrive.
+        rows = rows.repartition("user_id")
+    n = F.count(F.lit(1))
+    return rows.groupBy("user_id").agg(
+        n.alias("n"),
+        *[
+            (F.sum(F.col("d") - F.col("s_item") / (F.col("n_item") + F.lit(lam))) / (n + F.lit(lam))).alias(_b("b_user", k))
+            for k, lam in enumerate(lambdas)
+        ],
+    )
+
+
+def genre_effect_table(items: DataFrame, users: DataFrame, rows_per_pair: DataFrame, lambdas: Sequence[float]) -> DataFrame:
+    """Third step only: per genre combination ``n`` and ``b_genres_k``.
+
+    ``items`` has the film sums with ``genres``, ``users`` the user effects, and
+    ``rows_per_pair`` the number of rows ``n`` per (user_id, genres).
     """
-    lambdas = tuple(float(x) for x in lambdas)
-    if not lambdas or len(lambdas) > MAX_LAMBDAS_PER_PASS:
-        raise ValueError(f"fit between 1 and {MAX_LAMBDAS_PER_PASS} lambdas per pass")
-    if any(x < 0 for x in lambdas):
-        raise ValueError("lambda must be at least 0")
     ks = range(len(lambdas))
-    train = train.select("user_id", "item_id", "rating")
+    # sum(rating - mu - b_item) over a film's rows is s - n * s / (n + lambda).
+    of_films = items.select(
+        "genres", "n", *[(F.col("s") * F.lit(lam) / (F.col("n") + F.lit(lam))).alias(_b("s", k)) for k, lam in enumerate(lambdas)]
+    )
+    of_users = rows_per_pair.withColumnRenamed("n", "rows").join(users.drop("n"), "user_id").select(
+        "genres", F.lit(0).cast("bigint").alias("n"), *[(-F.col("rows") * F.col(_b("b_user", k))).alias(_b("s", k)) for k in ks]
+    )
+    n = F.sum("n")
+    return of_films.unionByName(of_users).groupBy("genres").agg(
+        n.alias("n"), *[(F.sum(_b("s", k)) / (n + F.lit(lam))).alias(_b("b_genres", k)) for k, lam in enumerate(lambdas)]
+    )
+
+
+def checked_lambdas(lambdas: Sequence[float]) -> tuple[float, ...]:
+    lambdas = tuple(float(x) for x in lambdas)
+    if not lambdas or any(x < 0 for x in lambdas):
+        raise ValueError("at least one lambda is needed, and none below 0")
+    return lambdas
+
+
+def training_mean(train: DataFrame) -> tuple[float, int]:
+    """Mean rating and row count of training rows that must all carry a rating,
+    since a null would silently drop out of the sums."""
     head = train.agg(
-        F.avg("rating").alias("mu"),
-        F.count(F.lit(1)).alias("n"),
-        F.count_if(F.col("rating").isNull()).alias("n_null"),
+        F.avg("rating").alias("mu"), F.count(F.lit(1)).alias("n"), F.count_if(F.col("rating").isNull()).alias("n_null")
     ).first()
-    m, n = head["mu"], int(head["n"])
-    if n == 0:
+    if head["n"] == 0:
         raise ValueError("no training rows")
     if head["n_null"]:
         raise ValueError("training rows must not have a null rating")
-    if mu is None:
-        mu = m
-    mu_lit = F.lit(float(mu))
+    return float(head["mu"]), int(head["n"])
 
-    item_sums = train.groupBy("item_id").agg(
-        F.count(F.lit(1)).alias("n"),
-        F.sum(F.col("rating") - mu_lit).alias("s"),
-    )
-    items = with_genres(item_sums, films).select(
-        "item_id",
-        "n",
-        "genres",
-        *[(F.col("s") / (F.col("n") + lam)).alias(_b("b_item", k)) for k, lam in enumerate(lambdas)],
-    )
-    items = materialize(items, "item-effects")
 
-    rows = train.join(
-        items.select("item_id", "genres", *[_b("b_item", k) for k in ks]), "item_id"
-    )
-    user_genre = rows.groupBy("user_id", "genres").agg(
-        F.count(F.lit(1)).alias("n"),
-        *[
-            F.sum(F.col("rating") - mu_lit - F.col(_b("b_item", k))).alias(_b("s", k))
-            for k in ks
-        ],
-    )
-    user_genre = materialize(user_genre, "user-genre-sums")
+def fit_user_effects(train: DataFrame, lam: float = DEFAULT_LAMBDA) -> DataFrame:
+    """First two steps only: per user ``n`` and ``b_user``. Needs no film table."""
+    (lam,) = checked_lambdas((lam,))
+    mu, _ = training_mean(train)
+    items = materialize(item_sums(train, mu), "item-sums")
+    return user_effect_table(train, items, mu, (lam,)).withColumnRenamed(_b("b_user", 0), "b_user")
 
-    users = user_genre.groupBy("user_id").agg(
-        F.sum("n").alias("n"), *[F.sum(_b("s", k)).alias(_b("s", k)) for k in ks]
-    )
-    users = materialize(
-        users.select(
-            "user_id",
-            "n",
-            *[(F.col(_b("s", k)) / (F.col("n") + lam)).alias(_b("b_user", k)) for k, lam in enumerate(lambdas)],
-        ),
-        "user-effects",
-    )
 
-    genre_sums = (
-        user_genre.join(users.select("user_id", *[_b("b_user", k) for k in ks]), "user_id")
-        .groupBy("genres")
-        .agg(
-            F.sum("n").alias("n"),
-            *[
-                F.sum(F.col(_b("s", k)) - F.col("n") * F.col(_b("b_user", k))).alias(_b("s", k))
-                for k in ks
-            ],
-        )
-    )
-    genres = materialize(
-        genre_sums.select(
-            "genres",
-            "n",
-            *[(F.col(_b("s", k)) / (F.col("n") + lam)).alias(_b("b_genres", k)) for k, lam in enumerate(lambdas)],
-        ),
-        "genre-effects",
-    )
+def fit_effects(train: DataFrame, films: DataFrame, lambdas: Sequence[float] = (DEFAULT_LAMBDA,)) -> EffectFit:
+    """Fit item, user and genre effects for every lambda in one set of passes.
 
-    g = genres.select(
-        F.col("genres").alias("_g"), *[_b("b_genres", k) for k in ks]
-    )
-    item_scores = items.join(g, items["genres"].eqNullSafe(g["_g"]), "left").drop("_g")
-    item_scores = materialize(item_scores, "item-scores")
-    return EffectFit(lambdas, float(mu), n, item_scores, users, genres)
+    ``train`` needs user_id, item_id and a non-null rating; ``films`` maps
+    item_id to genres.
+    """
+    lambdas = checked_lambdas(lambdas)
+    train = train.select("user_id", "item_id", "rating")
+    mu, n = training_mean(train)
+    items = materialize(with_genres(item_sums(train, mu), films), "item-sums")
+    users = materialize(user_effect_table(train, items, mu, lambdas), "user-effects")
+    rows_per_pair = with_genres(train, items).groupBy("user_id", "genres").agg(F.count(F.lit(1)).alias("n"))
+    genres = materialize(genre_effect_table(items, users, rows_per_pair, lambdas), "genre-effects")
+    g = genres.drop("n").withColumnRenamed("genres", "_g")
+    scores = materialize(items.join(g, items["genres"].eqNullSafe(g["_g"]), "left").drop("_g"), "item-scores")
+    b_item = [(F.col("s") / (F.col("n") + F.lit(lam))).alias(_b("b_item", k)) for k, lam in enumerate(lambdas)]
+    return EffectFit(lambdas, mu, n, scores.select("*", *b_item).drop("s"), users, genres)
 
 
 def rmse_aggregates(rating: Column, predictions: Sequence[Column], prefix: str = "") -> list[Column]:
@@ -325,30 +321,22 @@ def lambda_grid(start: float = 0.0, stop: float = 10.0, step: float = 0.25) -> l
 
 
 def lambda_sweep(train: DataFrame, test: DataFrame, films: DataFrame, lambdas: Sequence[float]) -> DataFrame:
-    """Test RMSE of the full effects model for each lambda.
+    """Test RMSE of the full effects model for each lambda, from one fit of all of
+    them and one aggregate over the test rows.
 
-    Returns grid_pos (1-based), lambda, rmse and n_test. Lambdas are fitted in
-    batches of at most :data:`MAX_LAMBDAS_PER_PASS`, and each batch is scored
-    with one aggregate over the test rows.
+    Returns grid_pos (1-based), lambda, rmse and n_test.
     """
-    spark = train.sparkSession
+    fit = fit_effects(train, films, lambdas)
+    attached = fit.attach(test.select("user_id", "item_id", "rating"))
+    agg = attached.agg(
+        *rmse_aggregates(F.col("rating"), [fit.prediction(k) for k in range(len(fit.lambdas))])
+    ).first()
     rows = []
-    lambdas = list(lambdas)
-    mu = None
-    for start in range(0, len(lambdas), MAX_LAMBDAS_PER_PASS):
-        batch = lambdas[start : start + MAX_LAMBDAS_PER_PASS]
-        # Later batches reuse the mean of the first fit.
-        fit = fit_effects(train, films, batch, mu=mu)
-        mu = fit.mu
-        attached = fit.attach(test.select("user_id", "item_id", "rating"))
-        agg = attached.agg(
-            *rmse_aggregates(F.col("rating"), [fit.prediction(k) for k in range(len(batch))])
-        ).first()
-        for k, lam in enumerate(batch):
-            n_rows, n_scored, sse = agg["n_rows"], agg[f"n_scored_{k}"], agg[f"sse_{k}"]
-            value = (sse / n_scored) ** 0.5 if n_rows and n_scored == n_rows else None
-            rows.append((start + k + 1, float(lam), value, int(n_rows)))
-    return spark.createDataFrame(rows, "grid_pos int, lambda double, rmse double, n_test bigint")
+    for k, lam in enumerate(fit.lambdas):
+        n_rows, n_scored, sse = agg["n_rows"], agg[f"n_scored_{k}"], agg[f"sse_{k}"]
+        value = (sse / n_scored) ** 0.5 if n_rows and n_scored == n_rows else None
+        rows.append((k + 1, lam, value, int(n_rows)))
+    return train.sparkSession.createDataFrame(rows, "grid_pos int, lambda double, rmse double, n_test bigint")
 
 
 def best_setting(errors: DataFrame, order: str = "grid_pos", metric: str = "rmse") -> DataFrame:

@@ -10,7 +10,7 @@ from ratewise.operators import effects, splits
 from ratewise.operators.history import known_pairs_only, upsert
 from ratewise.plans.common import FILMS_CTE, NEW_RATINGS_CTE, RATED_CTE, effects_cte
 from ratewise.plans.common import films, new_ratings, rated, rating_log
-from ratewise.session import new_folder
+from ratewise.session import new_folder, temporary_tables
 from ratewise.sources import tables
 
 LAMBDA = effects.DEFAULT_LAMBDA
@@ -35,7 +35,7 @@ def item_effects(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def user_effects(spark: SparkSession, base_dir: str) -> DataFrame:
     """Model 3: unshrunk per-user mean of what the mean and film effect leave."""
-    return _fit(spark, base_dir, (0.0,)).user_table()
+    return effects.fit_user_effects(rated(spark, base_dir), 0.0)
 
 
 def regularized_item_effects(spark: SparkSession, base_dir: str, lam: float = LAMBDA) -> DataFrame:
@@ -45,7 +45,7 @@ def regularized_item_effects(spark: SparkSession, base_dir: str, lam: float = LA
 
 def regularized_user_effects(spark: SparkSession, base_dir: str, lam: float = LAMBDA) -> DataFrame:
     """Model 4, step 2: shrunken per-user effects."""
-    return _fit(spark, base_dir, (lam,)).user_table()
+    return effects.fit_user_effects(rated(spark, base_dir), lam)
 
 
 def regularized_genre_effects(spark: SparkSession, base_dir: str, lam: float = LAMBDA) -> DataFrame:
@@ -94,12 +94,13 @@ def known_test_rows(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def lambda_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test error of the full effects model for lambda = 0, 0.25, ..., 10."""
-    return effects.lambda_sweep(
-        rated(spark, base_dir),
-        known_test_rows(spark, base_dir),
-        films(spark, base_dir),
-        effects.lambda_grid(),
-    )
+    with temporary_tables(spark, "lambda-sweep"):
+        return effects.lambda_sweep(
+            rated(spark, base_dir),
+            known_test_rows(spark, base_dir),
+            films(spark, base_dir),
+            effects.lambda_grid(),
+        )
 
 
 def best_lambda(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -5,6 +5,9 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType
@@ -70,13 +73,36 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/ratewise/{name}-{uuid.uuid4().hex}"
 
 
+# The folder of the intermediate tables of the job that is running, if it has one.
+_JOB_FOLDER: ContextVar[str | None] = ContextVar("job_folder", default=None)
+
+
+@contextmanager
+def temporary_tables(spark: SparkSession, job: str) -> Iterator[None]:
+    """Remove what :func:`materialize` writes inside the block when it ends.
+
+    For jobs whose result no longer reads their intermediate tables.
+    """
+    folder = new_folder(spark, job)
+    outer = _JOB_FOLDER.set(folder)
+    try:
+        yield
+    finally:
+        _JOB_FOLDER.reset(outer)
+        remove_folder(spark, folder)
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to a fresh shared folder and read it back.
 
     This cuts the lineage: later jobs read the written rows instead of
-    recomputing the plan, and a lost executor costs only a file re-read.
+    recomputing the plan, and a lost executor costs only a file re-read. The
+    table goes when the process ends, or with the :func:`temporary_tables`
+    around the call.
     """
-    return write_table(df, new_folder(df.sparkSession, name))
+    folder = _JOB_FOLDER.get()
+    path = f"{folder}/{name}-{uuid.uuid4().hex}" if folder else lasting_folder(df.sparkSession, name)
+    return write_table(df, path)
 
 
 def write_table(df: DataFrame, path: str) -> DataFrame:
