@@ -9,7 +9,7 @@ task, unlike a window sorted per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.operators.profile import HALF_STARS
@@ -94,6 +94,34 @@ def not_in_history(rows: DataFrame, history: DataFrame) -> DataFrame:
     return rows.join(h, cond, "left_anti")
 
 
+def first_rating_after(requests: DataFrame, ratings: DataFrame) -> DataFrame:
+    """``requests`` with line_no, rating and rated_ts of the first rating that the
+    same user gave the same film at or after the request's ``ts``.
+
+    Of ratings at the same time the lowest line_no counts; all three are null where
+    there is none, or where user_id, item_id or ts of the request is null. ``ratings``
+    has line_no and the rating columns.
+
+    Requests and ratings go through one window per (user, film) from the latest time
+    back, which carries the rating seen last. So neither repeated requests nor
+    repeated ratings multiply, and a hot film is spread over its users.
+    """
+    pair = ["user_id", "item_id", "ts"]
+    known = F.lit(True)
+    for column in pair:
+        known = known & F.col(column).isNotNull()
+    given = ratings.select(*pair, F.struct("line_no", "rating", F.col("ts").alias("rated_ts")).alias("_given"))
+    asked = requests.where(known).select(*pair, F.struct(*requests.columns).alias("_asked"))
+    both = given.unionByName(asked, allowMissingColumns=True)
+    # At the same time ratings come before requests, and the lowest line last.
+    latest_first = Window.partitionBy("user_id", "item_id").orderBy(
+        F.col("ts").desc(), F.col("_asked").isNotNull(), F.col("_given.line_no").desc()
+    )
+    seen = F.last("_given", ignorenulls=True).over(latest_first.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    matched = both.withColumn("_outcome", seen).where(F.col("_asked").isNotNull()).select("_asked.*", "_outcome.*")
+    return matched.unionByName(requests.where(~known), allowMissingColumns=True)
+
+
 def validate_rating_log(rating_log: DataFrame, films: DataFrame) -> DataFrame:
     """One-row quality report on the rating history.
 

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.operators.quantiles import exact_quantiles, quantile_expr
-from ratewise.session import materialize
+from ratewise.operators.ranking import in_order
 
 QUARTILES = (0.0, 0.25, 0.5, 0.75, 1.0)
 HALF_STARS = [x / 2 for x in range(1, 11)]
@@ -152,42 +152,20 @@ def mean_by_support(rows: DataFrame, keys: dict[str, str]) -> DataFrame:
     return out
 
 
-def cumulative_share(rows: DataFrame, key: str = "genres") -> DataFrame:
+def cumulative_share(rows: DataFrame, key: str = "genres", weight: Column | None = None) -> DataFrame:
     """Groups ranked by size ascending (ties by key, null last) with the
     running percentage of all rows held up to each one.
 
-    A distributed prefix sum over one row per group: the groups are
-    range-partitioned in rank order and written once (so every consumer sees
-    the same partitions); the per-partition counts and sums, one row per
-    partition, give each partition its offset; ranks and running sums are
-    then taken inside each partition. No task holds more than one range.
+    ``weight`` is the number of rows that each row of ``rows`` stands for.
     """
-    counts = rows.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
-    order = [F.col("n").asc(), F.col(key).asc_nulls_last()]
-    ranged = materialize(
-        counts.repartitionByRange(*order).withColumn("_part", F.spark_partition_id()),
-        "ranked-groups",
-    )
-    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = (
-        ranged.groupBy("_part")
-        .agg(F.count(F.lit(1)).alias("_c"), F.sum("n").alias("_s"))
-        .select(
-            "_part",
-            F.coalesce(F.sum("_c").over(earlier), F.lit(0)).alias("_c0"),
-            F.coalesce(F.sum("_s").over(earlier), F.lit(0)).alias("_s0"),
-            F.sum("_s").over(Window.partitionBy()).alias("_total"),
-        )
-    )
-    within = Window.partitionBy("_part").orderBy(*order)
-    running = within.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    # One row per partition: a size bound set by the partition count.
-    placed = ranged.join(F.broadcast(offsets), "_part")
+    weight = F.lit(1) if weight is None else weight
+    counts = rows.groupBy(key).agg(F.sum(weight).alias("n"))
+    placed = in_order(counts, [F.col("n").asc(), F.col(key).asc_nulls_last()], F.col("n"))
     return placed.select(
         key,
         "n",
-        (F.col("_c0") + F.row_number().over(within)).cast("int").alias("group_rank"),
-        (F.lit(100.0) * (F.col("_s0") + F.sum("n").over(running)) / F.col("_total")).alias("cum_share"),
+        F.col("position").cast("int").alias("group_rank"),
+        (F.lit(100.0) * F.col("running") / F.col("total")).alias("cum_share"),
     )
 
 
@@ -200,15 +178,29 @@ def concentration_count(shares: DataFrame) -> DataFrame:
     )
 
 
-def mean_by(rows: DataFrame, keys: Sequence[Column], with_sd: bool = False) -> DataFrame:
-    """Row count and mean rating (and sample sd) per group of ``keys``."""
-    aggs = [F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean_rating")]
-    if with_sd:
-        aggs.append(F.stddev_samp("rating").alias("sd_rating"))
-    out = rows.groupBy(*keys).agg(*aggs)
-    if with_sd:
-        out = out.withColumn("sd_rating", F.when(F.col("n") > 1, F.col("sd_rating")))
-    return out
+def film_totals(rows: DataFrame, films: DataFrame) -> DataFrame:
+    """Per rated film its rows ``n``, the sums of rating and squared rating, genres
+    and release year: what profiles of genres and years need, with no single
+    rating joined to its film."""
+    per_film = rows.groupBy("item_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"), F.sum(F.pow("rating", F.lit(2))).alias("squares")
+    )
+    return per_film.join(films.select("item_id", "genres", "release_year"), "item_id", "left")
+
+
+def mean_of_totals(totals: DataFrame, key: str) -> DataFrame:
+    """Row count, mean and sample sd of rating per value of ``key`` of film totals."""
+    n, total = F.sum("n"), F.sum("total")
+    # Sums of half stars and of their squares are exact.
+    spread = F.greatest((F.sum("squares") - total * total / n) / (n - 1), F.lit(0.0))
+    return totals.groupBy(key).agg(
+        n.alias("n"), (total / n).alias("mean_rating"), F.when(n > 1, F.sqrt(spread)).alias("sd_rating")
+    )
+
+
+def mean_by(rows: DataFrame, keys: Sequence[Column]) -> DataFrame:
+    """Row count and mean rating per group of ``keys``."""
+    return rows.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"), F.avg("rating").alias("mean_rating"))
 
 
 def top_items(rows: DataFrame, films: DataFrame, k: int = 10) -> DataFrame:

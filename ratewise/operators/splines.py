@@ -513,6 +513,24 @@ class SplineFit:
         )
 
 
+def load_terms(stored: DataFrame) -> tuple[float, dict[str, Column]]:
+    """Intercept and, per predictor column, the fitted term of a model stored as
+    :meth:`SplineFit.table`. A term is null where its predictor is."""
+    points: dict[str, list[tuple[float, float]]] = {}
+    intercept = 0.0
+    # One row per knot.
+    for row in stored.orderBy("term", "position").select("term", "knot", "value").collect():
+        if row["knot"] is None:
+            intercept = row["value"]
+        else:
+            points.setdefault(row["term"], []).append((row["knot"], row["value"]))
+    terms = {}
+    for column, pairs in points.items():
+        knots, values = zip(*pairs)
+        terms[column] = CubicSplineBasis(knots).evaluate(F.col(column).cast("double"), values)
+    return intercept, terms
+
+
 def _pmat(s: dict, p: str, top: int) -> np.ndarray:
     """Matrix M[a, b] = sum of p^(a+b), a, b = 0..3 (top = 6)."""
     vals = [s["n"]] + [s.get(f"{p}{a}") or 0.0 for a in range(1, top + 1)]

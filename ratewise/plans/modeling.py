@@ -10,7 +10,7 @@ from ratewise.operators import effects, splits
 from ratewise.operators.history import known_pairs_only, upsert
 from ratewise.plans.common import FILMS_CTE, NEW_RATINGS_CTE, RATED_CTE, effects_cte
 from ratewise.plans.common import films, new_ratings, rated, rating_log
-from ratewise.session import new_folder, temporary_tables
+from ratewise.session import leaves_no_tables, new_folder
 from ratewise.sources import tables
 
 LAMBDA = effects.DEFAULT_LAMBDA
@@ -92,15 +92,15 @@ def known_test_rows(spark: SparkSession, base_dir: str) -> DataFrame:
     return known_pairs_only(new_ratings(spark, base_dir), rated(spark, base_dir))
 
 
+@leaves_no_tables
 def lambda_sweep(spark: SparkSession, base_dir: str) -> DataFrame:
     """Test error of the full effects model for lambda = 0, 0.25, ..., 10."""
-    with temporary_tables(spark, "lambda-sweep"):
-        return effects.lambda_sweep(
-            rated(spark, base_dir),
-            known_test_rows(spark, base_dir),
-            films(spark, base_dir),
-            effects.lambda_grid(),
-        )
+    return effects.lambda_sweep(
+        rated(spark, base_dir),
+        known_test_rows(spark, base_dir),
+        films(spark, base_dir),
+        effects.lambda_grid(),
+    )
 
 
 def best_lambda(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -9,14 +9,14 @@ from pyspark.sql import functions as F
 from ratewise.functions.time import review_month, review_year
 from ratewise.operators import effects, profile
 from ratewise.plans.common import RATED_CTE, RATED_ENRICHED_CTE
-from ratewise.plans.common import enrich, films, rated, rating_log, with_review_time
-from ratewise.session import materialize, new_folder
+from ratewise.plans.common import films, rated, rating_log, with_review_time
+from ratewise.session import leaves_no_tables, materialize, new_folder
 
 ACTIVITY_KEYS = {"item": "item_id", "user": "user_id"}
 
 
-def _rated_enriched(spark: SparkSession, base_dir: str) -> DataFrame:
-    return enrich(rated(spark, base_dir), films(spark, base_dir))
+def _film_totals(spark: SparkSession, base_dir: str) -> DataFrame:
+    return profile.film_totals(rated(spark, base_dir), films(spark, base_dir))
 
 
 def row_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -28,15 +28,16 @@ def row_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Exact distinct users, films, genre combinations, years and times."""
-    return profile.distinct_counts(
-        _rated_enriched(spark, base_dir),
-        {
-            "n_users": "user_id",
-            "n_items": "item_id",
-            "n_genres": "genres",
-            "n_years": "release_year",
-            "n_times": "ts",
-        },
+    of_rows = profile.distinct_counts(rated(spark, base_dir), {"n_users": "user_id", "n_times": "ts"}).first()
+    of_films = profile.distinct_counts(
+        _film_totals(spark, base_dir), {"n_items": "item_id", "n_genres": "genres", "n_years": "release_year"}
+    )
+    return of_films.select(
+        F.lit(of_rows["n_users"]).alias("n_users"),
+        "n_items",
+        "n_genres",
+        "n_years",
+        F.lit(of_rows["n_times"]).alias("n_times"),
     )
 
 
@@ -96,14 +97,15 @@ def effect_histogram(spark: SparkSession, base_dir: str, bins: int = 15) -> Data
 
 def mean_by_support(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean rating against row count per film, user and genre combination."""
-    return profile.mean_by_support(
-        _rated_enriched(spark, base_dir), {"item": "item_id", "user": "user_id", "genres": "genres"}
+    of_genres = profile.mean_of_totals(_film_totals(spark, base_dir), "genres")
+    return profile.mean_by_support(rated(spark, base_dir), {"item": "item_id", "user": "user_id"}).unionByName(
+        of_genres.select(F.lit("genres").alias("what"), F.col("genres").alias("key"), "n", "mean_rating")
     )
 
 
 def cumulative_share(spark: SparkSession, base_dir: str) -> DataFrame:
     """Genre combinations from smallest to largest with running share of rows."""
-    return profile.cumulative_share(_rated_enriched(spark, base_dir), "genres")
+    return profile.cumulative_share(_film_totals(spark, base_dir), "genres", F.col("n"))
 
 
 def concentration_count(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -113,7 +115,7 @@ def concentration_count(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def rating_by_release_year(spark: SparkSession, base_dir: str) -> DataFrame:
     """Mean, sd and count of ratings per release year."""
-    return profile.mean_by(_rated_enriched(spark, base_dir), [F.col("release_year")], with_sd=True)
+    return profile.mean_of_totals(_film_totals(spark, base_dir), "release_year")
 
 
 def rating_by_review_month(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -155,8 +157,8 @@ def top_items(spark: SparkSession, base_dir: str, k: int = 10) -> DataFrame:
 
 def approx_distinct_counts(spark: SparkSession, base_dir: str) -> DataFrame:
     """Sketch estimates of distinct users, films and genre combinations."""
-    return profile.approx_distinct_counts(
-        _rated_enriched(spark, base_dir), ["user_id", "item_id", "genres"]
+    return profile.approx_distinct_counts(rated(spark, base_dir), ["user_id", "item_id"]).unionByName(
+        profile.approx_distinct_counts(_film_totals(spark, base_dir), ["genres"])
     )
 
 
@@ -165,12 +167,12 @@ def approx_activity_quartiles(spark: SparkSession, base_dir: str) -> DataFrame:
     return profile.approx_activity_quartiles(rated(spark, base_dir), ACTIVITY_KEYS)
 
 
+@leaves_no_tables
 def rating_profile_report(spark: SparkSession, base_dir: str) -> DataFrame:
     """Headline statistics of the rated history, written as a table."""
-    rows = materialize(_rated_enriched(spark, base_dir), "rated-enriched")
-    counts = profile.distinct_counts(
-        rows, {"n_users": "user_id", "n_items": "item_id", "n_genres": "genres"}
-    ).first()
+    rows = rated(spark, base_dir)
+    totals = materialize(profile.film_totals(rows, films(spark, base_dir)), "film-totals")
+    counts = profile.distinct_counts(totals, {"n_items": "item_id", "n_genres": "genres"}).first()
     moments = profile.rating_moments(rows).first()
     mode = (
         profile.rating_distribution(rows)
@@ -179,10 +181,10 @@ def rating_profile_report(spark: SparkSession, base_dir: str) -> DataFrame:
         .first()
     )
     activity = {r["what"]: r for r in profile.activity_summary(rows, ACTIVITY_KEYS).collect()}
-    half = profile.concentration_count(profile.cumulative_share(rows, "genres")).first()
+    half = profile.concentration_count(profile.cumulative_share(totals, "genres", F.col("n"))).first()
     stats = [
         ("n_rows", moments["n"]),
-        ("n_users", counts["n_users"]),
+        ("n_users", activity["user"]["n_groups"] if "user" in activity else None),
         ("n_items", counts["n_items"]),
         ("n_genres", counts["n_genres"]),
         ("mean_rating", moments["mean_rating"]),

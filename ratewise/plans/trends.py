@@ -15,7 +15,7 @@ from ratewise.operators.splines import TermSpec
 from ratewise.operators.splits import coverage_split, nested_split
 from ratewise.plans.common import films, new_ratings, rated
 from ratewise.plans.modeling import LADDER, known_test_rows
-from ratewise.session import materialize
+from ratewise.session import leaves_no_tables, materialize
 
 LAMBDA = effects.DEFAULT_LAMBDA
 # Knot counts of the final model: release year, rating time.
@@ -182,6 +182,7 @@ def search_knots(
     return [(a, b, r) for (a, b), (r, _) in zip(pairs, scores)]
 
 
+@leaves_no_tables
 def knot_search(spark: SparkSession, base_dir: str) -> DataFrame:
     """Knot counts scored by error on the known new ratings: a coarse grid,
     then the fine grid of the coarse winner plus or minus one."""
@@ -238,6 +239,7 @@ def smooth_curve(rows: DataFrame, x: str, y: str, what: str, k: int = TREND_KNOT
     )
 
 
+@leaves_no_tables
 def smooth_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Smoothed rating by release year, by rating time and by calendar month
     of rating, and smoothed residual by release year, each with a 95% band."""
@@ -278,6 +280,7 @@ def ladder_rmse(
     return out, n_rows
 
 
+@leaves_no_tables
 def model_ladder(spark: SparkSession, base_dir: str) -> DataFrame:
     """All five models compared by RMSE on the test part of the nested split:
     mean, film, film and user, shrunken effects, and shrunken effects plus
@@ -294,6 +297,7 @@ def model_ladder(spark: SparkSession, base_dir: str) -> DataFrame:
     )
 
 
+@leaves_no_tables
 def final_evaluation(spark: SparkSession, base_dir: str) -> DataFrame:
     """Refit lambda-5 effects and the (15, 11) shrinkage splines on all
     training rows of the outer split and score the validation rows once."""

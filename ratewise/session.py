@@ -5,9 +5,10 @@ from __future__ import annotations
 import atexit
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
+from functools import wraps
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import DoubleType
@@ -92,6 +93,17 @@ def temporary_tables(spark: SparkSession, job: str) -> Iterator[None]:
         remove_folder(spark, folder)
 
 
+def leaves_no_tables(job: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Run ``job`` (spark, ...) inside :func:`temporary_tables`."""
+
+    @wraps(job)
+    def run(spark: SparkSession, *args, **kwargs) -> DataFrame:
+        with temporary_tables(spark, job.__name__):
+            return job(spark, *args, **kwargs)
+
+    return run
+
+
 def materialize(df: DataFrame, name: str) -> DataFrame:
     """Write ``df`` as Parquet to a fresh shared folder and read it back.
 

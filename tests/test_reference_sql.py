@@ -5,9 +5,9 @@ with nulls, repeats and repeated keys)."""
 import pytest
 
 from compare import assert_same_rows, data_dir, duck_rows
-from ratewise.plans import ingest, modeling, profiling, streams
+from ratewise.plans import ingest, modeling, profiling, serving, streams
 
-MODULES = (ingest, modeling, profiling, streams)
+MODULES = (ingest, modeling, profiling, serving, streams)
 
 
 def _cases():
