@@ -39,13 +39,37 @@ GOOD_COUNTS_FOR = 5.0
 SHARPNESS = 10.0
 CUT_BINS = 4096
 CUT_ROWS = 10_000
+BYTES_AT_ONCE = 2_000_000
 
 
-def gram_buckets(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
-    """Buckets of all n-grams of all texts in a row, and how many each text has."""
-    coded = [f" {t.lower()} ".encode() if t else b"" for t in texts]
-    row = np.frombuffer(b"".join(coded), dtype=np.uint8)
-    sizes = np.array([len(c) for c in coded], dtype=np.int64)
+def coded(text: str | None) -> bytes:
+    """A text as its n-grams are read from it."""
+    return f" {text.lower()} ".encode() if text else b""
+
+
+def in_pieces(texts: pa.Array, overlap: int) -> Iterator[tuple[list[bytes], np.ndarray]]:
+    """Coded texts, a few megabytes at a time, and the number of the text each is from.
+
+    Long texts come in pieces that overlap, so no text is too long to work on.
+    """
+    pieces, owners, held = [], [], 0
+    for number, text in enumerate(texts):
+        row = coded(text.as_py())
+        for start in range(0, max(1, len(row) - overlap), BYTES_AT_ONCE - overlap):
+            pieces.append(row[start : start + BYTES_AT_ONCE])
+            owners.append(number)
+            held += len(pieces[-1])
+            if held >= BYTES_AT_ONCE:
+                yield pieces, np.array(owners)
+                pieces, owners, held = [], [], 0
+    if pieces:
+        yield pieces, np.array(owners)
+
+
+def gram_buckets(pieces: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """Buckets of all n-grams of all pieces in a row, and how many each piece has."""
+    row = np.frombuffer(b"".join(pieces), dtype=np.uint8)
+    sizes = np.array([len(p) for p in pieces], dtype=np.int64)
     count = max(0, len(row) - GRAM + 1)
     key = np.zeros(count, dtype=np.uint64)
     for i in range(GRAM):
@@ -70,10 +94,11 @@ def fit_log_ratio(documents: DataFrame, good_ids: DataFrame) -> np.ndarray:
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw, good = np.zeros((2, 1 << BUCKET_BITS), dtype=np.int64)
         for batch in batches:
-            buckets, sizes = gram_buckets(batch["text"].to_pylist())
-            raw += np.bincount(buckets, minlength=len(raw))
             is_good = np.array([bool(g) for g in batch["good"].to_pylist()], dtype=bool)
-            good += np.bincount(buckets[np.repeat(is_good, sizes)], minlength=len(good))
+            for pieces, owners in in_pieces(batch["text"], GRAM - 1):
+                buckets, sizes = gram_buckets(pieces)
+                raw += np.bincount(buckets, minlength=len(raw))
+                good += np.bincount(buckets[np.repeat(is_good[owners], sizes)], minlength=len(good))
         seen = np.flatnonzero(raw)
         yield pa.RecordBatch.from_arrays([pa.array(seen), pa.array(raw[seen]), pa.array(good[seen])], ["bucket", "raw", "good"])
 
@@ -90,17 +115,20 @@ def fit_log_ratio(documents: DataFrame, good_ids: DataFrame) -> np.ndarray:
     return np.log((good + PRIOR_COUNT) / (raw * share + PRIOR_COUNT)).astype(np.float32)
 
 
-def passage_weights(texts: list[str | None], log_ratio: np.ndarray) -> list[float]:
+def passage_weights(texts: pa.Array, log_ratio: np.ndarray) -> np.ndarray:
     """Per text the smallest summed log ratio of ``PASSAGE`` n-grams in a row."""
-    buckets, sizes = gram_buckets(texts)
-    before = np.concatenate(([0.0], np.cumsum(log_ratio[buckets], dtype=np.float64)))
-    weights, start = [], 0
-    for size in sizes.tolist():
-        own = before[start : start + size + 1]
-        weights.append(float((own[PASSAGE:] - own[:-PASSAGE]).min()) if size > PASSAGE else float(own[-1] - own[0]))
-        start += size
-    # Sums over a batch differ in their last bits with the batch's other texts.
-    return [round(w, 6) for w in weights]
+    weights = np.full(len(texts), np.inf)
+    for pieces, owners in in_pieces(texts, GRAM + PASSAGE - 2):
+        buckets, sizes = gram_buckets(pieces)
+        before = np.concatenate(([0.0], np.cumsum(log_ratio[buckets], dtype=np.float64)))
+        start = 0
+        for owner, size in zip(owners.tolist(), sizes.tolist()):
+            own = before[start : start + size + 1]
+            least = (own[PASSAGE:] - own[:-PASSAGE]).min() if size > PASSAGE else own[-1] - own[0]
+            weights[owner] = min(weights[owner], least)
+            start += size
+    # Sums over a portion differ in their last bits with the portion's other texts.
+    return np.round(weights, 6)
 
 
 def weigh(documents: DataFrame, log_ratio: np.ndarray) -> DataFrame:
@@ -109,7 +137,7 @@ def weigh(documents: DataFrame, log_ratio: np.ndarray) -> DataFrame:
 
     def weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = passage_weights(batch["text"].to_pylist(), model.value)
+            found = passage_weights(batch["text"], model.value)
             yield pa.RecordBatch.from_arrays([batch["doc_id"], batch["text_hash"], pa.array(found, pa.float64())], ["doc_id", "text_hash", "log_weight"])
 
     return documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text").mapInArrow(

@@ -3,9 +3,11 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from ratewise.llm.quality import GRAM, best_cut, document_selection, gram_buckets, top_k_bound
+from ratewise.llm import quality
+from ratewise.llm.quality import GRAM, PASSAGE, best_cut, coded, document_selection, gram_buckets, passage_weights, top_k_bound
 
 WORDS = "river mill stone bridge water field morning harvest winter road".split()
 
@@ -46,9 +48,9 @@ def test_without_labels_all_stay(spark, tmp_path, documents):
 
 def test_grams_do_not_cross_texts():
     texts = ["abcdefg", "", None, "a", "xyzxyz"]
-    buckets, sizes = gram_buckets(texts)
+    buckets, sizes = gram_buckets([coded(t) for t in texts])
     assert sizes.tolist() == [len(f" {t} ") - GRAM + 1 if t and len(t) + 2 >= GRAM else 0 for t in texts]
-    alone = [gram_buckets([t])[0] for t in texts]
+    alone = [gram_buckets([coded(t)])[0] for t in texts]
     assert buckets.tolist() == np.concatenate(alone).tolist()
 
 
@@ -62,3 +64,17 @@ def test_bound_of_top_k(spark):
 def test_cut():
     assert best_cut(np.array([3.0, 4.0]), np.array([1.0, 2.0])) > 2.0
     assert best_cut(np.array([]), np.array([1.0])) == -np.inf
+
+
+def test_long_texts_in_pieces_weigh_the_same(monkeypatch):
+    draw = np.random.default_rng(0)
+    texts = pa.array(["".join(draw.choice(list("abcdé "), n)) for n in (0, 3, 11, 12, 13, 40, 5000, 30_000)] + [None])
+    ratio = draw.normal(size=1 << quality.BUCKET_BITS).astype(np.float32)
+    whole = passage_weights(texts, ratio)
+    buckets, sizes = gram_buckets([coded(texts[6].as_py())])
+    assert whole[6] == pytest.approx(min(ratio[buckets[i : i + PASSAGE]].sum() for i in range(sizes[0] - PASSAGE + 1)), abs=1e-4)
+    monkeypatch.setattr(quality, "BYTES_AT_ONCE", 100)
+    assert passage_weights(texts, ratio) == pytest.approx(whole, abs=1e-5)
+    # Each n-gram of a text is in exactly one piece.
+    cut = np.concatenate([gram_buckets(p)[0] for p, _ in quality.in_pieces(texts, GRAM - 1)])
+    assert np.array_equal(cut, gram_buckets([coded(t.as_py()) for t in texts])[0])
