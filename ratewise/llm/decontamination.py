@@ -1,9 +1,11 @@
 """Finding and removing benchmark passages in training text.
 
 The words of each benchmark item form windows of ten consecutive words. Their
-hashes are a small set that is broadcast; every word window of every document
-is looked up in it. Hits are then verified word for word, since two windows can
-share a hash. All steps are DataFrame expressions.
+hashes are a small set that goes to every task as a bit array (a Bloom filter);
+every word window of every document is looked up in it, inside the document's row.
+What the array may hold, with its words, is then verified word for word against the
+windows, so that only such windows are shuffled and never a text. All steps are
+DataFrame expressions.
 
 Defined results: a null text has no words, in a document as in an item; an item
 of fewer than ten words is one window, an item without words has none; repeated
@@ -13,6 +15,9 @@ gets its own row; an empty benchmark marks nothing; other columns are ignored.
 
 from __future__ import annotations
 
+import json
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,9 +25,9 @@ from ratewise.llm.tables import read_documents, read_table
 from ratewise.session import JobTables
 
 WINDOW = 10
-# Up to this many windows (16 bytes each) the set is broadcast; beyond it the
-# lookup is an ordinary join.
-BROADCAST_WINDOWS = 2_000_000
+# Bits per benchmark window, and how many of them a window sets: of a million other
+# windows about fifteen pass.
+BITS_PER_WINDOW, PROBES = 64, 4
 
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
@@ -59,60 +64,84 @@ def _folded(text: Column | str) -> Column:
     return F.replace(F.lower(text), F.lit("ς"), F.lit("σ"))
 
 
-def find_windows(documents: DataFrame, windows: DataFrame, tables: JobTables) -> DataFrame:
-    """Verified hits of ``windows`` in ``documents`` (doc_id, text).
+def _slot(window_hash: Column, probe: Column | int, bits: int) -> Column:
+    """One of the bits that stand for a hash, in an array of ``bits`` (a power of two)."""
+    first, step = window_hash.bitwiseAND(F.lit(bits - 1)), F.shiftrightunsigned(window_hash, 32)
+    return (first + probe * step.bitwiseOR(F.lit(1))).bitwiseAND(F.lit(bits - 1))
 
-    Returns one row per document with hits: doc_id, text_hash, hit_words (the
-    ascending numbers of its words that are hit) and item_ids.
-    """
-    windows = tables.write(windows, "windows")
-    hashed = (
-        windows.select("size", F.xxhash64(F.split(_folded("words"), " ")).alias("window_hash")).distinct()
-    )
-    sizes = [r.size for r in hashed.select("size").distinct().collect()]
-    if hashed.count() <= BROADCAST_WINDOWS:
-        hashed = F.broadcast(hashed)
 
-    def hashes(size: int) -> Column:
-        starts = F.when(F.size("w") >= size, F.sequence(F.lit(1), F.size("w") - size + 1)).otherwise(
-            F.array().cast("array<int>")
-        )
-        return F.transform(
-            starts,
-            lambda i: F.struct(
-                i.alias("start"), F.lit(size).alias("size"), F.xxhash64(F.slice("w", i, size)).alias("window_hash")
-            ),
-        )
+def window_filter(windows: DataFrame) -> tuple[list[int], Callable[[Column], Column]]:
+    """Sizes of the benchmark's windows, and a test whether a hash may be one of theirs.
 
-    keyed = documents.select("doc_id", F.xxhash64("text").alias("text_hash"), "text")
-    windows_of_text = F.concat(*[hashes(size) for size in sizes]) if sizes else F.array().cast(
-        "array<struct<start:int,size:int,window_hash:bigint>>"
-    )
-    found = (
-        keyed.select("doc_id", "text_hash", words_of(_folded("text")).alias("w"))
-        .select("doc_id", "text_hash", F.inline(windows_of_text))
-        .join(hashed, ["size", "window_hash"])
-        .groupBy("doc_id", "text_hash")
-        .agg(F.collect_set(F.struct("start", "size")).alias("places"))
-    )
-    found = tables.write(found, "found")
-    places = F.transform(
-        "places",
-        lambda p: F.struct(p.start.alias("start"), p.size.alias("size"), F.array_join(F.slice("w", p.start, p.size), " ").alias("words")),
+    What comes to the driver is in proportion to the benchmark.
+    """
+    hashed = windows.select("size", F.xxhash64(F.split(_folded("words"), " ")).alias("window_hash"))
+    counts = hashed.groupBy("size").count().collect()
+    bits = 1 << (max(1, sum(r["count"] for r in counts)) * BITS_PER_WINDOW - 1).bit_length()
+    slots = hashed.select(F.explode(F.array(*[_slot(F.col("window_hash"), i, bits) for i in range(PROBES)])).alias("slot"))
+    one = F.call_function("shiftleft", F.lit(1).cast("long"), (F.col("slot") % 64).cast("int"))
+    filled = [0] * (bits // 64)
+    for row in slots.groupBy(F.floor(F.col("slot") / 64).alias("place")).agg(F.bit_or(one).alias("bits")).collect():
+        filled[row.place] = row.bits
+    # Parsed once, when the plan is made.
+    array = F.from_json(F.lit(json.dumps(filled)), "array<long>")
+
+    def may_hold(window_hash: Column) -> Column:
+        found = F.lit(True)
+        for i in range(PROBES):
+            slot = _slot(window_hash, i, bits)
+            found = found & (F.getbit(F.get(array, F.shiftright(slot, 6).cast("int")), (slot % 64).cast("int")) == 1)
+        return found
+
+    return sorted(r["size"] for r in counts), may_hold
+
+
+def scan_documents(documents: DataFrame, windows: DataFrame) -> DataFrame:
+    """doc_id, text_hash, n_words and the windows of each row of ``documents`` that may
+    be among ``windows``: structs of start, size and words."""
+    sizes, may_hold = window_filter(windows)
+
+    def candidates(size: int) -> Column:
+        starts = F.when(F.size("w") >= size, F.sequence(F.lit(1), F.size("w") - size + 1)).otherwise(F.array().cast("array<int>"))
+        found = F.filter(starts, lambda i: may_hold(F.xxhash64(F.slice("w", i, size))))
+        return F.transform(found, lambda i: F.struct(i.alias("start"), F.lit(size).alias("size")))
+
+    none = F.array().cast("array<struct<start:int,size:int>>")
+    scanned = documents.select("doc_id", "text", words_of(_folded("text")).alias("w")).select(
+        "doc_id",
+        F.xxhash64("text").alias("text_hash"),
+        F.size("w").cast("long").alias("n_words"),
+        F.concat(none, *[candidates(size) for size in sizes]).alias("places"),
+        "text",
     )
-    verified = (
-        keyed.join(found, ["doc_id", "text_hash"])
-        .dropDuplicates(["doc_id", "text_hash"])
-        .select("doc_id", "text_hash", "places", words_of(_lowered(F.col("text"))).alias("w"))
-        .select("doc_id", "text_hash", F.inline(places))
-        .join(F.broadcast(windows) if sizes and windows.count() <= BROADCAST_WINDOWS else windows, ["size", "words"])
+    # Read again as they stand, but for A to Z; only where something was found.
+    exact = F.when(F.size("places") > 0, words_of(_lowered(F.col("text"))))
+    with_words = F.transform(
+        "places", lambda p: F.struct(p.start.alias("start"), p.size.alias("size"), F.array_join(F.slice("exact", p.start, p.size), " ").alias("words"))
     )
+    return scanned.withColumn("exact", exact).select("doc_id", "text_hash", "n_words", with_words.alias("places"))
+
+
+def verify_windows(scanned: DataFrame, windows: DataFrame) -> DataFrame:
+    """Hits of ``windows`` among the candidates of ``scan_documents``.
+
+    Returns one row per document with hits: doc_id, text_hash, hit_words (the
+    ascending numbers of its words that are hit) and item_ids.
+    """
+    found = scanned.where(F.size("places") > 0).select("doc_id", "text_hash", F.inline("places")).join(windows, ["size", "words"])
     hit_words = F.flatten(F.collect_set(F.sequence("start", F.col("start") + F.col("size") - 1)))
-    return verified.groupBy("doc_id", "text_hash").agg(
+    return found.groupBy("doc_id", "text_hash").agg(
         F.array_sort(F.array_distinct(hit_words)).alias("hit_words"), F.collect_set("item_id").alias("item_ids")
     )
 
 
+def find_windows(documents: DataFrame, windows: DataFrame, tables: JobTables) -> DataFrame:
+    """Verified hits of ``windows`` in ``documents`` (doc_id, text), as
+    ``verify_windows`` returns them."""
+    windows = tables.write(windows, "windows")
+    return verify_windows(tables.write(scan_documents(documents, windows).where(F.size("places") > 0), "scanned"), windows)
+
+
 def remove_hit_words(text: Column, hit_words: Column) -> Column:
     """The text without its hit words and what stands between them and the next word."""
     pieces = F.regexp_extract_all(text, F.lit(WORD + GAP), F.lit(0))
@@ -145,13 +174,12 @@ def benchmark_overlap(spark: SparkSession, base_dir: str) -> DataFrame:
     documents = read_documents(spark, base_dir)
     benchmark = read_table(spark, base_dir, "benchmark", "item_id", "text")
     with JobTables(spark, "benchmark-overlap") as tables:
-        hits = tables.write(find_windows(documents, benchmark_windows(benchmark), tables), "hits")
+        windows = tables.write(benchmark_windows(benchmark), "windows")
+        scanned = tables.write(scan_documents(documents, windows), "scanned")
+        hits = tables.write(verify_windows(scanned, windows), "hits")
         names = F.array_sort(F.transform("item_ids", lambda i: i.cast("string")))
-        counts = documents.select(
-            "doc_id", F.xxhash64("text").alias("text_hash"), F.size(words_of(F.col("text"))).cast("long").alias("n_words")
-        )
         return tables.result(
-            counts.join(hits, ["doc_id", "text_hash"], "left").select(
+            scanned.drop("places").join(hits, ["doc_id", "text_hash"], "left").select(
                 "doc_id",
                 "n_words",
                 F.coalesce(F.size("hit_words"), F.lit(0)).cast("long").alias("n_hit"),
