@@ -50,6 +50,11 @@ def with_genres(rows: DataFrame, films: DataFrame) -> DataFrame:
     return rows.join(films.select("item_id", "genres"), "item_id", "left")
 
 
+def genre_names(genres: Column) -> Column:
+    """The single names in ``genres``, each once; one null name for null genres."""
+    return F.coalesce(F.array_distinct(F.split(genres, r"\|", -1)), F.array(F.lit(None).cast("string")))
+
+
 def _b(name: str, k: int) -> str:
     return f"{name}_{k}"
 

@@ -9,10 +9,11 @@ task, unlike a window sorted per key.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.operators.profile import HALF_STARS
+from ratewise.session import materialize
 
 RATING_COLUMNS = ("user_id", "item_id", "rating", "ts")
 
@@ -83,15 +84,19 @@ def known_pairs_only(rows: DataFrame, history: DataFrame) -> DataFrame:
 
 def not_in_history(rows: DataFrame, history: DataFrame) -> DataFrame:
     """Rows with no identical history row on all four columns (null equals
-    only null). Repeated rows each stay, unlike a set difference."""
-    # No distinct on the history side: an anti join only asks whether a match
-    # exists, so repeated history rows cost nothing but an extra shuffle.
-    h = history.select(*[F.col(c).alias(f"_h_{c}") for c in RATING_COLUMNS])
-    cond = None
-    for c in RATING_COLUMNS:
-        term = F.col(c).eqNullSafe(F.col(f"_h_{c}"))
-        cond = term if cond is None else cond & term
-    return rows.join(h, cond, "left_anti")
+    only null). Repeated rows each stay, unlike a set difference.
+
+    The history is first reduced to what occurs in ``rows``. These are written, so
+    their size is known, and a small batch goes to where the history is read
+    instead of the history being shuffled.
+    """
+
+    def same(left: str, right: str) -> Column:
+        return F.expr(" and ".join(f"{left}.{c} <=> {right}.{c}" for c in RATING_COLUMNS))
+
+    batch = materialize(rows, "batch")
+    present = history.select(*RATING_COLUMNS).alias("log").join(batch.alias("new"), same("log", "new"), "left_semi")
+    return batch.alias("new").join(present.alias("old"), same("new", "old"), "left_anti")
 
 
 def first_rating_after(requests: DataFrame, ratings: DataFrame) -> DataFrame:

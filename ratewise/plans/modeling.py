@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.operators import effects, splits
+from ratewise.operators.backtest import yearly_errors
 from ratewise.operators.history import known_pairs_only, upsert
 from ratewise.plans.common import FILMS_CTE, NEW_RATINGS_CTE, RATED_CTE, effects_cte
-from ratewise.plans.common import films, new_ratings, rated, rating_log
+from ratewise.plans.common import films, new_ratings, rated, rating_log, with_review_time
 from ratewise.session import leaves_no_tables, new_folder
 from ratewise.sources import tables
 
@@ -53,6 +54,33 @@ def regularized_genre_effects(spark: SparkSession, base_dir: str, lam: float = L
     return _fit(spark, base_dir, (lam,)).genre_table()
 
 
+def genre_effects_by_name(spark: SparkSession, base_dir: str, lam: float = LAMBDA) -> DataFrame:
+    """Shrunken effect of each single genre name, beside the mean effect of the genre
+    combinations that carry it.
+
+    Both follow from the table of combinations: its effects times ``n + lambda`` are
+    the residual sums.
+    """
+    combinations = _fit(spark, base_dir, (lam,)).genre_table()
+    n = F.sum("n")
+    return (
+        combinations.select(F.explode(effects.genre_names(F.col("genres"))).alias("genre"), "n", "b_genres")
+        .groupBy("genre")
+        .agg(
+            n.alias("n"),
+            F.count(F.lit(1)).alias("n_combinations"),
+            (F.sum(F.col("b_genres") * (F.col("n") + F.lit(float(lam)))) / (n + F.lit(float(lam)))).alias("b_genre"),
+            (F.sum(F.col("b_genres") * F.col("n")) / n).alias("b_combinations"),
+        )
+    )
+
+
+def yearly_backtest(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Error of the effects model on each calendar year when fitted on all earlier ones."""
+    dated = with_review_time(rated(spark, base_dir).where(F.col("ts").isNotNull()))
+    return yearly_errors(dated, films(spark, base_dir), LAMBDA)
+
+
 def store_model(fit: effects.EffectFit, spark: SparkSession, name: str = "effect-model") -> str:
     """Write the stored form of a fitted model; returns its path."""
     path = new_folder(spark, name)
@@ -265,6 +293,44 @@ RESIDUALS_SQL = f"""with {_MODEL5}, p as (
 )
 select user_id, item_id, rating, ts, prediction, rating - prediction as residual from p"""
 
+GENRE_EFFECTS_BY_NAME_SQL = f"""with {_MODEL5}, named as (
+  select unnest(case when t.genres is null then [null] else list_distinct(string_split(t.genres, '|')) end) as genre,
+    t.genres, t.rating - m.mu - i.b_item - u.b_user as left_over, i.b_genres
+  from train_g t cross join mu m join eff_item_scores i on i.item_id = t.item_id join eff_user u on u.user_id = t.user_id
+)
+select genre, count(*) as n, count(distinct genres) + max(case when genres is null then 1 else 0 end) as n_combinations,
+  sum(left_over) / (count(*) + 5.0) as b_genre, avg(b_genres) as b_combinations
+from named group by genre"""
+
+YEARLY_BACKTEST_SQL = f"""with {FILMS_CTE}, r as (
+  select l.user_id, l.item_id, l.rating, f.genres, cast(year(make_timestamp(l.ts * 1000000)) as integer) as y
+  from rating_log l left join films f on f.item_id = l.item_id where l.rating is not null and l.ts is not null
+), years as (
+  select distinct y as review_year from r where y > (select min(y) from r)
+), t as (
+  select * from years join r on r.y < review_year
+), mu as (
+  select review_year, avg(rating) as mu, count(*) as n_train from t group by review_year
+), bi as (
+  select review_year, item_id, sum(rating - mu) / (count(*) + 5.0) as b_item from t join mu using (review_year) group by all
+), bu as (
+  select review_year, user_id, sum(rating - mu - b_item) / (count(*) + 5.0) as b_user
+  from t join mu using (review_year) join bi using (review_year, item_id) group by all
+), bg as (
+  select review_year, genres, sum(rating - mu - b_item - b_user) / (count(*) + 5.0) as b_genres
+  from t join mu using (review_year) join bi using (review_year, item_id) join bu using (review_year, user_id) group by all
+), scored as (
+  select m.review_year, m.n_train, r.rating - m.mu as off_mean, b_item + b_user + b_genres as effect
+  from r join mu m on m.review_year = r.y
+  left join bi on bi.review_year = r.y and bi.item_id = r.item_id
+  left join bu on bu.review_year = r.y and bu.user_id = r.user_id
+  left join bg on bg.review_year = r.y and bg.genres is not distinct from r.genres
+)
+select review_year, n_train, count(*) as n_test, count(effect) as n_scored,
+  sqrt(avg(off_mean * off_mean) filter (where effect is not null)) as rmse_mean,
+  sqrt(avg(power(off_mean - effect, 2))) as rmse
+from scored group by review_year, n_train"""
+
 RMSE_SQL = f"""with {_MODEL5}, {NEW_RATINGS_CTE}, p as ({_PREDICT})
 select
   case when count(*) > 0 and count(prediction) = count(*)

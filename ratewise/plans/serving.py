@@ -59,9 +59,8 @@ def user_genre_preferences(spark: SparkSession, base_dir: str, lam: float = LAMB
     by_genres = effects.with_genres(scored, fit.items).groupBy("user_id", "genres").agg(
         F.count(F.lit(1)).alias("n"), F.sum(residual).alias("s")
     )
-    names = F.coalesce(F.array_distinct(F.split("genres", r"\|", -1)), F.array(F.lit(None).cast("string")))
     preferences = (
-        by_genres.select("user_id", F.explode(names).alias("genre"), "n", "s")
+        by_genres.select("user_id", F.explode(effects.genre_names(F.col("genres"))).alias("genre"), "n", "s")
         .groupBy("user_id", "genre")
         .agg(F.sum("n").alias("n"), (F.sum("s") / (F.sum("n") + F.lit(float(lam)))).alias("preference"))
     )
