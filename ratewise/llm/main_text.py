@@ -8,9 +8,11 @@ that it lies in. Neighbours of it that score nearly as well, or are long paragra
 almost without links, belong to it. Outside article and main elements, so do the
 headings before and between these, and other blocks there with few links.
 
-Left out wherever they stand: scripts, styles, forms and other elements that
-hold no prose, and menus, headers, footers, sidebars, notices, adverts and
-reader comments, known by their element, role or class names.
+Left out wherever they stand: scripts, styles and other elements that hold no
+prose, and menus, headers, footers, sidebars, notices, adverts and reader comments,
+known by their element, role or class names; but no heading of an article goes by its
+class. Forms are left out unless they hold the page or far more prose than fields. A
+header stays in an article, and where there is none if it has the headline.
 
 Defined results: a null or empty page, or one without prose, has an empty text;
 of elements with equal points the first on the page wins; unclosed and stray
@@ -22,6 +24,7 @@ from __future__ import annotations
 
 import html
 import re
+from collections import Counter
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -31,16 +34,21 @@ from ratewise.llm.tables import read_table
 
 # Elements whose content is never prose of the article.
 SKIPPED = frozenset(
-    "head title script style noscript template svg math iframe object canvas audio video map nav footer aside form "
+    "head title script style noscript template svg math iframe object canvas audio video map nav footer aside "
     "button select textarea input menu dialog".split()
 )
 # Elements whose content is not markup and ends only at their own end tag.
 RAW = frozenset("script style title textarea iframe noembed noframes xmp".split())
 EMPTY = frozenset("area base br col embed hr img input link meta param source track wbr".split())
+# What a form holds only if it is wrapped around a page, and the prose that one
+# without these must have for each field.
+OF_PAGES = frozenset("article main header nav footer h1".split())
+PROSE_PER_FIELD = 200
 BLOCKS = frozenset(
     "html head body article main section div p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd table thead tbody tfoot tr td th caption "
     "blockquote pre figure figcaption address header footer nav aside form fieldset details summary hgroup center".split()
 )
+FIELDS = frozenset("input select textarea button".split())
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 # Elements that end where another of their kind begins, and where the search stops.
 SELF_ENDING = {
@@ -53,7 +61,7 @@ SELF_ENDING = {
 }
 
 TAG = re.compile(
-    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*>|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+>|[^>]*(?:>|\Z))""", re.DOTALL
+    r"""<!--.*?(?:-->|\Z)|<[!?][^>]*(?:>|\Z)|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+>|[^>]*(?:>|\Z))""", re.DOTALL
 )
 NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.IGNORECASE)
 HIDDEN = re.compile(r"""\shidden(?:[\s=>/]|$)|aria-hidden\s*=\s*["']?true|display\s*:\s*none""", re.IGNORECASE)
@@ -70,26 +78,23 @@ PARAGRAPHS = frozenset("p pre blockquote td li dd div section article main body
 
 
 class Element:
-    __slots__ = ("tag", "parent", "skipped", "parts", "own", "linked", "points", "order", "size", "size_linked")
+    __slots__ = ("tag", "parent", "skipped", "parts", "own", "linked", "points", "order", "size", "size_linked", "fields")
 
     def __init__(self, tag: str, parent: Element | None, skipped: bool, order: int):
         self.tag, self.parent, self.skipped, self.order = tag, parent, skipped, order
         self.parts: list[str | Element] = []
-        self.own = self.linked = self.size = self.size_linked = 0
+        self.own = self.linked = self.size = self.size_linked = self.fields = 0
         self.points = 0.0
 
 
-def _is_beside(tag: str, attributes: str, parent: Element | None) -> bool:
+def _is_beside(tag: str, attributes: str, in_article: bool) -> bool:
     """Whether an element stands beside the article."""
     if tag in SKIPPED:
         return True
-    if tag == "header":
-        # The header of an article holds its headline; any other is the page's.
-        while parent is not None and parent.tag not in ("article", "main"):
-            parent = parent.parent
-        return parent is None
-    if len(attributes) < 5 or tag in ("html", "body", "article", "main"):
+    if len(attributes) < 5 or tag in ("html", "body", "article", "main", "header"):
         return False
+    if tag in HEADINGS and in_article:
+        return bool(HIDDEN.search(attributes))
     names = " ".join(next(filter(None, m), "") for m in NAMES.findall(attributes))
     return bool(names and BESIDE.search(names) and not PROSE.search(names)) or bool(HIDDEN.search(attributes))
 
@@ -98,6 +103,8 @@ def parse(page: str) -> list[Element]:
     """All block elements in page order, with their text; the first is the root."""
     root = Element("#page", None, False, 0)
     elements, here, links, at = [root], root, 0, 0
+    # How many elements of each kind are open, so that stray tags need no search.
+    open_tags: Counter[str] = Counter()
     length = len(page)
 
     def add(text: str) -> None:
@@ -108,6 +115,15 @@ def parse(page: str) -> list[Element]:
             if links:
                 here.linked += size
 
+    def close(element: Element) -> Element:
+        """End ``element`` and all inside it that is open; what is around it is next."""
+        ended = here
+        while ended is not element:
+            open_tags[ended.tag] -= 1
+            ended = ended.parent
+        open_tags[element.tag] -= 1
+        return element.parent
+
     while at < length:
         found = TAG.search(page, at)
         if found is None:
@@ -122,11 +138,11 @@ def parse(page: str) -> list[Element]:
             if tag == "a":
                 links = max(0, links - 1)
             elif tag in BLOCKS or tag in SKIPPED:
-                target = here
-                while target is not None and target.tag != tag:
-                    target = target.parent
-                if target is not None and target.parent is not None:
-                    here, links = target.parent, 0
+                if open_tags[tag]:
+                    target = here
+                    while target.tag != tag:
+                        target = target.parent
+                    here, links = close(target), 0
                 add(" ")
             continue
         if tag == "a":
@@ -135,17 +151,19 @@ def parse(page: str) -> list[Element]:
             add(" ")
         elif tag in BLOCKS or tag in SKIPPED:
             if tag in BLOCKS and here.tag == "p" or tag in HEADINGS and here.tag in HEADINGS:
-                here, links = here.parent, 0
-            elif tag in SELF_ENDING:
+                here, links = close(here), 0
+            elif tag in SELF_ENDING and any(open_tags[t] for t in SELF_ENDING[tag][0]):
                 ended, within = SELF_ENDING[tag]
                 target = here
-                while target is not None and target.tag not in ended and target.tag not in within:
+                while target.tag not in ended and target.tag not in within:
                     target = target.parent
-                if target is not None and target.tag in ended:
-                    here, links = target.parent, 0
+                if target.tag in ended:
+                    here, links = close(target), 0
+            if tag in FIELDS and "hidden" not in found[3]:
+                here.fields += 1
             if tag in EMPTY:
                 continue
-            skipped = here.skipped or _is_beside(tag, found[3], here)
+            skipped = here.skipped or _is_beside(tag, found[3], open_tags["article"] + open_tags["main"] > 0)
             element = Element(tag, here, skipped, len(elements))
             here.parts.append(element)
             elements.append(element)
@@ -154,9 +172,56 @@ def parse(page: str) -> list[Element]:
                 at = end.end() if end else length
             else:
                 here = element
+                open_tags[tag] += 1
     return elements
 
 
+def _leave_out(elements: list[Element]) -> None:
+    """Skip the forms and headers that don't belong to an article, with all inside."""
+    text, fields, of_page = ([0] * len(elements) for _ in range(3))
+    for e in reversed(elements):
+        text[e.order] += e.own
+        fields[e.order] += e.fields
+        if e.parent is not None:
+            up = e.parent.order
+            text[up] += text[e.order]
+            fields[up] += fields[e.order]
+            of_page[up] += of_page[e.order] + (e.tag in OF_PAGES)
+    has_article = any(e.tag in ("article", "main") and not e.skipped for e in elements)
+    # The last header before the first paragraph has the headline if no other heading follows it.
+    headline, inside = None, set()
+    for e in elements if not has_article else ():
+        if e.skipped:
+            continue
+        if e.tag == "header" or e.parent is not None and e.parent.order in inside:
+            inside.add(e.order)
+            if e.tag == "header":
+                headline = None
+            elif e.tag in HEADINGS:
+                headline = e
+        elif e.tag in ("h1", "h2"):
+            headline = None
+        elif e.tag == "p":
+            break
+    kept = set()
+    while headline is not None:
+        kept.add(headline.order)
+        headline = headline.parent
+    in_article = set()
+    for e in elements[1:]:
+        up = e.parent
+        if e.tag in ("article", "main") or up.order in in_article:
+            in_article.add(e.order)
+        if up.skipped:
+            e.skipped = True
+        elif e.tag == "form":
+            e.skipped = not of_page[e.order] and text[e.order] < PROSE_PER_FIELD * (1 + fields[e.order])
+        elif e.tag == "header":
+            e.skipped = e.skipped or e.order not in in_article and e.order not in kept
+        if e.skipped:
+            e.own = e.linked = 0
+
+
 def _score(elements: list[Element]) -> None:
     for element in reversed(elements):
         element.size += element.own
@@ -232,6 +297,7 @@ def main_text(page: str | None) -> str:
     if not page:
         return ""
     elements = parse(page)
+    _leave_out(elements)
     _score(elements)
     candidates = [e for e in elements if not e.skipped and e.size]
     if not candidates:

@@ -1,5 +1,7 @@
 """Extraction from small made-up pages."""
 
+import time
+
 from ratewise.llm.main_text import main_text, page_texts
 
 PROSE = "The river rose in spring, as it always had, and the mill stood idle for a week. " * 3
@@ -35,6 +37,29 @@ def test_long_article_keeps_headline_and_short_blocks():
     assert main_text(parts) == f"Headline By us {text} More " + " ".join([PROSE.strip()] * 20)
 
 
+def test_form_around_the_page():
+    fields = "<input type=hidden name=a><input name=q><button>Go</button>"
+    assert main_text(f"<body><form>{fields}<nav>menu</nav><div><h1>Head</h1><p>{PROSE}</p></div></form>") == f"Head {PROSE.strip()}"
+    assert main_text(f"<form>{fields}<div><p>{PROSE * 4}</p></div></form>") == (PROSE * 4).strip()
+    assert main_text(f"<div><p>{PROSE}</p><form><p>Your mail, please</p>{fields}</form></div>") == PROSE.strip()
+
+
+def test_headings_and_headers():
+    article = f'<article><h2 class="section-header">Part</h2><p>{PROSE}</p></article>'
+    assert main_text(article) == f"Part {PROSE.strip()}"
+    assert main_text(f"<div><header><h1>Headline</h1></header><p>{PROSE}</p></div>") == f"Headline {PROSE.strip()}"
+    site = f"<div><header><h1>Site</h1></header><div><h1>Headline</h1><p>{PROSE}</p></div></div>"
+    assert main_text(site) == f"Headline {PROSE.strip()}"
+
+
+def test_time_grows_with_the_page_only():
+    began = time.process_time()
+    main_text("<div>" * 100_000 + "<b>x" + "</section>" * 100_000)
+    main_text("<! " * 100_000)
+    main_text("<div>" * 50_000 + "<li>x</td>" * 50_000)
+    assert time.process_time() - began < 10
+
+
 def test_odd_pages():
     assert main_text(None) == main_text("") == main_text("<html><body></body></html>") == ""
     assert main_text("only text, no markup") == "only text, no markup"
