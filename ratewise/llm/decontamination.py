@@ -139,7 +139,7 @@ def find_windows(documents: DataFrame, windows: DataFrame, tables: JobTables) ->
     """Verified hits of ``windows`` in ``documents`` (doc_id, text), as
     ``verify_windows`` returns them."""
     windows = tables.write(windows, "windows")
-    return verify_windows(tables.write(scan_documents(documents, windows).where(F.size("places") > 0), "scanned"), windows)
+    return verify_windows(tables.write(scan_documents(documents, windows), "scanned"), windows)
 
 
 def remove_hit_words(text: Column, hit_words: Column) -> Column:
