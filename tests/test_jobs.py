@@ -44,7 +44,7 @@ def test_approximate_profiles_are_close(spark):
     exact = profiling.distinct_counts(spark, base).first()
     approx = {r.what: r.estimate for r in profiling.approx_distinct_counts(spark, base).collect()}
     genres_non_null = (
-        profiling._rated_enriched(spark, base).where(F.col("genres").isNotNull()).select("genres").distinct().count()
+        profiling._film_totals(spark, base).where(F.col("genres").isNotNull()).select("genres").distinct().count()
     )
     assert approx["user_id"] == pytest.approx(exact.n_users, rel=0.05)
     assert approx["item_id"] == pytest.approx(exact.n_items, rel=0.05)
