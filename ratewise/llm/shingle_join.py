@@ -407,17 +407,10 @@ def _sharing_keys(known: DataFrame, firsts: DataFrame, tables: JobTables) -> Dat
     """
     same_set = [c for c in firsts.columns if c != "first_id"]
     one_each = known.join(firsts.withColumnRenamed("first_id", "doc_id"), ["doc_id", *same_set], "left_semi")
-    one_each = tables.write(one_each.select("doc_id", "keys"), "one-each")
-    tables.drop("sets")
-    keys = one_each.select(F.col("doc_id").alias("a"), F.explode("keys").alias("key"))
-    # Counted in each task before the shuffle, so a very common key is no load. Most
-    # keys are of one document or two, whose link is then known; only for the others
-    # are the documents looked up again.
-    heads = tables.write(
-        keys.groupBy("key").agg(F.min("a").alias("b"), F.max("a").alias("last"), F.count("*").alias("n")).where("b < last"), "heads"
-    )
-    others = keys.join(heads.where("n > 2"), "key").where("a != b and a != last").select("a", "b")
-    return heads.select(F.col("last").alias("a"), "b").union(others)
+    keys = tables.write(one_each.select(F.col("doc_id").alias("a"), F.explode("keys").alias("key")), "keys")
+    # Counted in each task before the shuffle, so a very common key is no load.
+    heads = keys.groupBy("key").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b < last")
+    return keys.join(heads, "key").where("a != b").select("a", "b")
 
 
 def link_documents(
@@ -439,8 +432,8 @@ def link_documents(
     blocks = connected_components(may_link, tables, "blocks").select(
         F.col("component").alias("block"), F.col("node").alias("doc_id")
     )
-    for used in ("one-each", "heads"):
-        tables.drop(used)
+    tables.drop("sets")
+    tables.drop("keys")
     sizes = rows.where("doc_id = first_id").groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
     placed = tables.write(_top_nodes(blocks, sizes), "placed")
     texts = documents.select("doc_id", text_or_empty().alias("text"))
