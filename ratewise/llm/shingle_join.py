@@ -5,10 +5,11 @@ at least a given percentage of their union. By default a shingle has four words
 and the percentage is 85.
 
 Blocks. Documents of similar size cut the range of shingle hashes into the same
-m slices. Linked documents differ in at most D shingles, so with m > D slices at
-least m - D of them are equal. Every document emits a key per slice; documents
-that share a key may be linked, those that share none cannot be. The connected
-groups of that relation are the blocks, and no link leaves a block. Shingles that
+m slices. Linked documents differ in at most D shingles, so in at most D slices,
+and m is larger than D. Every document emits keys of its first D + 1 filled slices,
+of which at least one is equal in both; documents that share a key may be linked,
+those that share none cannot be. The connected groups of that relation are the
+blocks, and no link leaves a block. Shingles that
 one document in a thousand has, such as those of licence lines, are left out of
 the slices: that takes nothing from the guarantee, since two sets without them
 differ in no more shingles than before, and keeps blocks small.
@@ -36,10 +37,11 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ratewise.llm.components import connected_components, fewer_links
+from ratewise.llm.components import connected_components, fewer_links, stars
 from ratewise.llm.tables import read_documents, text_or_empty
 from ratewise.session import JobTables
 
@@ -52,6 +54,7 @@ CLASS_STEP = 1.5
 COMMON_SHARE = 0.001
 COMMON_LEAST = 50
 SHINGLES_AT_ONCE = 4_000_000
+KEYS_AT_ONCE = 1_000_000
 
 WORD_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 BYTE_FACTOR = 0xD6E8FEB86659FD93
@@ -111,38 +114,45 @@ def shingle_sets(texts: list[bytes], words: int = WORDS) -> list[np.ndarray]:
 
 
 def size_classes(size: int, percent: int) -> list[tuple[int, int, int]]:
-    """Classes that a set of this size takes part in: number, slices, spare slices.
+    """Classes that a set of this size takes part in: number, slices, keys needed.
 
-    Any two sets that can be linked share a class. ``spare`` more slices than
-    needed are cut, so that up to ``spare`` empty ones need no key.
+    Any two sets that can be linked share a class. Of its slices, fewer than
+    ``needed`` differ between this set and any that it can be linked to there.
     """
     found, low, number = [], 1, 0
     while low <= size:
         following = max(low + 1, int(low * CLASS_STEP))
         high = (following - 1) * 100 // percent
         if size <= high:
-            differ = (100 - percent) * (following - 1 + high) // (100 + percent)
+            partner = size * 100 // percent if size < following else following - 1
+            differ = (100 - percent) * (size + partner) // (100 + percent)
+            most = (100 - percent) * (following - 1 + high) // (100 + percent)
             if differ:
-                spare = 4 + differ // 8
-                found.append((number, differ + 1 + spare, spare))
+                # A few slices more than can differ, since some are empty.
+                found.append((number, most + 5 + most // 8, differ + 1))
         low, number = following, number + 1
     return found
 
 
 def slice_keys(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
-    """Keys of a set's slices in all its classes, without the ``common`` shingles."""
+    """Keys of a set in all its classes, without the ``common`` shingles.
+
+    Two linked sets have the same first equal slice that is not empty, and before
+    it only slices that differ. So each set needs keys of one slice more than can
+    differ. A set with fewer filled slices has keys of its empty ones too.
+    """
     keys, size = [], len(shingles)
     if len(common):
         at = np.minimum(np.searchsorted(common, shingles), len(common) - 1)
         shingles = shingles[common[at] != shingles]
     values = mixed(shingles + np.uint64(1))
-    for number, slices, spare in size_classes(size, percent):
+    for number, slices, needed in size_classes(size, percent):
         part = ((shingles >> np.uint64(32)) * np.uint64(slices)) >> np.uint64(32)
         starts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1]))[: len(part)])
         place = part[starts] + np.uint64(number << 40)
         if len(starts):
-            keys.append(mixed(np.add.reduceat(values, starts) ^ mixed(place)))
-        if slices - len(starts) > spare:
+            keys.append(mixed(np.add.reduceat(values, starts) ^ mixed(place))[:needed])
+        if len(starts) < needed:
             missing = np.setdiff1d(np.arange(slices, dtype=np.uint64), part) + np.uint64(number << 40)
             keys.append(mixed(~mixed(missing)))
     return np.concatenate(keys) if keys else np.zeros(0, np.uint64)
@@ -377,13 +387,12 @@ def _shingles_of(documents: DataFrame, words: int) -> DataFrame:
     )
 
 
-def _top_nodes(blocks: DataFrame, sizes: DataFrame) -> DataFrame:
+def _top_nodes(sized: DataFrame) -> DataFrame:
     """block, node, doc_id and n_shingles: documents of a block by size, packed in nodes.
 
     A document's node follows from counts per size, so no task sees a whole
     block. A size that fills nodes of its own is dealt over them by hash.
     """
-    sized = blocks.join(sizes, "doc_id")
     smaller = Window.partitionBy("block").orderBy("n_shingles").rowsBetween(Window.unboundedPreceding, -1)
     placed = (
         sized.groupBy("block", "n_shingles")
@@ -400,17 +409,72 @@ def _top_nodes(blocks: DataFrame, sizes: DataFrame) -> DataFrame:
     return sized.join(placed, ["block", "n_shingles"]).select("block", node.cast("long").alias("node"), "doc_id", "n_shingles")
 
 
-def _sharing_keys(known: DataFrame, firsts: DataFrame, tables: JobTables) -> DataFrame:
-    """Links (a, b) from the first document of each equal set to the first one with the same key.
+def _first_of_key(keys: np.ndarray) -> np.ndarray:
+    """For each place in the sorted ``keys``, the place where its key starts."""
+    starts = np.concatenate(([True], keys[1:] != keys[:-1]))[: len(keys)]
+    return np.maximum.accumulate(np.where(starts, np.arange(len(keys)), 0))
+
 
-    Copies have the keys of their first document, so only that one is looked at.
+def _sharing_keys(known: DataFrame) -> DataFrame:
+    """Links (a, b) between digests that connect all sets with a common key.
+
+    Copies have one digest, so they count as one set. Each task first links its
+    own sets, so that one row per key leaves it however many of them share the
+    key. These rows meet in a single shuffle.
     """
-    same_set = [c for c in firsts.columns if c != "first_id"]
-    one_each = known.join(firsts.withColumnRenamed("first_id", "doc_id"), ["doc_id", *same_set], "left_semi")
-    keys = tables.write(one_each.select(F.col("doc_id").alias("a"), F.explode("keys").alias("key")), "keys")
-    # Counted in each task before the shuffle, so a very common key is no load.
-    heads = keys.groupBy("key").agg(F.min("a").alias("b"), F.max("a").alias("last")).where("b < last")
-    return keys.join(heads, "key").where("a != b").select("a", "b")
+
+    def within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held: list[tuple[np.ndarray, np.ndarray]] = []
+        size = 0
+
+        def finish() -> pa.RecordBatch:
+            ids, keys = map(np.concatenate, zip(*held, strict=True))
+            order = np.argsort(keys, kind="stable")
+            ids, keys = ids[order], keys[order]
+            first = _first_of_key(keys)
+            linked, to = stars(ids, ids[first])
+            heads = np.flatnonzero(first == np.arange(len(first)))
+            # A link has no key of its own; its first end deals it to a partition.
+            return pa.RecordBatch.from_arrays(
+                [
+                    pa.array(np.concatenate((keys[heads], linked))),
+                    pa.array(np.concatenate((ids[heads], linked))),
+                    pa.concat_arrays([pa.nulls(len(heads), pa.int64()), pa.array(to, pa.int64())]),
+                ],
+                ["key", "a", "b"],
+            )
+
+        for batch in batches:
+            lists = batch["keys"]
+            held.append((np.repeat(batch["digest"].to_numpy(), np.diff(lists.offsets.to_numpy())), lists.flatten().to_numpy()))
+            size += len(held[-1][0])
+            if size >= KEYS_AT_ONCE:
+                yield finish()
+                held, size = [], 0
+        if size:
+            yield finish()
+
+    def between_tasks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = (np.zeros(0, np.int64), np.zeros(0, np.int64))
+        for batch in batches:
+            is_link = batch["b"].is_valid()
+            yield batch.filter(is_link).select(["a", "b"])
+            rest = batch.filter(pc.invert(is_link))
+            keys = np.concatenate((last[0], rest["key"].to_numpy()))
+            ids = np.concatenate((last[1], rest["a"].to_numpy()))
+            if len(keys):
+                first = _first_of_key(keys)
+                yield pa.RecordBatch.from_arrays([pa.array(side) for side in stars(ids, ids[first])], ["a", "b"])
+                # The next batch may go on with the same key.
+                last = keys[-1:], ids[first[-1:]]
+
+    return (
+        known.select("digest", "keys")
+        .mapInArrow(within_task, "key LONG, a LONG, b LONG")
+        .repartition("key")
+        .sortWithinPartitions("key")
+        .mapInArrow(between_tasks, "a LONG, b LONG")
+    )
 
 
 def link_documents(
@@ -428,14 +492,12 @@ def link_documents(
         .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("first_id")).alias("first_id")),
         "rows",
     )
-    may_link = tables.write(fewer_links(_sharing_keys(known, firsts, tables)), "shared")
-    blocks = connected_components(may_link, tables, "blocks").select(
-        F.col("component").alias("block"), F.col("node").alias("doc_id")
-    )
+    may_link = tables.write(fewer_links(_sharing_keys(known)), "shared")
+    sets_of = firsts.select(F.col("digest").alias("node"), F.col("first_id").alias("doc_id"), "n_shingles")
+    # Should two sets have one digest, both are in its block.
+    blocks = connected_components(may_link, tables, "blocks").join(sets_of, "node")
+    placed = tables.write(_top_nodes(blocks.select(F.col("component").alias("block"), "doc_id", "n_shingles")), "placed")
     tables.drop("sets")
-    tables.drop("keys")
-    sizes = rows.where("doc_id = first_id").groupBy("doc_id").agg(F.max("n_shingles").alias("n_shingles"))
-    placed = tables.write(_top_nodes(blocks, sizes), "placed")
     texts = documents.select("doc_id", text_or_empty().alias("text"))
     members = tables.write(_shingles_of(texts.join(placed.drop("n_shingles"), "doc_id"), words), "members")
 
