@@ -6,8 +6,8 @@ and the percentage is 85.
 
 Blocks. Documents of similar size cut the range of shingle hashes into the same
 m slices. Linked documents differ in at most D shingles, so in at most D slices,
-and m is larger than D. Every document emits keys of its first D + 1 filled slices,
-of which at least one is equal in both; documents that share a key may be linked,
+and m is larger than D. Every document emits keys of its D + 1 fullest slices, of
+which at least one is equal in both; documents that share a key may be linked,
 those that share none cannot be. The connected groups of that relation are the
 blocks, and no link leaves a block. Shingles that
 one document in a thousand has, such as those of licence lines, are left out of
@@ -50,7 +50,7 @@ PERCENT = 85
 NODE_DOCUMENTS = 64
 BITMAP_BITS = 2048
 BYTES_AT_ONCE = 2_000_000
-CLASS_STEP = 1.5
+CLASS_STEP = 2
 COMMON_SHARE = 0.001
 COMMON_LEAST = 50
 SHINGLES_AT_ONCE = 4_000_000
@@ -137,9 +137,11 @@ def size_classes(size: int, percent: int) -> list[tuple[int, int, int]]:
 def slice_keys(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.ndarray:
     """Keys of a set in all its classes, without the ``common`` shingles.
 
-    Two linked sets have the same first equal slice that is not empty, and before
-    it only slices that differ. So each set needs keys of one slice more than can
-    differ. A set with fewer filled slices has keys of its empty ones too.
+    Slices have one order for all sets, those with most shingles first, since
+    unrelated sets hardly share them. The first slice that two linked sets share
+    comes in both behind slices that differ only. So each set needs keys of one
+    slice more than can differ. A set with fewer filled slices has keys of its
+    empty ones too.
     """
     keys, size = [], len(shingles)
     if len(common):
@@ -151,7 +153,8 @@ def slice_keys(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.nda
         starts = np.flatnonzero(np.concatenate(([True], part[1:] != part[:-1]))[: len(part)])
         place = part[starts] + np.uint64(number << 40)
         if len(starts):
-            keys.append(mixed(np.add.reduceat(values, starts) ^ mixed(place))[:needed])
+            strongest = np.argsort(-np.diff(starts, append=len(part)), kind="stable")[:needed]
+            keys.append(mixed(np.add.reduceat(values, starts) ^ mixed(place))[strongest])
         if len(starts) < needed:
             missing = np.setdiff1d(np.arange(slices, dtype=np.uint64), part) + np.uint64(number << 40)
             keys.append(mixed(~mixed(missing)))
