@@ -1,10 +1,14 @@
 """Near-duplicate vectors by neighbour descent.
 
 A neighbour of a neighbour is likely a neighbour. Each vector keeps a list of its
-nearest vectors known so far. In a round, the lists around every vector are
-brought together and their members compared; pairs nearer than what a list holds
-replace its entries. The first lists come from vectors on the same side of random
-planes. Rounds go on while lists change noticeably.
+nearest vectors known so far, as far as two links could join them. In a round, the
+lists around every vector are brought together and their members compared; pairs
+nearer than what a list holds replace its entries. Rounds go on while lists change
+noticeably.
+
+The first lists come from vectors on the same side of random planes. There are as many
+sets of planes as it takes for two vectors at the threshold to meet almost surely, so
+vectors without near ones are compared with a bounded number of others and then rest.
 
 Pairs at or above the threshold met on the way are links, whether or not a list
 has room for them. A list that only holds links is saturated: there may be more.
@@ -12,9 +16,9 @@ It is enlarged to its whole neighbourhood, the connected group of links, within
 which all vectors are compared in blocks that give counts, not pairs.
 
 Vectors drawn by hash are compared with all others to audit the groups, until enough
-are seen that have a few links. Missing links found so are added. Where there are too
-many of them, the search goes on with longer lists and new planes, and the last audit
-compares all vectors. So the links of a table that has hardly any are complete.
+are seen that have a few links or ``DRAWN_BYTES`` of vectors are drawn. Missing links
+found so are added. Where there are too many of them, the search goes on with longer
+lists and new planes, and the last audit compares all vectors.
 
 Defined results: null, empty and zero vectors and those with null or non-finite
 components link with nothing; shorter vectors count as padded with zeros; equal
@@ -24,9 +28,9 @@ row each time; an empty table gives an empty result; other columns are ignored.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from functools import partial
-from itertools import groupby
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -38,18 +42,25 @@ from ratewise.llm.tables import read_table
 from ratewise.session import JobTables
 
 THRESHOLD = 0.95
+# The least cosine of two vectors that are both linked with a third.
+NEAR = 2 * THRESHOLD**2 - 1
 NEIGHBOURS = 8
-GROUP = 48
-BLOCK = 128
-# Vectors that one task compares, group by group.
-TASK_VECTORS = 20_000
-PLANE_SETS = 4
+# Most vectors that are compared with each other at one meeting.
+GROUP = 4096
+BLOCK = 2048
+# The chance that two vectors at the threshold are on the same side in no set of planes.
+MISSED = 0.001
+MOST_PLANE_SETS = 64
+# Vectors that show where planes divide a table, and how often they part near ones.
+SAMPLED = 1000
 # A round that changes fewer than this share of all list entries is the last.
 FEW_CHANGES = 0.02
 MOST_ROUNDS = 4
-# An audit goes on until it has seen so many vectors with at most ``GROUP`` links.
+# An audit goes on until it has seen so many vectors with at most ``FEW_LINKS`` links.
 AUDITED = 256
-# Bytes of the vectors that are compared with all others in one pass.
+FEW_LINKS = 48
+# Bytes of the vectors that are compared with all others in one pass. Only a complete
+# audit makes another pass after that.
 DRAWN_BYTES = 16_000_000
 COSINES_AT_ONCE = 4_000_000
 RECALL = 0.999
@@ -83,60 +94,97 @@ def usable_vectors(vectors: DataFrame) -> DataFrame:
     return vectors.where("vec_id is not null").select("vec_id", "embedding").mapInArrow(convert, "vec_id LONG, vector BINARY")
 
 
-def _by_group(rows: DataFrame, work: Callable[[list[dict]], Iterator[tuple]], schema: str, size: int) -> DataFrame:
+def _by_group(rows: DataFrame, work: Callable[[pa.Table], Iterator[Sequence]], schema: str) -> DataFrame:
     """Apply ``work`` to the rows of each value of the column ``meeting``.
 
-    ``size`` is about how many rows there are; it sets the number of tasks.
+    ``work`` yields the columns of ``schema``, some rows at a time.
     """
     arrow = {"LONG": pa.int64(), "DOUBLE": pa.float64(), "BOOLEAN": pa.bool_()}
     fields = [field.split() for field in schema.split(", ")]
 
+    def meetings(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+        held: list[pa.RecordBatch] = []
+        last = None
+        for batch in batches:
+            keys = batch["meeting"].to_numpy()
+            bounds = [0, *(np.flatnonzero(np.diff(keys)) + 1).tolist(), len(keys)]
+            for start, end in pairwise(bounds if len(keys) else []):
+                if held and keys[start] != last:
+                    yield pa.Table.from_batches(held)
+                    held = []
+                held.append(batch.slice(start, end - start))
+                last = keys[start]
+        if held:
+            yield pa.Table.from_batches(held)
+
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        out: list[tuple] = []
-        stream = (row for batch in batches for row in batch.to_pylist())
-        for _, members in groupby(stream, key=lambda r: r["meeting"]):
-            out.extend(work(list(members)))
-            if len(out) > 50_000:
+        out: list[Sequence] = []
+        size = 0
+        for members in meetings(batches):
+            for columns in work(members):
+                out.append(columns)
+                size += len(columns[0])
+            if size > 50_000:
                 yield pack(out)
-                out = []
-        if out:
+                out, size = [], 0
+        if size:
             yield pack(out)
 
-    def pack(out: list[tuple]) -> pa.RecordBatch:
-        columns = zip(*out, strict=True)
+    def pack(out: list[Sequence]) -> pa.RecordBatch:
         return pa.RecordBatch.from_arrays(
-            [pa.array(c, arrow[kind]) for c, (_, kind) in zip(columns, fields, strict=True)], [name for name, _ in fields]
+            [pa.array(np.concatenate(c), arrow[kind]) for c, (_, kind) in zip(zip(*out, strict=True), fields, strict=True)],
+            [name for name, _ in fields],
         )
 
-    tasks = max(rows.sparkSession.sparkContext.defaultParallelism, -(-size // TASK_VECTORS))
-    return rows.repartition("meeting").coalesce(tasks).sortWithinPartitions("meeting").mapInArrow(run, schema)
+    return rows.repartition("meeting").sortWithinPartitions("meeting").mapInArrow(run, schema)
+
 
+def _cosines(unit: np.ndarray, rows: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Some of ``rows`` at a time, and their cosines with all of ``unit``."""
+    step = max(1, COSINES_AT_ONCE // 4 // len(unit))
+    for part in (rows[first : first + step] for first in range(0, len(rows), step)):
+        yield part, unit[part] @ unit.T
 
-def _compare(members: list[dict], neighbours: int) -> Iterator[tuple]:
+
+def _compare(members: pa.Table, neighbours: int) -> Iterator[Sequence]:
     """The nearest pairs, if nearer than the lists hold, and who is linked in the group.
 
     A link row joins a vector to the first one that it reaches by links.
     """
-    unit = _unit([m["vector"] for m in members])
-    ids = [m["vec_id"] for m in members]
-    cosine = unit @ unit.T
-    np.fill_diagonal(cosine, -2)
-    nearer = cosine > np.array([m["farthest"] for m in members])[:, None]
-    if len(ids) > neighbours:
-        # A list has room for so many, whatever else the group holds.
-        nearer &= cosine >= np.partition(cosine, -neighbours, axis=1)[:, -neighbours, None]
-    for i, j in zip(*map(np.ndarray.tolist, np.nonzero(nearer)), strict=True):
-        if ids[i] != ids[j]:
-            yield ids[i], ids[j], float(cosine[i, j]), False
-    linked = cosine >= THRESHOLD
-    if linked.any():
-        np.fill_diagonal(linked, True)
-        label = np.arange(len(ids))
-        while (lower := np.where(linked, label, len(ids)).min(axis=1)).tolist() != label.tolist():
-            label = lower
-        for i, first in enumerate(label.tolist()):
-            if i != first:
-                yield ids[i], ids[first], 1.0, True
+    if len(members) == 1:
+        return
+    unit, ids = _unit(members["vector"].to_pylist()), members["vec_id"].to_numpy()
+    farthest = np.maximum(members["farthest"].to_numpy(), NEAR - 1e-9)
+    has_links = np.zeros(len(ids), dtype=bool)
+    for rows, cosine in _cosines(unit, np.arange(len(ids))):
+        cosine[np.arange(len(rows)), rows] = -2
+        has_links[rows] = cosine.max(axis=1) >= THRESHOLD
+        nearer = cosine > farthest[rows, None]
+        full = np.flatnonzero(nearer.sum(axis=1) > neighbours)
+        if len(full):
+            # A list has room for so many, whatever else the group holds.
+            nearer[full] &= cosine[full] >= np.partition(cosine[full], -neighbours, axis=1)[:, -neighbours, None]
+        i, j = np.nonzero(nearer)
+        yield ids[rows[i]], ids[j], cosine[i, j], np.zeros(len(i), dtype=bool)
+    linked = np.flatnonzero(has_links)
+    if len(linked):
+        first = _first_reached(unit[linked])
+        later = np.flatnonzero(first != np.arange(len(linked)))
+        yield ids[linked[later]], ids[linked[first[later]]], np.ones(len(later)), np.ones(len(later), dtype=bool)
+
+
+def _first_reached(unit: np.ndarray) -> np.ndarray:
+    """The place of the first vector that each one reaches by links."""
+    first = np.full(len(unit), -1)
+    for start in range(len(unit)):
+        fresh = np.array([start] if first[start] < 0 else [], dtype=int)
+        while len(fresh):
+            first[fresh] = start
+            near = np.zeros(len(unit), dtype=bool)
+            for _, cosine in _cosines(unit, fresh):
+                near |= (cosine >= THRESHOLD).any(axis=0)
+            fresh = np.flatnonzero(near & (first < 0))
+    return first
 
 
 def _in_parts(members: DataFrame, key: str, deal: str) -> DataFrame:
@@ -152,21 +200,49 @@ def _in_parts(members: DataFrame, key: str, deal: str) -> DataFrame:
 PAIRS = "vec_id LONG, other LONG, cosine DOUBLE, linked BOOLEAN"
 
 
-def _same_sides(vectors: DataFrame, seed: int) -> DataFrame:
-    """vec_id and side: which side of each plane of ``PLANE_SETS`` sets it is on."""
-    planes = int(np.clip(np.log2(max(vectors.count(), 1) / GROUP), 1, 40))
+def _planes(sample: np.ndarray, planes: int, seed: int) -> tuple[np.ndarray, np.ndarray]:
+    """Sets of ``planes`` random planes each, as normals and offsets.
+
+    A plane halves the ``sample``. Sets are added until a vector and one at the
+    threshold from it are on the same side of all planes of some set, but for a
+    chance of ``MISSED``.
+    """
+    draw = np.random.default_rng(seed)
+    away = draw.normal(size=sample.shape)
+    away -= (away * sample).sum(axis=1, keepdims=True) * sample
+    away /= np.maximum(np.linalg.norm(away, axis=1, keepdims=True), 1e-300)
+    partner = THRESHOLD * sample + np.sqrt(1 - THRESHOLD**2) * away
+    normals, offsets, missed = [], [], 1.0
+    while missed > MISSED and len(normals) < MOST_PLANE_SETS:
+        normal = draw.normal(size=(sample.shape[1], planes))
+        if planes <= len(normal):
+            normal = np.linalg.qr(normal)[0]
+        offset = np.median(sample @ normal, axis=0)
+        missed *= 1 - ((sample @ normal > offset) == (partner @ normal > offset)).all(axis=1).mean()
+        normals.append(normal)
+        offsets.append(offset)
+    return np.hstack(normals), np.hstack(offsets)
+
+
+def _same_sides(vectors: DataFrame, count: int, seed: int) -> DataFrame:
+    """vec_id and side: which side of each plane of several sets it is on."""
+    planes = int(np.clip(np.ceil(np.log2(max(2 * count / GROUP, 1))), 0, 40))
+    drawn = vectors.where(F.pmod(F.xxhash64(F.lit(seed), "vec_id"), F.lit(-(-count // SAMPLED) or 1)) == 0)
+    sample = drawn.select("vector").limit(2 * SAMPLED).collect() if planes else []
+    # A table that fits one meeting needs no planes.
+    normal, offset = _planes(_unit([r.vector for r in sample]), planes, seed) if sample else (None, None)
 
     def sides(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            rows = _unit(batch["vector"].to_pylist())
-            normal = np.random.default_rng(seed).normal(size=(rows.shape[1], PLANE_SETS * planes))
-            above = (rows @ normal > 0).reshape(len(rows), PLANE_SETS, planes)
-            codes = above @ (1 << np.arange(planes)) * PLANE_SETS + np.arange(PLANE_SETS)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(np.repeat(batch["vec_id"].to_numpy(), PLANE_SETS)), pa.array(codes.ravel())], ["vec_id", "side"]
-            )
+            if normal is None:
+                codes = np.zeros((batch.num_rows, 1), dtype=np.int64)
+            else:
+                above = (_unit(batch["vector"].to_pylist()) @ normal > offset).reshape(batch.num_rows, -1, planes)
+                codes = above @ (1 << np.arange(planes)) * MOST_PLANE_SETS + np.arange(above.shape[1])
+            ids = np.repeat(batch["vec_id"].to_numpy(), codes.shape[1])
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(codes.ravel())], ["vec_id", "side"])
 
     return vectors.mapInArrow(sides, "vec_id LONG, side LONG")
 
@@ -176,8 +252,8 @@ def search_links(vectors: DataFrame, tables: JobTables, neighbours: int, seed: i
     name, count = f"search-{seed}", vectors.count()
     compare = partial(_compare, neighbours=neighbours)
     nothing = F.lit(-1.0).alias("farthest")
-    groups = _in_parts(_same_sides(vectors, seed), "side", name).join(vectors, "vec_id").select("*", nothing)
-    found = tables.write(_by_group(groups, compare, PAIRS, count * PLANE_SETS), f"{name}-0")
+    groups = _in_parts(_same_sides(vectors, count, seed), "side", name).join(vectors, "vec_id").select("*", nothing)
+    found = tables.write(_by_group(groups, compare, PAIRS), f"{name}-0")
     links = found.where("linked").select(F.col("vec_id").alias("a"), F.col("other").alias("b"))
     nearest = Window.partitionBy("vec_id").orderBy(F.desc("cosine"), "other")
 
@@ -188,8 +264,11 @@ def search_links(vectors: DataFrame, tables: JobTables, neighbours: int, seed: i
         return ranked.where(F.col("place") <= neighbours).drop("place")
 
     first = best(found.where("not linked").withColumn("cosine", F.round("cosine", 12)))
-    lists = tables.write(first, f"{name}-lists-0", count * neighbours)
+    lists = tables.write(first, f"{name}-lists-0")
     entries = lists.count()
+    if not entries or count <= GROUP:
+        # All that can be near has met.
+        return links
     for step in range(1, MOST_ROUNDS + 1):
         farthest = lists.groupBy("vec_id").agg(
             F.when(F.count("*") >= neighbours, F.min("cosine") + 1e-9).otherwise(F.lit(-1.0)).alias("farthest")
@@ -198,11 +277,11 @@ def search_links(vectors: DataFrame, tables: JobTables, neighbours: int, seed: i
         around = around.union(lists.select(F.col("other").alias("centre"), "vec_id"))
         around = around.union(lists.select(F.col("vec_id").alias("centre"), "vec_id")).distinct()
         members = _in_parts(around, "centre", f"{name}-{step}").join(vectors.join(farthest, "vec_id"), "vec_id")
-        found = tables.write(_by_group(members, compare, PAIRS, 2 * entries + count), f"{name}-{step}")
+        found = tables.write(_by_group(members, compare, PAIRS), f"{name}-{step}")
         links = links.union(found.where("linked").select(F.col("vec_id").alias("a"), F.col("other").alias("b")))
         newer = found.where("not linked").withColumn("cosine", F.round("cosine", 12))
         updated = best(lists.union(newer.select(*lists.columns)))
-        updated = tables.write(updated, f"{name}-lists-{step}", count * neighbours)
+        updated = tables.write(updated, f"{name}-lists-{step}")
         changed = updated.join(lists, ["vec_id", "other"], "left_anti").count()
         lists = updated
         if changed <= FEW_CHANGES * entries:
@@ -258,13 +337,13 @@ def audit_groups(grouped: DataFrame, tables: JobTables, seed: int, complete: boo
     few: list[float] = []
     many: list[float] = []
     missing, start, size = None, 0.0, most if complete else AUDITED
-    while start < 1 and (complete or len(few) < AUDITED):
+    while start < 1 and (complete or (len(few) < AUDITED and start * count < most)):
         end = start + size / count
         drawn = grouped.where((place >= start) & (place < end)).collect()
         if drawn:
             found = tables.write(_compare_drawn(grouped, drawn), f"audit-{seed}-{start}")
             for row in found.where("b is null").groupBy("a").agg(F.sum("links").alias("links"), F.sum("held").alias("held")).collect():
-                (few if row.links <= GROUP else many).append(row.held / row.links)
+                (few if row.links <= FEW_LINKS else many).append(row.held / row.links)
             more = found.where("b is not null").select("a", "b")
             missing = more if missing is None else missing.union(more)
         start, size = end, min(8 * size, most)
@@ -287,16 +366,18 @@ def _count_links(grouped: DataFrame, tables: JobTables) -> DataFrame:
         F.xxhash64("component", F.least("block", "with"), F.greatest("block", "with")).alias("meeting"),
     )
 
-    def count(members: list[dict]) -> Iterator[tuple]:
-        linked = (unit := _unit([m["vector"] for m in members])) @ unit.T >= THRESHOLD
-        np.fill_diagonal(linked, False)
-        block = np.array([m["block"] for m in members])
-        if block.min() != block.max():
-            linked &= block[:, None] != block
-        yield from zip([m["vec_id"] for m in members], (linked @ np.array([m["copies"] for m in members])).tolist(), strict=True)
-
-    rows = sizes.where("size > 1").agg(F.coalesce(F.sum(F.col("size") * F.col("blocks")), F.lit(0))).first()[0]
-    return _by_group(met, count, "vec_id LONG, n LONG", rows).groupBy("vec_id").agg(F.sum("n").alias("n_links"))
+    def count(members: pa.Table) -> Iterator[Sequence]:
+        unit, ids = _unit(members["vector"].to_pylist()), members["vec_id"].to_numpy()
+        block, copies = members["block"].to_numpy(), members["copies"].to_numpy()
+        within = block.min() == block.max()
+        for rows, cosine in _cosines(unit, np.arange(len(ids))):
+            linked = cosine >= THRESHOLD
+            linked[np.arange(len(rows)), rows] = False
+            if not within:
+                linked &= block[rows, None] != block
+            yield ids[rows], linked @ copies
+
+    return _by_group(met, count, "vec_id LONG, n LONG").groupBy("vec_id").agg(F.sum("n").alias("n_links"))
 
 
 def link_vectors(vectors: DataFrame, tables: JobTables) -> DataFrame:

@@ -87,3 +87,30 @@ def test_tables_of_whole_vectors_are_not_sized_by_rows(spark, monkeypatch):
     with JobTables(spark, "sizes") as tables:
         vector_links.link_vectors(spark.createDataFrame([(1, [1.0, 0.0])], "vec_id long, embedding array<double>"), tables)
     assert "copies" in sized and set(sized.values()) == {None}
+
+
+def test_unrelated_vectors_are_audited_by_a_bounded_number(spark, monkeypatch):
+    vectors = np.random.default_rng(7).normal(size=(3000, 24))
+    rows = [(i, v.tobytes(), i) for i, v in enumerate(vectors)]
+    drawn, compare = [], vector_links._compare_drawn
+    monkeypatch.setattr(vector_links, "DRAWN_BYTES", 500 * 24 * 8)
+    monkeypatch.setattr(vector_links, "_compare_drawn", lambda grouped, some: drawn.append(len(some)) or compare(grouped, some))
+    with JobTables(spark, "audit") as tables:
+        assert vector_links.audit_groups(spark.createDataFrame(rows, "vec_id long, vector binary, component long"), tables, 1)[0]
+    assert 400 < sum(drawn) < 1200
+
+
+def test_pairs_at_the_threshold_meet_among_many_others(spark, monkeypatch):
+    monkeypatch.setattr(vector_links, "GROUP", 256)
+    draw = np.random.default_rng(8)
+    # All vectors lean to one side, as learned ones do.
+    vectors = draw.normal(size=(4000, 32)) + 0.5
+    unit = vectors[:400] / np.linalg.norm(vectors[:400], axis=1, keepdims=True)
+    away = draw.normal(size=unit.shape)
+    away -= (away * unit).sum(axis=1, keepdims=True) * unit
+    near = 0.951 * unit + np.sqrt(1 - 0.951**2) * away / np.linalg.norm(away, axis=1, keepdims=True)
+    rows = [(i, v.tobytes()) for i, v in enumerate(np.concatenate((vectors, near)))]
+    with JobTables(spark, "search") as tables:
+        links = vector_links.search_links(spark.createDataFrame(rows, "vec_id long, vector binary"), tables, 8, 1)
+        found = {tuple(sorted(r)) for r in links.collect()}
+    assert len(found & {(i, 4000 + i) for i in range(400)}) >= 398
