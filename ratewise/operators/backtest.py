@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.operators.effects import DEFAULT_LAMBDA, rmse_scored_of, with_genres
-from ratewise.session import materialize
+from ratewise.session import lookup, materialize
 
 RESULT = "review_year int, n_train bigint, n_test bigint, n_scored bigint, rmse_mean double, rmse double"
 
@@ -48,13 +48,17 @@ def yearly_errors(ratings: DataFrame, films: DataFrame, lam: float = DEFAULT_LAM
         *[earlier(y, F.col("n")).alias(f"n_{y}") for y in years],
         *[earlier(y, F.col("total") - F.lit(means[y]) * F.col("n")).alias(f"s_{y}") for y in years],
     )
-    items = materialize(
-        with_genres(counted, films).select("*", *[shrunken(F.col(f"s_{y}"), F.col(f"n_{y}")).alias(f"b_item_{y}") for y in years]),
-        "film-effects-by-year",
+    items = lookup(
+        materialize(
+            with_genres(counted, films).select("*", *[shrunken(F.col(f"s_{y}"), F.col(f"n_{y}")).alias(f"b_item_{y}") for y in years]),
+            "film-effects-by-year",
+        )
     )
     of_items = items.select("item_id", *[f"b_item_{y}" for y in years])
+    # Ratings travel to their user before a column per year is attached.
+    by_user = ratings.repartition("user_id")
     users = materialize(
-        ratings.join(of_items, "item_id")
+        by_user.join(of_items, "item_id")
         .groupBy("user_id")
         .agg(
             *[
@@ -69,7 +73,7 @@ def yearly_errors(ratings: DataFrame, films: DataFrame, lam: float = DEFAULT_LAM
     of_films = items.select(
         "genres", *[F.col(f"n_{y}") for y in years], *[(F.col(f"s_{y}") - F.col(f"n_{y}") * F.col(f"b_item_{y}")).alias(f"s_{y}") for y in years]
     )
-    pairs = with_genres(ratings, items).groupBy("user_id", "genres", "review_year").agg(F.count(F.lit(1)).alias("n"))
+    pairs = with_genres(by_user, items).groupBy("user_id", "genres", "review_year").agg(F.count(F.lit(1)).alias("n"))
     of_users = pairs.join(users, "user_id").groupBy("genres").agg(
         *[F.lit(0).cast("bigint").alias(f"n_{y}") for y in years], *[earlier(y, -F.col("n") * F.col(f"b_user_{y}")).alias(f"s_{y}") for y in years]
     )
@@ -79,8 +83,8 @@ def yearly_errors(ratings: DataFrame, films: DataFrame, lam: float = DEFAULT_LAM
     of_items = items.join(genres, items["genres"].eqNullSafe(genres["_g"]), "left").select(
         "item_id", *[(F.col(f"b_item_{y}") + F.col(f"b_genres_{y}")).alias(f"film_{y}") for y in years]
     )
-
-    tested = ratings.where(F.col("review_year") > totals[0].review_year).join(of_items, "item_id").join(users, "user_id")
+    of_items = lookup(materialize(of_items, "film-scores-by-year"))
+    tested = by_user.where(F.col("review_year") > totals[0].review_year).join(of_items, "item_id").join(users, "user_id")
 
     def of_year(value) -> Column:
         return F.coalesce(*[F.when(F.col("review_year") == y, value(y)) for y in years])

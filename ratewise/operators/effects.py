@@ -33,7 +33,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.session import materialize
+from ratewise.session import lookup, materialize
 
 DEFAULT_LAMBDA = 5.0
 # Up to this many lambdas, one partial sum for each is less to shuffle than the rows.
@@ -262,7 +262,7 @@ def fit_user_effects(train: DataFrame, lam: float = DEFAULT_LAMBDA) -> DataFrame
     """First two steps only: per user ``n`` and ``b_user``. Needs no film table."""
     (lam,) = checked_lambdas((lam,))
     mu, _ = training_mean(train)
-    items = materialize(item_sums(train, mu), "item-sums")
+    items = lookup(materialize(item_sums(train, mu), "item-sums"))
     return user_effect_table(train, items, mu, (lam,)).withColumnRenamed(_b("b_user", 0), "b_user")
 
 
@@ -275,12 +275,14 @@ def fit_effects(train: DataFrame, films: DataFrame, lambdas: Sequence[float] = (
     lambdas = checked_lambdas(lambdas)
     train = train.select("user_id", "item_id", "rating")
     mu, n = training_mean(train)
-    items = materialize(with_genres(item_sums(train, mu), films), "item-sums")
+    items = lookup(materialize(with_genres(item_sums(train, mu), films), "item-sums"))
     users = materialize(user_effect_table(train, items, mu, lambdas), "user-effects")
-    rows_per_pair = with_genres(train, items).groupBy("user_id", "genres").agg(F.count(F.lit(1)).alias("n"))
+    # Moved by user first, rows are counted where the users' effects are, and the memory of
+    # a task doesn't depend on how many rows a stored file holds.
+    rows_per_pair = with_genres(train.select("user_id", "item_id").repartition("user_id"), items).groupBy("user_id", "genres").agg(F.count(F.lit(1)).alias("n"))
     genres = materialize(genre_effect_table(items, users, rows_per_pair, lambdas), "genre-effects")
     g = genres.drop("n").withColumnRenamed("genres", "_g")
-    scores = materialize(items.join(g, items["genres"].eqNullSafe(g["_g"]), "left").drop("_g"), "item-scores")
+    scores = lookup(materialize(items.join(g, items["genres"].eqNullSafe(g["_g"]), "left").drop("_g"), "item-scores"))
     b_item = [(F.col("s") / (F.col("n") + F.lit(lam))).alias(_b("b_item", k)) for k, lam in enumerate(lambdas)]
     return EffectFit(lambdas, mu, n, scores.select("*", *b_item).drop("s"), users, genres)
 

@@ -32,6 +32,8 @@ def latest_per_pair(rows: DataFrame) -> DataFrame:
     merging the same batch twice changes only ``n_rows``.
     """
     usable = rows.where(F.col("rating").isNotNull() & F.col("ts").isNotNull())
+    # Few pairs repeat, so combining rows before they move would only hold a file's rows in memory.
+    usable = usable.repartition("user_id", "item_id")
     best = usable.groupBy("user_id", "item_id").agg(
         F.max(F.struct("ts", "rating")).alias("w"), F.count(F.lit(1)).alias("n_rows")
     )

@@ -11,7 +11,7 @@ from ratewise.operators import history
 from ratewise.operators.splits import coverage_split as coverage_split_op
 from ratewise.plans.common import FILMS_CTE, NEW_RATINGS_CTE, RATED_CTE
 from ratewise.plans.common import enrich, films, new_ratings, rated, rating_log
-from ratewise.session import new_folder
+from ratewise.session import lookup, materialize, new_folder
 from ratewise.sources import catalog, rating_lines, snapshot, tables
 
 RATING_COLUMNS = ["user_id", "item_id", "rating", "ts"]
@@ -118,7 +118,8 @@ def build_snapshot_table(spark: SparkSession, base_dir: str, p: float = 0.1, see
     """Write the modelling snapshot (rated rows, film fields, time features,
     train/validation split) partitioned by split; returns its path."""
     split = coverage_split_op(rated(spark, base_dir), p, seed, holdout="validation")
-    rows = enrich(split, films(spark, base_dir)).withColumn(
+    listed = lookup(materialize(films(spark, base_dir), "films"))
+    rows = enrich(split, listed).withColumn(
         "review_year", review_year(F.col("ts"))
     ).withColumn("review_month", review_month(F.col("ts")))
     path = new_folder(spark, "snapshot")

@@ -130,10 +130,13 @@ def rating_by_review_month(spark: SparkSession, base_dir: str) -> DataFrame:
 def user_activity_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ratings and mean rating per user and calendar month, beside the user's totals.
 
-    The totals are summed from the monthly rows, so ratings are shuffled once.
+    The totals are summed from the monthly rows. A user has few ratings in a month, so
+    ratings move before they are combined: a task then holds one part of the months, not
+    those of all rows of a file.
     """
     months = (
-        with_review_time(rated(spark, base_dir))
+        with_review_time(rated(spark, base_dir).select("user_id", "rating", "ts"))
+        .repartition("user_id", "review_year", "review_month")
         .groupBy("user_id", "review_year", "review_month")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
     )
