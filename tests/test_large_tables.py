@@ -7,7 +7,7 @@ from pyspark.sql import DataFrameWriter
 from ratewise import session
 from ratewise.operators import backtest, effects, history
 from ratewise.plans import profiling
-from ratewise.sources import snapshot
+from ratewise.sources import rating_lines, snapshot
 
 RATINGS = [(u, i, 1.0 + (u + i) % 4, 1_000_000_000 + 40_000_000 * (i % 3) + u) for u in range(6) for i in range(5)]
 
@@ -87,3 +87,10 @@ def test_activity_trend_moves_ratings_before_combining_months(spark, ratings, tm
     trend = profiling.user_activity_trend(spark, str(tmp_path))
     assert not _combined_where_read(trend)
     assert {r.n_user for r in trend.collect()} == {5}
+
+
+def test_rating_lines_are_split_once(spark):
+    lines = spark.createDataFrame([(1, "7::2::4.5::1000000000"), (2, "7::2::6::1000000000")], "line_no long, line string")
+    valid = rating_lines.valid_ratings(lines)
+    assert _plan(valid).count("split(") == 1
+    assert [tuple(r) for r in valid.collect()] == [(1, 7, 2, 4.5, 1_000_000_000)]
