@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.operators.quantiles import exact_quantiles
-from ratewise.session import materialize
+from ratewise.session import lookup, materialize
 
 RATING_COLUMNS = ("user_id", "item_id", "rating", "ts")
 PREFIX_BITS = 16
@@ -156,7 +156,7 @@ def coverage_split(
     for key in keys:
         # Keys of which every row is a candidate: few, unless keys have few rows.
         lost = out.groupBy(key).agg(F.bool_and("candidate").alias("_lost")).where("_lost")
-        lost = materialize(lost.withColumnRenamed("_lost", f"_lost_{key}"), f"{key}-only-held-out")
+        lost = lookup(materialize(lost.withColumnRenamed("_lost", f"_lost_{key}"), f"{key}-only-held-out"))
         out = out.join(lost, key, "left")
         held = held & F.col(f"_lost_{key}").isNull()
     split = F.when(held, F.lit(holdout)).otherwise(F.lit(train))

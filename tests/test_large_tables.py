@@ -1,11 +1,13 @@
 """How jobs treat tables with many more ratings than films: films go to the ratings,
 and ratings move before they are combined by keys that rarely repeat."""
 
+import re
+
 import pytest
 from pyspark.sql import DataFrameWriter
 
 from ratewise import session
-from ratewise.operators import backtest, effects, history
+from ratewise.operators import backtest, effects, history, splits
 from ratewise.plans import profiling
 from ratewise.sources import rating_lines, snapshot
 
@@ -94,3 +96,9 @@ def test_rating_lines_are_split_once(spark):
     valid = rating_lines.valid_ratings(lines)
     assert _plan(valid).count("split(") == 1
     assert [tuple(r) for r in valid.collect()] == [(1, 7, 2, 4.5, 1_000_000_000)]
+
+
+def test_split_leaves_ratings_where_they_are(ratings, no_small_tables):
+    split = splits.coverage_split(ratings, 0.3)
+    assert "Exchange hashpartitioning" not in _plan(split)
+    assert split.count() == len(RATINGS)
