@@ -33,7 +33,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ratewise.session import lookup, materialize
+from ratewise.session import deal, lookup, materialize
 
 DEFAULT_LAMBDA = 5.0
 # Up to this many lambdas, one partial sum for each is less to shuffle than the rows.
@@ -278,8 +278,9 @@ def fit_effects(train: DataFrame, films: DataFrame, lambdas: Sequence[float] = (
     items = lookup(materialize(with_genres(item_sums(train, mu), films), "item-sums"))
     users = materialize(user_effect_table(train, items, mu, lambdas), "user-effects")
     # Moved by user first, rows are counted where the users' effects are, and the memory of
-    # a task doesn't depend on how many rows a stored file holds.
-    rows_per_pair = with_genres(train.select("user_id", "item_id").repartition("user_id"), items).groupBy("user_id", "genres").agg(F.count(F.lit(1)).alias("n"))
+    # a task doesn't depend on how many rows there are or a stored file holds.
+    by_user = deal(train.select("user_id", "item_id"), n, "user_id")
+    rows_per_pair = with_genres(by_user, items).groupBy("user_id", "genres").agg(F.count(F.lit(1)).alias("n"))
     genres = materialize(genre_effect_table(items, users, rows_per_pair, lambdas), "genre-effects")
     g = genres.drop("n").withColumnRenamed("genres", "_g")
     scores = lookup(materialize(items.join(g, items["genres"].eqNullSafe(g["_g"]), "left").drop("_g"), "item-scores"))

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ratewise.operators.profile import HALF_STARS
-from ratewise.session import materialize
+from ratewise.session import deal, materialize
 
 RATING_COLUMNS = ("user_id", "item_id", "rating", "ts")
 
@@ -33,7 +33,7 @@ def latest_per_pair(rows: DataFrame) -> DataFrame:
     """
     usable = rows.where(F.col("rating").isNotNull() & F.col("ts").isNotNull())
     # Few pairs repeat, so combining rows before they move would only hold a file's rows in memory.
-    usable = usable.repartition("user_id", "item_id")
+    usable = deal(usable, rows.count(), "user_id", "item_id")
     best = usable.groupBy("user_id", "item_id").agg(
         F.max(F.struct("ts", "rating")).alias("w"), F.count(F.lit(1)).alias("n_rows")
     )

@@ -102,3 +102,16 @@ def test_split_leaves_ratings_where_they_are(ratings, no_small_tables):
     split = splits.coverage_split(ratings, 0.3)
     assert "Exchange hashpartitioning" not in _plan(split)
     assert split.count() == len(RATINGS)
+
+
+def test_merged_pairs_come_in_parts_of_bounded_size(ratings, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1)
+    assert f"item_id, {2 * len(RATINGS)})" in re.sub(r"#\d+L?", "", _plan(history.upsert(ratings, ratings)))
+
+
+def test_genre_counts_come_in_parts_of_bounded_size(ratings, films, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1)
+    counted, fit = [], effects.genre_effect_table
+    monkeypatch.setattr(effects, "genre_effect_table", lambda i, u, pairs, lams: counted.append(pairs) or fit(i, u, pairs, lams))
+    effects.fit_effects(ratings, films)
+    assert f"hashpartitioning(user_id, {len(RATINGS)})" in re.sub(r"#\d+L?", "", _plan(counted[0]))
