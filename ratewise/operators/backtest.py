@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.operators.effects import DEFAULT_LAMBDA, rmse_scored_of, with_genres
-from ratewise.session import lookup, materialize
+from ratewise.session import deal, lookup, materialize
 
 RESULT = "review_year int, n_train bigint, n_test bigint, n_scored bigint, rmse_mean double, rmse double"
 
@@ -73,7 +73,8 @@ def yearly_errors(ratings: DataFrame, films: DataFrame, lam: float = DEFAULT_LAM
     of_films = items.select(
         "genres", *[F.col(f"n_{y}") for y in years], *[(F.col(f"s_{y}") - F.col(f"n_{y}") * F.col(f"b_item_{y}")).alias(f"s_{y}") for y in years]
     )
-    pairs = with_genres(by_user, items).groupBy("user_id", "genres", "review_year").agg(F.count(F.lit(1)).alias("n"))
+    dealt = deal(ratings, sum(t.n for t in totals), "user_id")
+    pairs = with_genres(dealt, items).groupBy("user_id", "genres", "review_year").agg(F.count(F.lit(1)).alias("n"))
     of_users = pairs.join(users, "user_id").groupBy("genres").agg(
         *[F.lit(0).cast("bigint").alias(f"n_{y}") for y in years], *[earlier(y, -F.col("n") * F.col(f"b_user_{y}")).alias(f"s_{y}") for y in years]
     )
