@@ -7,7 +7,7 @@ The work starts from the table of distinct values and their multiplicities,
 which Spark builds with a partial (map-side) aggregation. When that table is
 small enough, Spark's ``percentile`` with a frequency argument finishes the
 job in one aggregate. Otherwise the distinct values are cut into ranges at
-approximate quantiles, the multiplicities are summed per range, and only the
+quantiles of a few of them, the multiplicities are summed per range, and only the
 ranges holding the wanted ranks are examined again, until each is small. No
 step sorts the whole input or holds more than a bounded slice in one place.
 """
@@ -26,10 +26,11 @@ from pyspark.sql import functions as F
 MAX_DISTINCT_IN_ONE_PLACE = 200_000
 # Ranges per refinement step: at least this many, and enough that a range
 # is expected to hold a quarter of MAX_DISTINCT_IN_ONE_PLACE values, so one
-# step normally suffices; at most MAX_RANGES_PER_STEP (the approximate
-# quantile summary grows with the number of ranges).
+# step normally suffices; at most MAX_RANGES_PER_STEP (the driver gets
+# DRAWN_PER_RANGE values for each).
 RANGES_PER_STEP = 1024
 MAX_RANGES_PER_STEP = 16384
+DRAWN_PER_RANGE = 20
 
 
 def ranges_for(n_distinct: int) -> int:
@@ -73,14 +74,23 @@ def _local_lookup(rows: list[tuple[float, int]], ranks: list[int], offset: int)
     return out
 
 
+def range_cuts(vc: DataFrame, ranges: int, n_distinct: int) -> list[float]:
+    """Values that cut the distinct values of ``vc`` into about ``ranges`` similar ranges.
+
+    They come from a few drawn values, as in Spark's range partitioning. Every value is
+    counted in its range afterwards, so the draw affects the time taken, never a quantile.
+    """
+    drawn = vc.select(F.col("v").cast("double")).sample(min(1.0, DRAWN_PER_RANGE * ranges / n_distinct), seed=1)
+    values = sorted(r[0] for r in drawn.collect())
+    return sorted({values[i * len(values) // ranges] for i in range(1, ranges)})
+
+
 def _values_at_ranks(vc: DataFrame, ranks: list[int], offset: int, n_distinct: int) -> dict[int, float]:
     if n_distinct <= MAX_DISTINCT_IN_ONE_PLACE:
         rows = [(r["v"], r["w"]) for r in vc.collect()]
         return _local_lookup(rows, ranks, offset)
     ranges = ranges_for(n_distinct)
-    probs = [i / ranges for i in range(1, ranges)]
-    cuts = vc.approxQuantile("v", probs, 1.0 / (4 * ranges))
-    splits = [-math.inf] + sorted(set(float(c) for c in cuts)) + [math.inf]
+    splits = [-math.inf] + range_cuts(vc, ranges, n_distinct) + [math.inf]
     bucketed = (
         Bucketizer(splits=splits, inputCol="_vd", outputCol="_b")
         .transform(vc.withColumn("_vd", F.col("v").cast("double")))

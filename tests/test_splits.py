@@ -121,3 +121,11 @@ def test_exact_quantiles_large_distinct_path(spark, monkeypatch, max_ranges):
         h = q * (n - 1)
         lo, hi = math.floor(h), math.ceil(h)
         assert g == pytest.approx(s[lo] + (h - lo) * (s[hi] - s[lo]))
+
+
+def test_range_cuts_make_similar_ranges(spark):
+    from ratewise.operators import quantiles
+
+    cuts = quantiles.range_cuts(spark.range(20_000).selectExpr("id as v", "1L as w"), 10, 20_000)
+    edges = [0, *cuts, 20_000]
+    assert len(cuts) == 9 and max(b - a for a, b in zip(edges, edges[1:])) < 6_000
