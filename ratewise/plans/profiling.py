@@ -10,7 +10,7 @@ from ratewise.functions.time import review_month, review_year
 from ratewise.operators import effects, profile
 from ratewise.plans.common import RATED_CTE, RATED_ENRICHED_CTE
 from ratewise.plans.common import films, rated, rating_log, with_review_time
-from ratewise.session import leaves_no_tables, materialize, new_folder
+from ratewise.session import deal, leaves_no_tables, materialize, new_folder
 
 ACTIVITY_KEYS = {"item": "item_id", "user": "user_id"}
 
@@ -131,12 +131,12 @@ def user_activity_trend(spark: SparkSession, base_dir: str) -> DataFrame:
     """Ratings and mean rating per user and calendar month, beside the user's totals.
 
     The totals are summed from the monthly rows. A user has few ratings in a month, so
-    ratings move before they are combined: a task then holds one part of the months, not
-    those of all rows of a file.
+    ratings move before they are combined: a task then holds one part of the months, of
+    bounded size, not those of all rows of a file.
     """
+    ratings = with_review_time(rated(spark, base_dir).select("user_id", "rating", "ts"))
     months = (
-        with_review_time(rated(spark, base_dir).select("user_id", "rating", "ts"))
-        .repartition("user_id", "review_year", "review_month")
+        deal(ratings, rating_log(spark, base_dir).count(), "user_id", "review_year", "review_month")
         .groupBy("user_id", "review_year", "review_month")
         .agg(F.count(F.lit(1)).alias("n"), F.sum("rating").alias("total"))
     )

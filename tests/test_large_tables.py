@@ -115,3 +115,10 @@ def test_genre_counts_come_in_parts_of_bounded_size(ratings, films, monkeypatch)
     monkeypatch.setattr(effects, "genre_effect_table", lambda i, u, pairs, lams: counted.append(pairs) or fit(i, u, pairs, lams))
     effects.fit_effects(ratings, films)
     assert f"hashpartitioning(user_id, {len(RATINGS)})" in re.sub(r"#\d+L?", "", _plan(counted[0]))
+
+
+def test_activity_trend_comes_in_parts_of_bounded_size(spark, ratings, tmp_path, monkeypatch):
+    monkeypatch.setattr(session, "ROWS_PER_TASK", 1)
+    ratings.write.parquet(str(tmp_path / "rating_log.parquet"))
+    trend = profiling.user_activity_trend(spark, str(tmp_path))
+    assert f"review_month, {len(RATINGS)})" in re.sub(r"#\d+L?", "", _plan(trend))
