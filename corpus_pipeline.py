@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from ratewise.llm import byte_pairs, decontamination, passages, quality, shingle_join
 from ratewise.llm.tables import read_documents, read_table
-from ratewise.session import JobTables, lasting_folder, write_table
+from ratewise.session import JobTables, lasting_folder, small_batches, write_table
 
 SHINGLE_WORDS = 5
 SIMILAR_PERCENT = 80
@@ -75,6 +75,7 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the stored documents."""
     docs = read_documents(spark, sf_dir, "doc_id", "text", "lang", "source", "n_chars")
-    for name, stage in STAGES:
-        docs = write_table(stage(spark, docs, sf_dir), lasting_folder(spark, name.replace(" ", "-")))
+    with small_batches(spark):
+        for name, stage in STAGES:
+            docs = write_table(stage(spark, docs, sf_dir), lasting_folder(spark, name.replace(" ", "-")))
     return docs

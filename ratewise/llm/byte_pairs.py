@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.llm.lexicon import Lexicon, compile_lexicon
-from ratewise.llm.tables import read_documents, text_or_empty
+from ratewise.llm.tables import read_documents, returns_memory, text_or_empty
 from ratewise.llm.token_files import byte_characters
 from ratewise.session import JobTables, lasting_folder
 
@@ -63,6 +63,8 @@ class TextEncoder(dict):
         self.merge_pairs = self.tokenizer.model.tokenize
         self.characters = byte_characters()
         self.marks: dict[str, tuple[int, ...]] = {}
+        # One object for each id, which all words share.
+        self.numbers: dict[int, int] = {}
 
     def merge(self, text: str) -> tuple[int, ...]:
         return tuple(self.tokenizer.encode(text, add_special_tokens=False).ids)
@@ -82,6 +84,7 @@ class TextEncoder(dict):
                 ids = tuple(t.id for t in self.merge_pairs(spaced.decode("latin-1").translate(self.characters)))
             elif ids is None:
                 ids = self.merge(f" {word}")
+            ids = tuple(map(self.numbers.setdefault, ids, ids))
         self[word] = ids
         return ids
 
@@ -162,11 +165,14 @@ def encode_documents(documents: DataFrame, tokenizer_file: str) -> DataFrame:
     texts = documents.select("doc_id", text_or_empty().alias("text"))
     lexicon = send_lexicon(texts, tokenizer_file)
 
+    @returns_memory
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(tokenizer_file, lexicon)
         for batch in batches:
             ids = pa.array((encoder.encode(t.as_py()) for t in batch["text"]), pa.list_(pa.int32()))
             yield pa.RecordBatch.from_arrays([batch["doc_id"], ids], ["doc_id", "token_ids"])
+        # The process lives on, perhaps for tasks of another kind.
+        encoder.clear()
 
     return texts.mapInArrow(encode, "doc_id LONG, token_ids ARRAY<INT>")
 

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratewise.llm.tables import read_documents, read_table
+from ratewise.llm.tables import read_documents, read_table, returns_memory
 from ratewise.session import JobTables
 
 GRAM = 5
@@ -91,6 +91,7 @@ def fit_log_ratio(documents: DataFrame, good_ids: DataFrame) -> np.ndarray:
     """
     flagged = documents.join(F.broadcast(good_ids.select("doc_id", F.lit(True).alias("good"))), "doc_id", "left")
 
+    @returns_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         raw, good = np.zeros((2, 1 << BUCKET_BITS), dtype=np.int64)
         for batch in batches:
@@ -135,6 +136,7 @@ def weigh(documents: DataFrame, log_ratio: np.ndarray) -> DataFrame:
     """``documents`` with the column log_weight in place of their other columns but doc_id."""
     model = documents.sparkSession.sparkContext.broadcast(log_ratio)
 
+    @returns_memory
     def weights(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             found = passage_weights(batch["text"], model.value)

@@ -33,7 +33,6 @@ empty table gives an empty result; other columns are ignored.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -42,7 +41,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratewise.llm.components import connected_components, fewer_links, stars
-from ratewise.llm.tables import read_documents, text_or_empty
+from ratewise.llm.tables import read_documents, returns_memory, text_or_empty
 from ratewise.session import JobTables
 
 WORDS = 4
@@ -71,25 +70,24 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x
 
 
-@lru_cache(maxsize=2)
-def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Powers of the byte factor and of its inverse modulo 2**64."""
-    out = []
-    for factor in (BYTE_FACTOR, pow(BYTE_FACTOR, -1, 1 << 64)):
-        powers = np.full(size, factor, dtype=np.uint64)
+def _powers(factor: int, size: int) -> np.ndarray:
+    """The first ``size`` powers of ``factor`` modulo 2**64."""
+    steps = []
+    for one, count in ((factor, 1024), (pow(factor, 1024, 1 << 64), size // 1024 + 1)):
+        powers = np.full(count, one, dtype=np.uint64)
         powers[0] = 1
-        out.append(np.cumprod(powers))
-    return out[0], out[1]
+        steps.append(np.cumprod(powers))
+    return np.outer(steps[1], steps[0]).ravel()[:size]
 
 
 def shingle_sets(texts: list[bytes], words: int = WORDS) -> list[np.ndarray]:
     """Sorted distinct shingle hashes of each UTF-8 text, A to Z in lower case."""
     row = np.frombuffer(b"\n" + b"\n".join(texts).lower() + b"\n", dtype=np.uint8)
-    power, inverse = _powers(1 << (len(row) + 1).bit_length())
+    power, inverse = (_powers(f, len(row)) for f in (BYTE_FACTOR, pow(BYTE_FACTOR, -1, 1 << 64)))
     space = SPACES[row]
     starts = np.flatnonzero(space[:-1] & ~space[1:]) + 1
     ends = np.flatnonzero(~space[:-1] & space[1:]) + 1
-    summed = np.concatenate((np.zeros(1, np.uint64), np.cumsum((row.astype(np.uint64) + np.uint64(1)) * power[: len(row)])))
+    summed = np.concatenate((np.zeros(1, np.uint64), np.cumsum((row.astype(np.uint64) + np.uint64(1)) * power)))
     word = mixed((summed[ends] - summed[starts]) * inverse[starts])
     text_ends = np.cumsum([len(t) + 1 for t in texts])
     last = np.searchsorted(starts, text_ends, side="right")
@@ -182,6 +180,7 @@ def common_shingles(documents: DataFrame, words: int) -> np.ndarray:
     thousand times as many as an average document has.
     """
 
+    @returns_memory
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[np.ndarray] = []
         size = 0
@@ -225,6 +224,7 @@ def describe_sets(documents: DataFrame, words: int, percent: int) -> DataFrame:
     """doc_id, n_shingles, two digests of the set, and its slice keys."""
     common = documents.sparkSession.sparkContext.broadcast(common_shingles(documents, words))
 
+    @returns_memory
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in _in_portions(batch, "text"):
@@ -341,6 +341,7 @@ def _meet(members: DataFrame, meetings: DataFrame, percent: int) -> DataFrame:
     block, node, meeting and side.
     """
 
+    @returns_memory
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[dict] = []
 
@@ -376,6 +377,7 @@ def _meet(members: DataFrame, meetings: DataFrame, percent: int) -> DataFrame:
 def _shingles_of(documents: DataFrame, words: int) -> DataFrame:
     """The block members with their shingle sets in place of their texts."""
 
+    @returns_memory
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for first, texts in _in_portions(batch, "text"):
@@ -426,6 +428,7 @@ def _sharing_keys(known: DataFrame) -> DataFrame:
     key. These rows meet in a single shuffle.
     """
 
+    @returns_memory
     def within_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[tuple[np.ndarray, np.ndarray]] = []
         size = 0

@@ -3,6 +3,9 @@
 import os
 import random
 
+import pyarrow as pa
+from pyspark.sql import functions as F
+
 import corpus_pipeline
 from ratewise.llm.byte_pairs import TextDecoder
 
@@ -42,3 +45,20 @@ def test_every_decision_takes_effect(spark, tmp_path):
 def test_empty_tables(spark, tmp_path):
     _write(spark, tmp_path, [], [], [])
     assert corpus_pipeline.run(spark, str(tmp_path)).count() == 0
+
+
+def test_stages_are_handed_few_long_texts_at_once(spark, tmp_path, monkeypatch):
+    text = F.repeat(F.lit("word "), 40_000)
+    docs = spark.range(0, 40, 1, 1).select(F.col("id").alias("doc_id"), text.alias("text"), F.lit("en").alias("lang"))
+    docs.withColumns({"source": F.lit("made up"), "n_chars": F.length("text")}).write.parquet(str(tmp_path / "documents.parquet"))
+
+    def sizes(batches):
+        for batch in batches:
+            yield pa.RecordBatch.from_arrays([pa.array([len(batch)])], ["n"])
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [("sizes", lambda _, docs, __: docs.mapInArrow(sizes, "n LONG"))])
+    setting = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(setting, None)
+    found = [r.n for r in corpus_pipeline.run(spark, str(tmp_path)).collect()]
+    assert sum(found) == 40 and max(found) < 10
+    assert spark.conf.get(setting, None) == before
