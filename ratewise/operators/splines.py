@@ -39,6 +39,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ratewise.operators.quantiles import exact_quantiles
+from ratewise.session import ROWS_PER_TASK, deal
 
 # Factors applied to the smallest positive penalty eigenvalue to penalise the
 # two straight-line directions of a "cs" term.
@@ -211,7 +212,12 @@ def knots_for(df: DataFrame, column: str, k: int) -> list[float]:
 def knots_for_counts(df: DataFrame, column: str, counts: Sequence[int]) -> dict[int, list[float]]:
     """Knots for several knot counts from one exact quantile computation."""
     probs = sorted({i / (k - 1) for k in counts for i in range(k)})
-    qs = exact_quantiles(df, column, probs, distinct_values=True)
+    # Values that rarely repeat would fill the memory of the tasks that read them.
+    values = df.select(column).where(F.col(column).isNotNull())
+    size = values.agg(F.count(F.lit(1)).alias("n"), F.approx_count_distinct(column).alias("different")).first()
+    if size["different"] > ROWS_PER_TASK:
+        values = deal(values, size["n"], column)
+    qs = exact_quantiles(values, column, probs, distinct_values=True)
     if qs[0] is None:
         raise ValueError(f"no values of {column} to place knots on")
     at = dict(zip(probs, qs))

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from ratewise import session
-from ratewise.operators import backtest, effects, history, splits
+from ratewise.operators import backtest, effects, history, splines, splits
 from ratewise.plans import profiling
 from ratewise.sources import rating_lines, snapshot
 
@@ -122,3 +122,20 @@ def test_activity_trend_comes_in_parts_of_bounded_size(spark, ratings, tmp_path,
     ratings.write.parquet(str(tmp_path / "rating_log.parquet"))
     trend = profiling.user_activity_trend(spark, str(tmp_path))
     assert f"review_month, {len(RATINGS)})" in re.sub(r"#\d+L?", "", _plan(trend))
+
+
+def test_knots_of_values_that_rarely_repeat(spark, monkeypatch):
+    plans, find = [], splines.exact_quantiles
+
+    def noted(df, *args, **kwargs):
+        plans.append(_combined_where_read(df.distinct()))
+        return find(df, *args, **kwargs)
+
+    monkeypatch.setattr(splines, "exact_quantiles", noted)
+    rows = spark.range(901).selectExpr("if(id % 9 = 1, null, id) as ts", "id % 5 as year")
+    before = splines.knots_for(rows, "ts", 5)
+    monkeypatch.setattr(splines, "ROWS_PER_TASK", 100)
+    assert splines.knots_for(rows, "ts", 5) == before
+    assert splines.knots_for(rows, "year", 3) == [0.0, 2.0, 4.0]
+    # Only values that rarely repeat move before they are combined.
+    assert plans == [True, False, True]
