@@ -41,14 +41,17 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ratewise.llm.components import connected_components, fewer_links, stars
-from ratewise.llm.tables import read_documents, returns_memory, text_or_empty
+from ratewise.llm.tables import read_documents, returns_memory, split_by_ids, text_or_empty
 from ratewise.session import JobTables
 
 WORDS = 4
 PERCENT = 85
-NODE_DOCUMENTS = 64
+# A large block has about eight top nodes, as far as these bounds on their size allow.
+NODE_DOCUMENTS, MOST_NODE_DOCUMENTS, MOST_NODE_SHINGLES = 64, 2048, 1_000_000
+BLOCK_NODES = 8
 BITMAP_BITS = 2048
-BYTES_AT_ONCE = 2_000_000
+PAIRS_AT_ONCE = 16_384
+BYTES_AT_ONCE = 500_000
 CLASS_STEP = 2
 COMMON_SHARE = 0.001
 COMMON_LEAST = 50
@@ -160,7 +163,7 @@ def slice_keys(shingles: np.ndarray, percent: int, common: np.ndarray) -> np.nda
 
 
 def _in_portions(batch: pa.RecordBatch, column: str) -> Iterator[tuple[int, list[bytes]]]:
-    """The texts of a batch as bytes, a few megabytes at a time, and where they start."""
+    """The texts of a batch as bytes, half a megabyte at a time, and where they start."""
     texts, first, held = [], 0, 0
     for text in batch[column].cast(pa.binary()):
         texts.append(text.as_py())
@@ -278,13 +281,16 @@ def possible_pairs(one: Tree, other: Tree, percent: int = PERCENT) -> np.ndarray
     a = b = np.zeros(1, dtype=np.int64)
     depth = max(len(one.levels), len(other.levels))
     for level in range(depth - 1, -1, -1):
-        sides = []
-        for tree, at in ((one, a), (other, b)):
-            sides.append([x[at] for x in tree.levels[min(level, len(tree.levels) - 1)]])
-        (map_a, low_a, high_a, doubled_a), (map_b, low_b, high_b, doubled_b) = sides
-        most = np.bitwise_count(map_a & map_b).sum(axis=1, dtype=np.int64) + np.minimum(doubled_a, doubled_b)
-        most = np.minimum(most, np.minimum(high_a, high_b))
-        possible = most * (100 + percent) >= percent * (low_a + low_b)
+        levels = [tree.levels[min(level, len(tree.levels) - 1)] for tree in (one, other)]
+        possible = np.zeros(len(a), dtype=bool)
+        for start in range(0, len(a), PAIRS_AT_ONCE):
+            part = slice(start, start + PAIRS_AT_ONCE)
+            (map_a, low_a, high_a, doubled_a), (map_b, low_b, high_b, doubled_b) = (
+                [x[at[part]] for x in found] for found, at in zip(levels, (a, b), strict=True)
+            )
+            most = np.bitwise_count(map_a & map_b).sum(axis=1, dtype=np.int64) + np.minimum(doubled_a, doubled_b)
+            most = np.minimum(most, np.minimum(high_a, high_b))
+            possible[part] = most * (100 + percent) >= percent * (low_a + low_b)
         a, b = a[possible], b[possible]
         if level:
             a, b = _children(a, one, level), _children(b, other, level)
@@ -396,21 +402,25 @@ def _top_nodes(sized: DataFrame) -> DataFrame:
     """block, node, doc_id and n_shingles: documents of a block by size, packed in nodes.
 
     A document's node follows from counts per size, so no task sees a whole
-    block. A size that fills nodes of its own is dealt over them by hash.
+    block. A size that fills nodes of its own is dealt over them by hash. Nodes
+    meet in pairs, each with all its shingles, so larger blocks have larger nodes
+    and not more of them: what is moved then grows with the block, not its square.
     """
+    block = Window.partitionBy("block")
+    room = F.least(
+        F.lit(MOST_NODE_DOCUMENTS),
+        F.ceil(F.sum("n").over(block) / BLOCK_NODES),
+        F.floor(F.lit(MOST_NODE_SHINGLES) / F.max("n_shingles").over(block)),
+    )
     smaller = Window.partitionBy("block").orderBy("n_shingles").rowsBetween(Window.unboundedPreceding, -1)
     placed = (
         sized.groupBy("block", "n_shingles")
         .agg(F.count("*").alias("n"))
-        .select(
-            "block",
-            "n_shingles",
-            F.coalesce(F.sum("n").over(smaller), F.lit(0)).alias("before"),
-            F.ceil(F.col("n") / NODE_DOCUMENTS).alias("spread"),
-        )
+        .withColumns({"before": F.coalesce(F.sum("n").over(smaller), F.lit(0)), "room": F.greatest(F.lit(NODE_DOCUMENTS), room)})
+        .select("block", "n_shingles", "before", "room", F.ceil(F.col("n") / F.col("room")).alias("spread"))
     )
-    dealt = -1 - (F.col("before") * NODE_DOCUMENTS + F.pmod(F.xxhash64("doc_id"), "spread"))
-    node = F.when(F.col("spread") > 1, dealt).otherwise(F.floor(F.col("before") / NODE_DOCUMENTS))
+    dealt = -1 - (F.col("before") + F.pmod(F.xxhash64("doc_id"), "spread"))
+    node = F.when(F.col("spread") > 1, dealt).otherwise(F.floor(F.col("before") / F.col("room")))
     return sized.join(placed, ["block", "n_shingles"]).select("block", node.cast("long").alias("node"), "doc_id", "n_shingles")
 
 
@@ -498,13 +508,14 @@ def link_documents(
         .select("doc_id", "n_shingles", F.when(F.col("doc_id").isNotNull(), F.col("first_id")).alias("first_id")),
         "rows",
     )
-    may_link = tables.write(fewer_links(_sharing_keys(known)), "shared")
+    # Written in between, so that no task keeps two Python processes.
+    may_link = tables.write(fewer_links(tables.write(_sharing_keys(known), "sharing")), "shared")
     sets_of = firsts.select(F.col("digest").alias("node"), F.col("first_id").alias("doc_id"), "n_shingles")
     # Should two sets have one digest, both are in its block.
     blocks = connected_components(may_link, tables, "blocks").join(sets_of, "node")
     placed = tables.write(_top_nodes(blocks.select(F.col("component").alias("block"), "doc_id", "n_shingles")), "placed")
     tables.drop("sets")
-    texts = documents.select("doc_id", text_or_empty().alias("text"))
+    texts, _ = split_by_ids(documents.select("doc_id", text_or_empty().alias("text")), placed)
     members = tables.write(_shingles_of(texts.join(placed.drop("n_shingles"), "doc_id"), words), "members")
 
     nodes = placed.groupBy("block", "node").agg(

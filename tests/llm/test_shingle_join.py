@@ -95,3 +95,25 @@ def test_copies_bring_their_keys_once(spark, monkeypatch):
         got = link_documents(spark.createDataFrame(rows, "doc_id long, text string"), tables).collect()
     assert {r.component_id for r in got} == {0} and len(got) == 400
     assert compared[0] < 200
+
+
+def test_large_blocks_have_few_nodes(spark):
+    sized = spark.range(20_000).selectExpr("id % 2 as block", "id as doc_id", "300 + id % 7 * 50 as n_shingles")
+    placed = shingle_join._top_nodes(sized).groupBy("block", "node").count().collect()
+    assert sum(r["count"] for r in placed) == 20_000
+    assert len(placed) <= 2 * 2 * shingle_join.BLOCK_NODES
+    assert max(r["count"] for r in placed) < 2 * shingle_join.MOST_NODE_DOCUMENTS
+
+
+def test_links_are_reduced_in_tasks_of_their_own(spark, monkeypatch):
+    plans = []
+
+    def planned(links):
+        plans.append(links._jdf.queryExecution().executedPlan().toString())
+        return fewer_links(links)
+
+    monkeypatch.setattr(shingle_join, "fewer_links", planned)
+    with JobTables(spark, "processes") as tables:
+        link_documents(spark.createDataFrame([(1, "a b c d e"), (2, "a b c d e")], "doc_id long, text string"), tables)
+    # Each such step of a task would keep one more Python process on the executor.
+    assert len(plans) == 1 and "MapInArrow" not in plans[0]
