@@ -8,12 +8,13 @@ documents are written as Parquet, so a lost executor costs a re-read.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratewise.llm import byte_pairs, decontamination, passages, quality, shingle_join
-from ratewise.llm.tables import read_documents, read_table
+from ratewise.llm.tables import read_documents, read_table, split_by_ids
 from ratewise.session import JobTables, lasting_folder, small_batches, write_table
 
 SHINGLE_WORDS = 5
@@ -22,6 +23,15 @@ SIMILAR_PERCENT = 80
 PASSAGE_BYTES = 250
 
 
+def change_listed(docs: DataFrame, listed: DataFrame, change: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``docs`` after a ``change`` that concerns only those whose doc_id is ``listed``.
+
+    The texts of all others stay where they are.
+    """
+    concerned, others = split_by_ids(docs, listed)
+    return change(concerned).union(others)
+
+
 def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that the quality draw keeps."""
     labels = read_table(spark, sf_dir, "labels", "doc_id", "quality", "toxic")
@@ -29,7 +39,7 @@ def select_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
         drawn = quality.select_documents(docs, labels, tables)
         refused = tables.result(drawn.where("not kept").select("doc_id", "text_hash"))
     same = F.expr("own.doc_id <=> refused.doc_id and xxhash64(own.text) = refused.text_hash")
-    return docs.alias("own").join(refused.alias("refused"), same, "left_anti")
+    return change_listed(docs, refused, lambda some: some.alias("own").join(refused.alias("refused"), same, "left_anti"))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -37,14 +47,14 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
     with JobTables(spark, "stage-near-copies") as tables:
         linked = shingle_join.link_documents(docs, tables, SHINGLE_WORDS, SIMILAR_PERCENT)
         copies = tables.result(linked.where("component_id != doc_id").select("doc_id"))
-    return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
+    return change_listed(docs, copies, lambda some: some.join(copies, "doc_id", "left_anti").select(*docs.columns))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """All documents, without the passages that occur more than once."""
     with JobTables(spark, "stage-passages") as tables:
         spans = tables.result(passages.find_repeats(docs, tables, PASSAGE_BYTES))
-    cut = passages.remove_spans(docs, spans)
+    cut = change_listed(docs, spans, lambda some: passages.remove_spans(some, spans))
     return cut.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
 
 
@@ -55,7 +65,7 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -
         hits = tables.result(
             decontamination.find_windows(docs, decontamination.benchmark_windows(benchmark), tables)
         )
-    return decontamination.remove_hits(docs, hits)
+    return change_listed(docs, hits, lambda some: decontamination.remove_hits(some, hits))
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -39,7 +39,7 @@ GOOD_COUNTS_FOR = 5.0
 SHARPNESS = 10.0
 CUT_BINS = 4096
 CUT_ROWS = 10_000
-BYTES_AT_ONCE = 2_000_000
+BYTES_AT_ONCE = 250_000
 
 
 def coded(text: str | None) -> bytes:
@@ -48,7 +48,7 @@ def coded(text: str | None) -> bytes:
 
 
 def in_pieces(texts: pa.Array, overlap: int) -> Iterator[tuple[list[bytes], np.ndarray]]:
-    """Coded texts, a few megabytes at a time, and the number of the text each is from.
+    """Coded texts, a quarter of a megabyte at a time, and the number of the text each is from.
 
     Long texts come in pieces that overlap, so no text is too long to work on.
     """
