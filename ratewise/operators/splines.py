spline_predict: locate each row between the knots only once

Symptom: evaluating two splines on 12.6 million ratings took 122 task seconds, nearly all of it CPU time of the JVM.
Evidence: the polynomial stood inside a null check, where Spark shares no subexpressions, so a row's segment was searched anew for every coefficient. The generated method grew to 11,467 bytes, and the JVM never compiles methods above 8,000.
Fix: drop the null check, which a null position makes needless. Spark then computes segment and position once a row, in a method of 798 bytes.
Effect: at 1 GB of input CPU 3308 -> 412 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 1.00 -> 1.00 GB, longest task 146 -> 17 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 19064 -> 1652 s, shuffle 0.03 -> 0.03 GB, spill 0.00 -> 0.00 GB, read 6.03 -> 6.03 GB, longest task 155 -> 17 s, peak JVM execution memory of a task 55 -> 55 MB; with hot keys, at 1 GB of input CPU 2877 -> 423 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 0.97 -> 0.97 GB, longest task 136 -> 18 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -172,9 +172,14 @@ class CubicSplineBasis:
 
     def evaluate(self, x: Column, beta: Sequence[float]) -> Column:
         """The spline with knot values ``beta`` as a column expression of ``x``
-        (null where ``x`` is null)."""
+        (null where ``x`` is null).
+
+        A null ``x`` has a null position, so no condition is needed around the
+        polynomial. Inside one, Spark would locate ``x`` anew wherever the
+        polynomial uses its segment or position, not once per row.
+        """
         seg = self.segment_of(x)
-        return F.when(x.isNotNull(), self.evaluate_at(seg, self.local_u(x, seg), beta))
+        return self.evaluate_at(seg, self.local_u(x, seg), beta)
 
     def evaluate_numpy(self, x: np.ndarray, beta: Sequence[float]) -> np.ndarray:
         """The same spline evaluated with NumPy (for checks and small grids)."""

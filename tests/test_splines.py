@@ -1,11 +1,14 @@
 """Spline basis and fits checked against direct dense NumPy computations."""
 
+import re
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from ratewise.operators import splines
 from ratewise.operators.splines import CubicSplineBasis, TermSpec
+from ratewise.plans import trends
 
 
 def test_penalty_for_unit_knots():
@@ -24,6 +27,32 @@ def test_values_and_linear_extrapolation(spark):
     assert col[5] is None
 
 
+def test_rows_are_located_once(spark):
+    """The JVM only ever interprets methods of more than 8,000 bytes, as the code of
+    a row becomes when it repeats the search for the row's segment."""
+    rows = spark.createDataFrame(
+        [(1, 1, 1995, 946684800), (1, 2, None, 946684800), (2, 1, 1995, None), (2, 2, None, None)],
+        "user_id bigint, item_id bigint, release_year int, ts bigint",
+    )
+    out = trends.evaluate_given_splines(
+        rows,
+        0.5,
+        trends.GIVEN_YEAR_KNOTS,
+        trends.GIVEN_YEAR_VALUES,
+        trends.GIVEN_TIME_KNOTS,
+        trends.GIVEN_TIME_VALUES,
+    )
+    codegen = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+    code = out._jdf.queryExecution().explainString(codegen)
+    sizes = [int(size) for size in re.findall(r"maxMethodCodeSize:(\d+)", code)]
+    assert sizes and max(sizes) < 8000
+    got = {(r.user_id, r.item_id): (r.f1, r.f2, r.spline) for r in out.collect()}
+    assert got[1, 1] == pytest.approx((-0.05, 0.0, 0.45))
+    assert got[1, 2] == (None, pytest.approx(0.0), None)
+    assert got[2, 1] == (pytest.approx(-0.05), None, None)
+    assert got[2, 2] == (None, None, None)
+
+
 def _natural_spline(knots, values, x):
     """Independent natural cubic spline: solve for second derivatives."""
     t = np.asarray(knots, float)
