@@ -74,9 +74,9 @@ def yearly_errors(ratings: DataFrame, films: DataFrame, lam: float = DEFAULT_LAM
         "genres", *[F.col(f"n_{y}") for y in years], *[(F.col(f"s_{y}") - F.col(f"n_{y}") * F.col(f"b_item_{y}")).alias(f"s_{y}") for y in years]
     )
     dealt = deal(ratings, sum(t.n for t in totals), "user_id")
-    pairs = with_genres(dealt, items).groupBy("user_id", "genres", "review_year").agg(F.count(F.lit(1)).alias("n"))
-    of_users = pairs.join(users, "user_id").groupBy("genres").agg(
-        *[F.lit(0).cast("bigint").alias(f"n_{y}") for y in years], *[earlier(y, -F.col("n") * F.col(f"b_user_{y}")).alias(f"s_{y}") for y in years]
+    # A task looks its few users up and holds no ratings, however many one user has.
+    of_users = with_genres(dealt, items).join(users.hint("shuffle_hash"), "user_id").groupBy("genres").agg(
+        *[F.lit(0).cast("bigint").alias(f"n_{y}") for y in years], *[earlier(y, -F.col(f"b_user_{y}")).alias(f"s_{y}") for y in years]
     )
     genres = of_films.unionByName(of_users).groupBy(F.col("genres").alias("_g")).agg(
         *[shrunken(F.sum(f"s_{y}"), F.sum(f"n_{y}")).alias(f"b_genres_{y}") for y in years]
@@ -85,18 +85,33 @@ def yearly_errors(ratings: DataFrame, films: DataFrame, lam: float = DEFAULT_LAM
         "item_id", *[(F.col(f"b_item_{y}") + F.col(f"b_genres_{y}")).alias(f"film_{y}") for y in years]
     )
     of_items = lookup(materialize(of_items, "film-scores-by-year"))
-    tested = by_user.where(F.col("review_year") > totals[0].review_year).join(of_items, "item_id").join(users, "user_id")
 
     def of_year(value) -> Column:
         return F.coalesce(*[F.when(F.col("review_year") == y, value(y)) for y in years])
 
-    mean = of_year(lambda y: F.lit(means[y]))
-    effect = of_year(lambda y: F.col(f"film_{y}") + F.col(f"b_user_{y}"))
-    errors = tested.select("review_year", (F.col("rating") - mean).alias("off_mean"), effect.alias("effect")).groupBy("review_year").agg(
+    # All ratings of a user in a year have the same user effect b, so their count, mean and
+    # variance before it give the squared error: sum((x - b)^2) = n * (var(x) + (mean(x) - b)^2).
+    tested = by_user.where(F.col("review_year") > totals[0].review_year).join(of_items, "item_id").select(
+        "user_id",
+        "review_year",
+        (F.col("rating") - of_year(lambda y: F.lit(means[y]))).alias("off_mean"),
+        of_year(lambda y: F.col(f"film_{y}")).alias("film"),
+    )
+    left = F.col("off_mean") - F.col("film")
+    of_user_years = tested.groupBy("user_id", "review_year").agg(
         F.count(F.lit(1)).alias("n_test"),
-        F.count("effect").alias("n_scored"),
-        F.sum(F.when(F.col("effect").isNotNull(), F.pow("off_mean", F.lit(2)))).alias("sse_mean"),
-        F.sum(F.pow(F.col("off_mean") - F.col("effect"), F.lit(2))).alias("sse"),
+        F.count("film").alias("n"),
+        F.sum(F.when(F.col("film").isNotNull(), F.pow("off_mean", F.lit(2)))).alias("sse_mean"),
+        F.avg(left).alias("mean"),
+        F.var_pop(left).alias("variance"),
+    )
+    scored = of_user_years.join(users, "user_id").withColumn("b_user", of_year(lambda y: F.col(f"b_user_{y}")))
+    known = F.col("b_user").isNotNull()
+    errors = scored.groupBy("review_year").agg(
+        F.sum("n_test").alias("n_test"),
+        F.sum(F.when(known, F.col("n")).otherwise(0)).alias("n_scored"),
+        F.sum(F.when(known, F.col("sse_mean"))).alias("sse_mean"),
+        F.sum(F.col("n") * (F.col("variance") + F.pow(F.col("mean") - F.col("b_user"), F.lit(2)))).alias("sse"),
     )
     return errors.select(
         F.col("review_year").cast("int").alias("review_year"),

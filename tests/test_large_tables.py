@@ -72,6 +72,52 @@ def test_backtest_moves_ratings_without_a_column_per_year(ratings, films, no_sma
     assert errors.count() == 2
 
 
+def test_backtest_joins_users_with_one_row_a_year(ratings, films, no_small_tables):
+    dated = ratings.selectExpr("*", "year(timestamp_seconds(ts)) as review_year")
+    plan = re.sub(r"#\d+L?", "", _plan(backtest.yearly_errors(dated, films)))
+    assert "keys=[user_id, review_year]" in plan.split("SortMergeJoin [user_id]")[1]
+
+
+def _errors_by_hand(rows, genres, lam):
+    """The yearly errors computed row by row."""
+
+    def shrunken(rest, key):
+        groups = {}
+        for row, value in rest:
+            groups.setdefault(key(row), []).append(value)
+        return {k: sum(v) / (len(v) + lam) for k, v in groups.items()}
+
+    keys = (lambda r: r[1], lambda r: r[0], lambda r: genres.get(r[1]))
+    out = {}
+    for year in sorted({r[3] for r in rows})[1:]:
+        train, test = [r for r in rows if r[3] < year], [r for r in rows if r[3] == year]
+        mean = sum(r[2] for r in train) / len(train)
+        rest, effects_by_key = [(r, r[2] - mean) for r in train], []
+        for key in keys:
+            found = shrunken(rest, key)
+            rest = [(r, value - found[key(r)]) for r, value in rest]
+            effects_by_key.append(found)
+        scored = [r for r in test if all(key(r) in found for key, found in zip(keys, effects_by_key))]
+        off = [(r[2] - mean, sum(found[key(r)] for key, found in zip(keys, effects_by_key))) for r in scored]
+        errors = [(sum(v) / len(off)) ** 0.5 if off else None for v in ([a * a for a, _ in off], [(a - b) ** 2 for a, b in off])]
+        out[year] = (len(train), len(test), len(scored), *errors)
+    return out
+
+
+def test_backtest_counts_repeats_and_skips_unseen_keys(spark, films):
+    rows = [(u, i, 0.5 + (3 * u + i) % 10 / 2, 2001 + (u * i) % 3) for u in range(1, 7) for i in range(6)]
+    rows += rows[:9] + [(1, i % 5, 1.0 + i % 3, 2002) for i in range(40)]
+    # A new user, a new film, and a year in which nothing can be scored.
+    rows += [(99, 1, 4.0, 2003), (1, 77, 2.0, 2003), (100, 78, 3.0, 2005)]
+    genres = {r.item_id: r.genres for r in films.collect()}
+    found = backtest.yearly_errors(spark.createDataFrame(rows, "user_id long, item_id long, rating double, review_year int"), films)
+    got = {r.review_year: tuple(r)[1:] for r in found.collect()}
+    expected = _errors_by_hand(rows, genres, effects.DEFAULT_LAMBDA)
+    assert got.keys() == expected.keys() and got[2005][2:] == (0, None, None)
+    for year, values in expected.items():
+        assert got[year] == pytest.approx(values)
+
+
 def test_merge_moves_ratings_before_combining_pairs(ratings):
     assert not _combined_where_read(history.upsert(ratings, ratings))
 
